@@ -27,8 +27,14 @@ NET_INVOICE = "decimal(22,2)"
 NET = "decimal(28,6)"
 COST_SHARE = "decimal(34,10)"
 
-ONE = F.lit(Decimal("1")).cast("decimal(1,0)")
-MILLIONTH = F.lit(Decimal("0.000001")).cast("decimal(7,6)")
+
+
+def _one() -> Column:
+    return F.lit(Decimal("1")).cast("decimal(1,0)")
+
+
+def _millionth() -> Column:
+    return F.lit(Decimal("0.000001")).cast("decimal(7,6)")
 
 
 def times_quantity(unit_price: Column, quantity: Column) -> Column:
@@ -38,7 +44,7 @@ def times_quantity(unit_price: Column, quantity: Column) -> Column:
 
 def after_discount(amount: Column, fraction: Column, amount_type: str) -> Column:
     """Exact ``amount * (1 - fraction)``, before any rounding."""
-    return amount.cast(amount_type) * (ONE - fraction.cast("decimal(5,4)"))
+    return amount.cast(amount_type) * (_one() - fraction.cast("decimal(5,4)"))
 
 
 def round_cents(amount: Column) -> Column:
@@ -57,7 +63,7 @@ def millions_2dp(total: Column) -> Column:
     Multiplying by the decimal 0.000001 keeps the value exact before the
     single rounding step; dividing would round once inside the division.
     """
-    return F.round(total.cast("decimal(30,6)") * MILLIONTH, 2).cast("decimal(38,2)")
+    return F.round(total.cast("decimal(30,6)") * _millionth(), 2).cast("decimal(38,2)")
 
 
 def pct(part: Column, whole: Column) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.fiscal import fiscal_year
 from salescope.plans.forecast import ACT_EST_COLUMNS, combine_actuals_forecasts
+from salescope.plans.sql_blocks import act_est_sql, current_rows_sql, with_blocks
 from salescope.session import new_table_path
 from salescope.sources.feeds import FEED_KEY, FEED_MEASURE, latest_per_key, split_quarantine
 from salescope.sources.tables import FiscalYearTable
@@ -115,3 +116,26 @@ def delete_act_est_keys(
     table = store_act_est(spark, data_dir, table_path)
     table.delete_where((F.col("customer_code") == customer_code) & (F.col("fiscal_year") == fy))
     return table.read()
+
+
+# -- SQL statements of the same results, over the raw tables --------------
+
+_CUTOFF_SQL = "TIMESTAMPTZ '2023-01-01 00:00:00+00'"
+_OUT = "SELECT date, fiscal_year, product_code, customer_code, sold_quantity, forecast_quantity FROM act"
+
+UPSERT_ACTUALS_SQL = with_blocks([], _OUT, extra=[
+    ("s", current_rows_sql("fact_sales_monthly", "sold_quantity")),
+    ("f", current_rows_sql("fact_forecast_monthly", "forecast_quantity", f"loaded_at < {_CUTOFF_SQL}")),
+    ("act", act_est_sql("s", "f")),
+])
+
+UPSERT_FORECASTS_SQL = with_blocks([], _OUT, extra=[
+    ("s", current_rows_sql("fact_sales_monthly", "sold_quantity", f"loaded_at < {_CUTOFF_SQL}")),
+    ("f", current_rows_sql("fact_forecast_monthly", "forecast_quantity")),
+    ("act", act_est_sql("s", "f")),
+])
+
+DELETE_ACT_EST_KEYS_SQL = with_blocks(["act_est"], """
+SELECT date, fiscal_year, product_code, customer_code, sold_quantity, forecast_quantity
+FROM act_est WHERE NOT (customer_code = 8000000000 AND fiscal_year = 2024)
+""")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.fiscal import fiscal_quarter, fiscal_year
+from salescope.plans.sql_blocks import fq, fy, with_blocks
 from salescope.sources.feeds import REQUIRED
 from salescope.sources.warehouse import Warehouse, open_warehouse
 
@@ -109,3 +110,53 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("date")
     )
     return months.select("date", fiscal_year("date").alias("fiscal_year"), fiscal_quarter("date").alias("fiscal_quarter"))
+
+
+# -- SQL statements of the same results, over the raw tables --------------
+
+CUSTOMER_REGION_FILL_SQL = with_blocks(["customer_filled"], "SELECT * FROM customer_filled")
+
+MARKET_REGION_MISMATCH_SQL = """
+SELECT * FROM (
+  SELECT c.customer_code, c.market, c.region AS stored_region, m.region AS market_region,
+         CASE WHEN m.market IS NULL THEN 'unknown_market'
+              WHEN c.region IS NULL THEN 'missing'
+              WHEN c.region <> m.region THEN 'differs' END AS issue
+  FROM dim_customer c LEFT JOIN dim_market m ON m.market = c.market
+) audit
+WHERE issue IS NOT NULL
+"""
+
+DISTINCT_DIMENSION_VALUES_SQL = """
+SELECT 'dim_customer' AS source, attribute, value, CAST(COUNT(*) AS BIGINT) AS n_rows
+FROM (
+  SELECT 'market' AS attribute, market AS value FROM dim_customer
+  UNION ALL SELECT 'channel', channel FROM dim_customer
+  UNION ALL SELECT 'platform', platform FROM dim_customer
+  UNION ALL SELECT 'region', region FROM dim_customer
+) v WHERE value IS NOT NULL GROUP BY attribute, value
+UNION ALL
+SELECT 'dim_market', attribute, value, CAST(COUNT(*) AS BIGINT)
+FROM (
+  SELECT 'market' AS attribute, market AS value FROM dim_market
+  UNION ALL SELECT 'region', region FROM dim_market
+  UNION ALL SELECT 'sub_zone', sub_zone FROM dim_market
+) v WHERE value IS NOT NULL GROUP BY attribute, value
+"""
+
+CUSTOMER_NAME_CODES_SQL = """
+SELECT customer, CAST(COUNT(customer_code) AS BIGINT) AS n_codes, CAST(COUNT(DISTINCT market) AS BIGINT) AS n_markets
+FROM dim_customer GROUP BY customer HAVING COUNT(customer_code) >= 2
+"""
+
+BUILD_DIM_DATE_SQL = with_blocks(
+    ["current_sales", "current_forecasts"],
+    f"SELECT date, {fy('date')} AS fiscal_year, {fq('date')} AS fiscal_quarter FROM months",
+    extra=[(
+        "months",
+        """
+SELECT CAST(unnest(generate_series(CAST(MIN(date) AS TIMESTAMP), CAST(MAX(date) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS date
+FROM (SELECT date FROM current_sales UNION ALL SELECT date FROM current_forecasts) d
+""",
+    )],
+)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.plans.sql_blocks import with_blocks
 from salescope.session import new_table_path
 from salescope.sources.feeds import (
     FEED_KEY,
@@ -152,3 +153,73 @@ def unsold_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_forecasts(wh).join(current_sales(wh).select(*FEED_KEY), list(FEED_KEY), "left_anti").select(
         "date", "fiscal_year", "product_code", "customer_code", "forecast_quantity"
     )
+
+
+# -- SQL statements of the same results, over the raw tables --------------
+
+CLEAN_SALES_MONTHLY_SQL = with_blocks(["current_sales"], "SELECT * FROM current_sales")
+CLEAN_FORECAST_MONTHLY_SQL = with_blocks(["current_forecasts"], "SELECT * FROM current_forecasts")
+
+
+def _orphans_sql(relation: str, source: str) -> str:
+    return f"""
+SELECT '{source}' AS source, r.date, r.product_code, r.customer_code,
+       CASE WHEN p.product_code IS NULL AND c.customer_code IS NULL THEN 'both'
+            WHEN p.product_code IS NULL THEN 'product' ELSE 'customer' END AS missing
+FROM {relation} r
+LEFT JOIN dim_product p ON p.product_code = r.product_code
+LEFT JOIN dim_customer c ON c.customer_code = r.customer_code
+WHERE p.product_code IS NULL OR c.customer_code IS NULL"""
+
+
+ORPHAN_FACT_ROWS_SQL = with_blocks(
+    ["current_sales", "current_forecasts"],
+    _orphans_sql("current_sales", "sales") + "\nUNION ALL" + _orphans_sql("current_forecasts", "forecast"),
+)
+
+SALES_KEY_CONFLICTS_SQL = with_blocks(
+    ["current_sales"],
+    """
+SELECT k.date, k.product_code, k.customer_code, k.n_rows, k.n_quantities,
+       cs.sold_quantity AS kept_quantity, CAST(k.n_rows - w.n_whole AS BIGINT) AS exact_replays
+FROM keys k
+JOIN whole w ON w.date = k.date AND w.product_code = k.product_code AND w.customer_code = k.customer_code
+LEFT JOIN current_sales cs
+  ON cs.date = k.date AND cs.product_code = k.product_code AND cs.customer_code = k.customer_code
+""",
+    extra=[
+        ("keys", """
+SELECT date, product_code, customer_code, CAST(COUNT(*) AS BIGINT) AS n_rows,
+       CAST(COUNT(DISTINCT sold_quantity) + MAX(CASE WHEN sold_quantity IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_quantities
+FROM fact_sales_monthly
+GROUP BY date, product_code, customer_code
+HAVING COUNT(*) >= 2"""),
+        ("whole", """
+SELECT date, product_code, customer_code, COUNT(*) AS n_whole
+FROM (SELECT DISTINCT * FROM fact_sales_monthly) d
+GROUP BY date, product_code, customer_code"""),
+    ],
+)
+
+SALES_DATE_SPAN_SQL = with_blocks(["current_sales", "current_forecasts"], """
+SELECT 'sales' AS source, MIN(date) AS first_month, MAX(date) AS last_month,
+       CAST(COUNT(DISTINCT date) AS BIGINT) AS months, CAST(COUNT(*) AS BIGINT) AS rows
+FROM current_sales
+UNION ALL
+SELECT 'forecast', MIN(date), MAX(date), CAST(COUNT(DISTINCT date) AS BIGINT), CAST(COUNT(*) AS BIGINT)
+FROM current_forecasts
+""")
+
+UNFORECAST_SALES_SQL = with_blocks(["current_sales", "current_forecasts"], """
+SELECT s.date, s.fiscal_year, s.product_code, s.customer_code, s.sold_quantity
+FROM current_sales s
+WHERE NOT EXISTS (SELECT 1 FROM current_forecasts f
+                  WHERE f.date = s.date AND f.product_code = s.product_code AND f.customer_code = s.customer_code)
+""")
+
+UNSOLD_FORECASTS_SQL = with_blocks(["current_sales", "current_forecasts"], """
+SELECT f.date, f.fiscal_year, f.product_code, f.customer_code, f.forecast_quantity
+FROM current_forecasts f
+WHERE NOT EXISTS (SELECT 1 FROM current_sales s
+                  WHERE f.date = s.date AND f.product_code = s.product_code AND f.customer_code = s.customer_code)
+""")

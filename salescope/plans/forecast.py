@@ -23,6 +23,7 @@ from salescope.operators.accuracy import (
     error_sums,
     pct_of_forecast,
 )
+from salescope.plans.sql_blocks import clamp_sql, pct_of_forecast_sql, with_blocks
 from salescope.session import new_table_path
 from salescope.sources.feeds import FEED_KEY, current_forecasts, current_sales
 from salescope.sources.tables import FiscalYearTable, snapshot
@@ -290,3 +291,136 @@ def forecast_accuracy_by_division(spark: SparkSession, data_dir: str, fy: int =
     (orphan product codes are left out)."""
     wh = open_warehouse(spark, data_dir)
     return _rolled_up_accuracy(act_est_rows(wh, [fy]), "product_code", wh.products(), "division")
+
+
+# -- SQL statements of the same results, over the raw tables --------------
+
+_ACT_EST_OUT = "date, fiscal_year, product_code, customer_code, sold_quantity, forecast_quantity"
+
+BUILD_ACT_EST_SQL = with_blocks(["act_est"], f"SELECT {_ACT_EST_OUT} FROM act_est")
+ACT_EST_FOR_YEAR_SQL = with_blocks(["act_est"], f"SELECT {_ACT_EST_OUT} FROM act_est WHERE fiscal_year = 2022")
+
+ACT_EST_ROW_BALANCE_SQL = with_blocks(["act_est"], """
+SELECT CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(*) FILTER (WHERE in_sales AND in_forecast) AS BIGINT) AS matched,
+       CAST(COUNT(*) FILTER (WHERE in_sales AND NOT in_forecast) AS BIGINT) AS sales_only,
+       CAST(COUNT(*) FILTER (WHERE NOT in_sales AND in_forecast) AS BIGINT) AS forecast_only,
+       CAST((SELECT COUNT(*) FROM current_sales) AS BIGINT) AS sales_rows,
+       CAST((SELECT COUNT(*) FROM current_forecasts) AS BIGINT) AS forecast_rows
+FROM act_est
+""")
+
+FORECAST_NET_ERROR_SQL = with_blocks(["act_est"], """
+SELECT customer_code, CAST(SUM(forecast_quantity - sold_quantity) AS BIGINT) AS net_error
+FROM act_est WHERE fiscal_year = 2023 GROUP BY customer_code
+""")
+
+_SUMS = """
+SELECT customer_code,
+       CAST(SUM(sold_quantity) AS BIGINT) AS sold_quantity,
+       CAST(SUM(forecast_quantity) AS BIGINT) AS forecast_quantity,
+       CAST(SUM(forecast_quantity - sold_quantity) AS BIGINT) AS net_error,
+       CAST(SUM(abs(forecast_quantity - sold_quantity)) AS BIGINT) AS abs_error
+FROM act_est WHERE fiscal_year = 2023 GROUP BY customer_code
+"""
+
+FORECAST_BIAS_SQL = with_blocks(
+    ["act_est"],
+    f"""
+SELECT customer_code, net_error, CAST(abs(net_error) AS BIGINT) AS abs_net_error,
+       {pct_of_forecast_sql('net_error', 'forecast_quantity')} AS net_error_pct,
+       {pct_of_forecast_sql('abs(net_error)', 'forecast_quantity')} AS abs_net_error_pct,
+       100 - {pct_of_forecast_sql('net_error', 'forecast_quantity')} AS forecast_accuracy_net_error,
+       100 - {pct_of_forecast_sql('abs(net_error)', 'forecast_quantity')} AS forecast_accuracy_abs_error
+FROM sums
+""",
+    extra=[("sums", _SUMS)],
+)
+
+
+def _report_sql(guard: str, where: str = "TRUE", order: bool = True) -> str:
+    tail = "ORDER BY forecast_accuracy_pct DESC NULLS LAST, customer_code" if order else ""
+    return with_blocks(
+        ["act_est"],
+        f"""
+SELECT * FROM (
+  SELECT p.customer_code, p.sold_quantity, p.forecast_quantity, p.net_error, p.net_error_pct,
+         p.abs_error, p.abs_error_pct, c.customer, c.market,
+         {clamp_sql('p.' + guard, 'p.abs_error_pct')} AS forecast_accuracy_pct
+  FROM pcts p JOIN dim_customer c ON c.customer_code = p.customer_code
+) report
+WHERE {where}
+{tail}
+""",
+        extra=[
+            ("sums", _SUMS),
+            ("pcts", f"""
+SELECT *, {pct_of_forecast_sql('net_error', 'forecast_quantity')} AS net_error_pct,
+          {pct_of_forecast_sql('abs_error', 'forecast_quantity')} AS abs_error_pct
+FROM sums"""),
+        ],
+    )
+
+
+FORECAST_ACCURACY_SQL = _report_sql("abs_error_pct")
+FORECAST_ACCURACY_UNCLAMPED_SQL = _report_sql("net_error_pct")
+NEGATIVE_ACCURACY_AUDIT_SQL = _report_sql("net_error_pct", "forecast_accuracy_pct < 0", order=False)
+
+_YEAR_ACC = f"""
+SELECT customer_code, fiscal_year,
+       {clamp_sql(pct_of_forecast_sql('a', 't'), pct_of_forecast_sql('a', 't'))} AS acc
+FROM (
+  SELECT customer_code, fiscal_year, SUM(forecast_quantity) AS t,
+         SUM(abs(forecast_quantity - sold_quantity)) AS a
+  FROM act_est WHERE fiscal_year IN (2022, 2023) GROUP BY customer_code, fiscal_year
+) y
+"""
+
+FORECAST_ACCURACY_DECLINE_SQL = with_blocks(
+    ["act_est"],
+    """
+SELECT c.customer_code, c.customer, c.market,
+       a.acc AS forecast_accuracy_pct_2022, b.acc AS forecast_accuracy_pct_2023,
+       b.acc - a.acc AS forecast_accuracy_change
+FROM year_acc a
+JOIN year_acc b ON b.customer_code = a.customer_code AND a.fiscal_year = 2022 AND b.fiscal_year = 2023
+JOIN dim_customer c ON c.customer_code = a.customer_code
+WHERE b.acc - a.acc < 0
+ORDER BY forecast_accuracy_change, c.customer_code
+""",
+    extra=[("year_acc", _YEAR_ACC)],
+)
+
+FORECAST_ACCURACY_ALL_YEARS_SQL = with_blocks(["act_est"], f"""
+SELECT customer_code, fiscal_year, sold_quantity, forecast_quantity, abs_error,
+       {clamp_sql(pct_of_forecast_sql('abs_error', 'forecast_quantity'), pct_of_forecast_sql('abs_error', 'forecast_quantity'))}
+         AS forecast_accuracy_pct
+FROM (
+  SELECT customer_code, fiscal_year,
+         CAST(SUM(sold_quantity) AS BIGINT) AS sold_quantity,
+         CAST(SUM(forecast_quantity) AS BIGINT) AS forecast_quantity,
+         CAST(SUM(abs(forecast_quantity - sold_quantity)) AS BIGINT) AS abs_error
+  FROM act_est GROUP BY customer_code, fiscal_year
+) s
+""")
+
+
+def _by_attribute_sql(dimension: str, code: str, attribute: str) -> str:
+    acc = clamp_sql(pct_of_forecast_sql("abs_error", "forecast_quantity"), pct_of_forecast_sql("abs_error", "forecast_quantity"))
+    return with_blocks(["act_est"], f"""
+SELECT {attribute}, sold_quantity, forecast_quantity, net_error, abs_error, {acc} AS forecast_accuracy_pct
+FROM (
+  SELECT d.{attribute},
+         CAST(SUM(a.sold_quantity) AS BIGINT) AS sold_quantity,
+         CAST(SUM(a.forecast_quantity) AS BIGINT) AS forecast_quantity,
+         CAST(SUM(a.forecast_quantity - a.sold_quantity) AS BIGINT) AS net_error,
+         CAST(SUM(abs(a.forecast_quantity - a.sold_quantity)) AS BIGINT) AS abs_error
+  FROM act_est a JOIN {dimension} d ON d.{code} = a.{code}
+  WHERE a.fiscal_year = 2023
+  GROUP BY d.{attribute}
+) s
+""")
+
+
+FORECAST_ACCURACY_BY_MARKET_SQL = _by_attribute_sql("dim_customer", "customer_code", "market")
+FORECAST_ACCURACY_BY_DIVISION_SQL = _by_attribute_sql("dim_product", "product_code", "division")

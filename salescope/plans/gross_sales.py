@@ -17,6 +17,7 @@ from salescope.session import new_table_path
 from salescope.sources.feeds import current_sales
 from salescope.sources.tables import export_csv
 from salescope.sources.warehouse import Warehouse, open_warehouse
+from salescope.plans.sql_blocks import fq, with_blocks
 
 
 def _prices(wh: Warehouse, years: list[int] | None = None) -> DataFrame:
@@ -187,3 +188,93 @@ def quarterly_gross_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("sold_quantity").cast("bigint").alias("sold_quantity"),
         F.sum(times_quantity(F.col("gross_price"), F.col("sold_quantity"))).cast("decimal(38,4)").alias("gross_sales"),
     )
+
+
+# -- SQL statements of the same results, over the raw tables --------------
+
+_GROSS = "CAST(g.gross_price AS DECIMAL(15,4)) * CAST(s.sold_quantity AS DECIMAL(20,0))"
+
+FIND_CUSTOMERS_SQL = """
+SELECT customer_code, customer, platform, channel, market, sub_zone, region
+FROM dim_customer
+WHERE contains(lower(customer), lower('mart')) AND lower(market) = lower('germany')
+"""
+
+CUSTOMER_SALES_SQL = with_blocks(["current_sales"], """
+SELECT date, fiscal_year, product_code, customer_code, sold_quantity
+FROM current_sales WHERE customer_code = 8000000000 AND fiscal_year = 2023
+""")
+
+PRICED_SALES_QUARTER_SQL = with_blocks(["current_sales"], f"""
+SELECT s.date, s.product_code, p.product, p.variant, s.sold_quantity, g.gross_price
+FROM current_sales s
+JOIN dim_product p ON p.product_code = s.product_code
+JOIN fact_gross_price g ON g.product_code = s.product_code AND g.fiscal_year = s.fiscal_year
+WHERE s.customer_code = 8000000000 AND s.fiscal_year = 2023 AND {fq('s.date')} = 'Q1'
+""")
+
+PRODUCT_SALES_REPORT_SQL = with_blocks(["current_sales"], f"""
+SELECT s.date, s.product_code, p.product, p.variant, s.sold_quantity, g.gross_price,
+       CAST(ROUND({_GROSS}, 2) AS DECIMAL(38,2)) AS gross_price_total
+FROM current_sales s
+JOIN dim_product p ON p.product_code = s.product_code
+JOIN fact_gross_price g ON g.product_code = s.product_code AND g.fiscal_year = s.fiscal_year
+WHERE s.customer_code = 8000000000 AND s.fiscal_year = 2023
+ORDER BY s.date, s.product_code
+LIMIT 100000
+""")
+
+YEARLY_GROSS_SALES_SQL = with_blocks(["current_sales"], f"""
+SELECT s.fiscal_year, CAST(SUM({_GROSS}) AS DECIMAL(38,4)) AS total_gross_price
+FROM current_sales s
+JOIN fact_gross_price g ON g.product_code = s.product_code AND g.fiscal_year = s.fiscal_year
+WHERE s.customer_code = 8000000000
+GROUP BY s.fiscal_year
+""")
+
+YEARLY_GROSS_SALES_UNMATCHED_SQL = with_blocks(["current_sales"], f"""
+SELECT s.fiscal_year, CAST(SUM({_GROSS}) AS DECIMAL(38,4)) AS total_gross_price
+FROM current_sales s
+JOIN fact_gross_price g ON g.product_code = s.product_code
+WHERE s.customer_code = 8000000000
+GROUP BY s.fiscal_year
+""")
+
+MONTHLY_GROSS_SALES_SQL = with_blocks(["current_sales"], f"""
+SELECT s.date, CAST(ROUND(SUM({_GROSS}), 2) AS DECIMAL(38,2)) AS monthly_sales
+FROM current_sales s
+JOIN fact_gross_price g ON g.product_code = s.product_code AND g.fiscal_year = s.fiscal_year
+WHERE s.customer_code IN (SELECT customer_code FROM dim_customer WHERE customer = 'Velmora Mart')
+GROUP BY s.date
+""")
+
+MARKET_BADGE_SQL = with_blocks(["current_sales"], """
+SELECT m.market, CAST(COALESCE(t.units, 0) AS BIGINT) AS total_sold_quantity,
+       CASE WHEN COALESCE(t.units, 0) > 5000000 THEN 'Gold' ELSE 'Silver' END AS badge
+FROM dim_market m
+LEFT JOIN (
+  SELECT c.market, SUM(s.sold_quantity) AS units
+  FROM current_sales s JOIN dim_customer c ON c.customer_code = s.customer_code
+  WHERE s.fiscal_year = 2023
+  GROUP BY c.market
+) t ON t.market = m.market
+""")
+
+GROSS_SALES_SQL = with_blocks(["current_sales"], f"""
+SELECT s.date, s.fiscal_year, s.customer_code, c.customer, c.market, s.product_code, p.product, p.variant,
+       s.sold_quantity, g.gross_price AS gross_price_per_item,
+       CAST(ROUND({_GROSS}, 2) AS DECIMAL(38,2)) AS gross_price_total
+FROM current_sales s
+JOIN dim_customer c ON c.customer_code = s.customer_code
+JOIN dim_product p ON p.product_code = s.product_code
+JOIN fact_gross_price g ON g.product_code = s.product_code AND g.fiscal_year = s.fiscal_year
+""")
+
+QUARTERLY_GROSS_SALES_SQL = with_blocks(["current_sales"], f"""
+SELECT s.customer_code, s.fiscal_year, {fq('s.date')} AS fiscal_quarter,
+       CAST(SUM(s.sold_quantity) AS BIGINT) AS sold_quantity,
+       CAST(SUM({_GROSS}) AS DECIMAL(38,4)) AS gross_sales
+FROM current_sales s
+JOIN fact_gross_price g ON g.product_code = s.product_code AND g.fiscal_year = s.fiscal_year
+GROUP BY s.customer_code, s.fiscal_year, {fq('s.date')}
+""")

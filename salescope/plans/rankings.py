@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.money import millions_2dp, pct
 from salescope.operators.ranking import dense_rank_top, share_of_group, share_of_total, top_k
+from salescope.plans.sql_blocks import MLN, pct_sql, with_blocks
 from salescope.plans.waterfall import net_sales_rows
 from salescope.sources.feeds import current_sales
 from salescope.sources.warehouse import open_warehouse
@@ -166,3 +167,170 @@ def division_net_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("division", "fiscal_year").agg(
         F.sum("sold_quantity").cast("bigint").alias("sold_quantity"), _sum_net()
     )
+
+
+# -- SQL statements of the same results, over the raw tables --------------
+
+TOP_MARKETS_BY_NET_SALES_SQL = with_blocks(["net_sales_rows"], f"""
+SELECT market, {MLN} AS net_sales_mln
+FROM net_sales_rows WHERE fiscal_year = 2023
+GROUP BY market
+ORDER BY net_sales_mln DESC NULLS LAST, market
+LIMIT 5
+""")
+
+TOP_CUSTOMERS_BY_NET_SALES_SQL = with_blocks(["net_sales_rows"], f"""
+SELECT customer, {MLN} AS net_sales_mln
+FROM net_sales_rows WHERE fiscal_year = 2023 AND lower(market) = lower('germany')
+GROUP BY customer
+ORDER BY net_sales_mln DESC NULLS LAST, customer
+LIMIT 5
+""")
+
+TOP_PRODUCTS_BY_NET_SALES_SQL = with_blocks(["net_sales_rows"], f"""
+SELECT product, {MLN} AS net_sales_mln
+FROM net_sales_rows WHERE fiscal_year = 2023
+GROUP BY product
+ORDER BY net_sales_mln DESC NULLS LAST, product
+LIMIT 5
+""")
+
+CUSTOMER_SHARE_OF_NET_SALES_SQL = with_blocks(
+    ["net_sales_rows"],
+    f"""
+SELECT customer, net_sales_mln, {pct_sql('net_sales_mln', 'SUM(net_sales_mln) OVER ()')} AS pct
+FROM per_customer
+ORDER BY net_sales_mln DESC NULLS LAST, customer
+""",
+    extra=[("per_customer", f"SELECT customer, {MLN} AS net_sales_mln FROM net_sales_rows WHERE fiscal_year = 2023 GROUP BY customer")],
+)
+
+CUSTOMER_SHARE_BY_REGION_SQL = with_blocks(
+    ["net_sales_rows"],
+    f"""
+SELECT region, customer, net_sales_mln,
+       {pct_sql('net_sales_mln', 'SUM(net_sales_mln) OVER (PARTITION BY region)')} AS pct_contribution
+FROM per_customer
+ORDER BY region NULLS FIRST, net_sales_mln DESC NULLS LAST, customer
+""",
+    extra=[("per_customer", f"SELECT region, customer, {MLN} AS net_sales_mln FROM net_sales_rows WHERE fiscal_year = 2023 GROUP BY region, customer")],
+)
+
+TOP_PRODUCTS_PER_DIVISION_SQL = with_blocks(
+    ["current_sales"],
+    """
+SELECT * FROM (
+  SELECT division, product, total_sold_quantity,
+         CAST(dense_rank() OVER (PARTITION BY division ORDER BY total_sold_quantity DESC NULLS LAST) AS INTEGER) AS dnrk
+  FROM per_product
+) ranked WHERE dnrk <= 5
+""",
+    extra=[("per_product", """
+SELECT p.division, p.product, CAST(SUM(s.sold_quantity) AS BIGINT) AS total_sold_quantity
+FROM current_sales s JOIN dim_product p ON p.product_code = s.product_code
+WHERE s.fiscal_year = 2023
+GROUP BY p.division, p.product
+""")],
+)
+
+TOP_MARKETS_PER_REGION_SQL = with_blocks(
+    ["net_sales_rows"],
+    """
+SELECT * FROM (
+  SELECT region, market, total_gross_sales,
+         CAST(dense_rank() OVER (PARTITION BY region ORDER BY total_gross_sales DESC NULLS LAST) AS INTEGER) AS dsrk
+  FROM per_market
+) ranked WHERE dsrk <= 2
+""",
+    extra=[("per_market", """
+SELECT region, market, CAST(SUM(total_gross_price) AS DECIMAL(38,4)) AS total_gross_sales
+FROM net_sales_rows WHERE fiscal_year = 2023
+GROUP BY region, market
+""")],
+)
+
+TOP_CUSTOMERS_PER_MARKET_SQL = with_blocks(
+    ["net_sales_rows"],
+    """
+SELECT * FROM (
+  SELECT market, customer, net_sales,
+         CAST(dense_rank() OVER (PARTITION BY market ORDER BY net_sales DESC NULLS LAST) AS INTEGER) AS rnk
+  FROM per_customer
+) ranked WHERE rnk <= 3
+""",
+    extra=[("per_customer", """
+SELECT market, customer, CAST(SUM(net_sales) AS DECIMAL(38,6)) AS net_sales
+FROM net_sales_rows WHERE fiscal_year = 2023
+GROUP BY market, customer
+""")],
+)
+
+MARKET_SHARE_WITHIN_REGION_SQL = with_blocks(
+    ["net_sales_rows"],
+    f"""
+SELECT region, market, net_sales,
+       {pct_sql('net_sales', 'SUM(net_sales) OVER (PARTITION BY region)')} AS pct_of_region
+FROM per_market
+""",
+    extra=[("per_market", """
+SELECT region, market, CAST(SUM(net_sales) AS DECIMAL(38,6)) AS net_sales
+FROM net_sales_rows WHERE fiscal_year = 2023
+GROUP BY region, market
+""")],
+)
+
+VARIANT_SHARE_WITHIN_PRODUCT_SQL = with_blocks(
+    ["current_sales"],
+    f"""
+SELECT product, variant, sold_quantity,
+       {pct_sql('sold_quantity', 'SUM(sold_quantity) OVER (PARTITION BY product)')} AS share_pct
+FROM per_variant
+""",
+    extra=[("per_variant", """
+SELECT p.product, p.variant, CAST(SUM(s.sold_quantity) AS BIGINT) AS sold_quantity
+FROM current_sales s JOIN dim_product p ON p.product_code = s.product_code
+WHERE s.fiscal_year = 2023
+GROUP BY p.product, p.variant
+""")],
+)
+
+CHANNEL_NET_SALES_MIX_SQL = with_blocks(
+    ["net_sales_rows"],
+    f"""
+SELECT fiscal_year, channel, net_sales,
+       {pct_sql('net_sales', 'SUM(net_sales) OVER (PARTITION BY fiscal_year)')} AS pct_of_year
+FROM per_channel
+""",
+    extra=[("per_channel", """
+SELECT fiscal_year, channel, CAST(SUM(net_sales) AS DECIMAL(38,6)) AS net_sales
+FROM net_sales_rows GROUP BY fiscal_year, channel
+""")],
+)
+
+MARKET_NET_SALES_GROWTH_SQL = with_blocks(
+    ["net_sales_rows"],
+    f"""
+SELECT market, net_sales_earlier, net_sales_later,
+       {pct_sql('net_sales_later - net_sales_earlier', 'net_sales_earlier')} AS growth_pct
+FROM per_market
+""",
+    extra=[("per_market", """
+SELECT market,
+       CAST(COALESCE(SUM(CASE WHEN fiscal_year = 2022 THEN net_sales END), 0) AS DECIMAL(38,6)) AS net_sales_earlier,
+       CAST(COALESCE(SUM(CASE WHEN fiscal_year = 2023 THEN net_sales END), 0) AS DECIMAL(38,6)) AS net_sales_later
+FROM net_sales_rows WHERE fiscal_year IN (2022, 2023)
+GROUP BY market
+""")],
+)
+
+MONTHLY_NET_SALES_BY_REGION_SQL = with_blocks(["net_sales_rows"], """
+SELECT date, region, CAST(SUM(sold_quantity) AS BIGINT) AS sold_quantity,
+       CAST(SUM(net_sales) AS DECIMAL(38,6)) AS net_sales
+FROM net_sales_rows GROUP BY date, region
+""")
+
+DIVISION_NET_SALES_BY_YEAR_SQL = with_blocks(["net_sales_rows"], """
+SELECT division, fiscal_year, CAST(SUM(sold_quantity) AS BIGINT) AS sold_quantity,
+       CAST(SUM(net_sales) AS DECIMAL(38,6)) AS net_sales
+FROM net_sales_rows GROUP BY division, fiscal_year
+""")

@@ -47,6 +47,7 @@ from salescope.functions.money import (
 )
 from salescope.operators.lookup import join_lookup, presence
 from salescope.plans.dimensions import filled_customers
+from salescope.plans.sql_blocks import pct_sql, with_blocks
 from salescope.sources.feeds import FEED_KEY, current_sales
 from salescope.sources.warehouse import Warehouse, open_warehouse
 
@@ -342,3 +343,85 @@ def customer_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("gross_margin").cast("decimal(38,10)").alias("gross_margin"),
     )
     return sums.withColumn("gross_margin_pct", pct(F.col("gross_margin"), F.col("net_sales")))
+
+
+# -- SQL statements of the same results, over the raw tables --------------
+
+def _sql_cols(columns: list[str]) -> str:
+    return ", ".join(f"CAST({c} AS {OUTPUT_TYPES[c].upper()}) AS {c}" if c in OUTPUT_TYPES else c for c in columns)
+
+
+SALES_PREINV_DISCOUNT_SQL = with_blocks(["preinv"], f"SELECT {_sql_cols(PREINV_COLUMNS)} FROM preinv")
+NET_INVOICE_SALES_SQL = with_blocks(["net_invoice"], f"SELECT {_sql_cols(NET_INVOICE_COLUMNS)} FROM net_invoice")
+POST_INVOICE_DISCOUNT_SQL = with_blocks(["post"], f"SELECT {_sql_cols(POST_COLUMNS)} FROM post")
+NET_SALES_SQL = with_blocks(["net_sales_rows"], f"SELECT {_sql_cols(NET_SALES_COLUMNS)} FROM net_sales_rows")
+MANUFACTURING_COST_SQL = with_blocks(["mfg_rows"], f"SELECT {_sql_cols(MFG_COLUMNS)} FROM mfg_rows")
+GROSS_MARGIN_SQL = with_blocks(["gross_margin_rows"], f"SELECT {_sql_cols(GROSS_MARGIN_COLUMNS)} FROM gross_margin_rows")
+NET_MARGIN_SQL = with_blocks(["net_margin_rows"], f"SELECT {_sql_cols(NET_MARGIN_COLUMNS)} FROM net_margin_rows")
+
+WATERFALL_BY_MARKET_YEAR_SQL = with_blocks(["net_margin_rows"], """
+SELECT market, fiscal_year,
+       CAST(SUM(total_gross_price) AS DECIMAL(38,4)) AS gross_sales,
+       CAST(SUM(total_gross_price - net_invoice_sales) AS DECIMAL(38,4)) AS pre_invoice_deduction,
+       CAST(SUM(net_invoice_sales) AS DECIMAL(38,2)) AS net_invoice_sales,
+       CAST(SUM(net_invoice_sales - net_sales) AS DECIMAL(38,6)) AS post_invoice_deduction,
+       CAST(SUM(net_sales) AS DECIMAL(38,6)) AS net_sales,
+       CAST(SUM(cogs) AS DECIMAL(38,10)) AS cogs,
+       CAST(SUM(gross_margin) AS DECIMAL(38,10)) AS gross_margin,
+       CAST(SUM(marketing_cost) AS DECIMAL(38,10)) AS marketing_cost,
+       CAST(SUM(net_margin) AS DECIMAL(38,10)) AS net_margin
+FROM net_margin_rows
+GROUP BY market, fiscal_year
+""")
+
+WATERFALL_ROW_LOSS_SQL = with_blocks(
+    ["current_sales"],
+    """
+SELECT y.fiscal_year, y.stage,
+       CAST(COUNT(x.stage) AS BIGINT) AS rows,
+       CAST(COALESCE(SUM(x.sold_quantity), 0) AS BIGINT) AS sold_quantity
+FROM grid y
+LEFT JOIN staged x ON x.fiscal_year = y.fiscal_year AND x.stage = y.stage
+GROUP BY y.fiscal_year, y.stage
+""",
+    extra=[
+        ("staged", """
+SELECT s.fiscal_year, s.sold_quantity,
+       CASE WHEN c.customer_code IS NULL THEN 'customer'
+            WHEN p.product_code IS NULL THEN 'product'
+            WHEN g.product_code IS NULL THEN 'price'
+            WHEN pre.customer_code IS NULL THEN 'pre_invoice'
+            WHEN d.product_code IS NULL THEN 'post_invoice'
+            WHEN m.product_code IS NULL THEN 'manufacturing'
+            WHEN f.market IS NULL THEN 'freight'
+            WHEN k.market IS NULL THEN 'marketing'
+            ELSE 'kept' END AS stage
+FROM current_sales s
+LEFT JOIN dim_customer c ON c.customer_code = s.customer_code
+LEFT JOIN dim_product p ON p.product_code = s.product_code
+LEFT JOIN fact_gross_price g ON g.product_code = s.product_code AND g.fiscal_year = s.fiscal_year
+LEFT JOIN fact_pre_invoice_deductions pre ON pre.customer_code = s.customer_code AND pre.fiscal_year = s.fiscal_year
+LEFT JOIN fact_post_invoice_deductions d
+  ON d.date = s.date AND d.product_code = s.product_code AND d.customer_code = s.customer_code
+LEFT JOIN fact_manufacturing_cost m ON m.product_code = s.product_code AND m.cost_year = s.fiscal_year
+LEFT JOIN fact_freight_cost f ON f.market = c.market AND f.fiscal_year = s.fiscal_year
+LEFT JOIN fact_marketing_cost k ON k.market = c.market AND k.fiscal_year = s.fiscal_year
+"""),
+        ("grid", """
+SELECT fiscal_year,
+       unnest(['customer', 'product', 'price', 'pre_invoice', 'post_invoice',
+               'manufacturing', 'freight', 'marketing', 'kept']) AS stage
+FROM (SELECT DISTINCT fiscal_year FROM current_sales) years
+"""),
+    ],
+)
+
+CUSTOMER_PROFITABILITY_SQL = with_blocks(["gross_margin_rows"], f"""
+SELECT customer_code, fiscal_year, customer,
+       CAST(SUM(net_sales) AS DECIMAL(38,6)) AS net_sales,
+       CAST(SUM(cogs) AS DECIMAL(38,10)) AS cogs,
+       CAST(SUM(gross_margin) AS DECIMAL(38,10)) AS gross_margin,
+       {pct_sql('SUM(gross_margin)', 'SUM(net_sales)')} AS gross_margin_pct
+FROM gross_margin_rows
+GROUP BY customer_code, fiscal_year, customer
+""")
