@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +53,22 @@ class FiscalYearTable:
         table._register()
         return table
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, schema: T.StructType, name: str | None = None) -> "FiscalYearTable":
+        """Register an existing table folder (for example after a restart)."""
+        table = cls(spark, path, schema, name)
+        table._register()
+        return table
+
+    @classmethod
+    def open_or_create(cls, spark: SparkSession, path: str, schema: T.StructType, name: str | None = None) -> "FiscalYearTable":
+        """Open the table at ``path``, creating it empty when the folder has no table yet."""
+        try:
+            spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return cls.create(spark, path, spark.createDataFrame([], schema), name)
+        return cls.open(spark, path, schema, name)
+
     def _register(self) -> None:
         cols = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in self.schema.fields)
         self.spark.sql(
