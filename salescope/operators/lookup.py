@@ -42,3 +42,14 @@ def presence(lookup: DataFrame, keys: list[str], flag: str, renames: dict[str, s
     renames = renames or {}
     cols = [F.col(renames.get(k, k)).alias(k) for k in keys]
     return lookup.select(*cols, F.lit(True).alias(flag))
+
+
+def join_facts(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with sales, by sort-merge on ``on``.
+
+    Neither side is ever broadcast, however small it looks at planning
+    time. When ``left`` comes out of an aggregation on the same key (as the
+    current feed rows do), it is already hash-partitioned on it and only
+    ``right`` is shuffled.
+    """
+    return left.join(right.hint("merge"), list(on), how)

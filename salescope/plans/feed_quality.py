@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.operators.lookup import join_facts
 from salescope.plans.sql_blocks import with_blocks
 from salescope.session import new_table_path
 from salescope.sources.feeds import (
@@ -141,7 +142,7 @@ def unforecast_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current sales with no current forecast of the same key (a forecast of
     NULL or 0 still counts as a forecast)."""
     wh = open_warehouse(spark, data_dir)
-    return current_sales(wh).join(current_forecasts(wh).select(*FEED_KEY), list(FEED_KEY), "left_anti").select(
+    return join_facts(current_sales(wh), current_forecasts(wh).select(*FEED_KEY), list(FEED_KEY), "left_anti").select(
         "date", "fiscal_year", "product_code", "customer_code", "sold_quantity"
     )
 
@@ -150,7 +151,7 @@ def unsold_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current forecasts with no current sale of the same key (a sale of
     NULL or 0 still counts as a sale); future months appear."""
     wh = open_warehouse(spark, data_dir)
-    return current_forecasts(wh).join(current_sales(wh).select(*FEED_KEY), list(FEED_KEY), "left_anti").select(
+    return join_facts(current_forecasts(wh), current_sales(wh).select(*FEED_KEY), list(FEED_KEY), "left_anti").select(
         "date", "fiscal_year", "product_code", "customer_code", "forecast_quantity"
     )
 

@@ -23,6 +23,7 @@ from salescope.operators.accuracy import (
     error_sums,
     pct_of_forecast,
 )
+from salescope.operators.lookup import join_facts
 from salescope.plans.sql_blocks import clamp_sql, pct_of_forecast_sql, with_blocks
 from salescope.session import new_table_path
 from salescope.sources.feeds import FEED_KEY, current_forecasts, current_sales
@@ -44,7 +45,7 @@ def combine_actuals_forecasts(sales: DataFrame, forecasts: DataFrame, flags: boo
     """
     s = sales.select(*FEED_KEY, "sold_quantity", F.lit(True).alias("_in_sales"))
     f = forecasts.select(*FEED_KEY, "forecast_quantity", F.lit(True).alias("_in_forecast"))
-    joined = s.join(f, list(FEED_KEY), "full")
+    joined = join_facts(s, f, list(FEED_KEY), "full")
     cols = [
         "date",
         fiscal_year("date").alias("fiscal_year"),

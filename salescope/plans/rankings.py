@@ -17,7 +17,9 @@ from salescope.functions.money import millions_2dp, pct
 from salescope.operators.ranking import dense_rank_top, share_of_group, share_of_total, top_k
 from salescope.plans.sql_blocks import MLN, pct_sql, with_blocks
 from salescope.plans.waterfall import net_sales_rows
+from salescope.session import new_table_path
 from salescope.sources.feeds import current_sales
+from salescope.sources.tables import export_csv
 from salescope.sources.warehouse import open_warehouse
 
 
@@ -55,25 +57,36 @@ def top_products_by_net_sales(spark: SparkSession, data_dir: str, fy: int = 2023
     return top_k(per_product, [F.col("net_sales_mln").desc_nulls_last(), F.col("product")], n)
 
 
-def customer_share_of_net_sales(spark: SparkSession, data_dir: str, fy: int = 2023) -> DataFrame:
+def customer_share_of_net_sales(
+    spark: SparkSession, data_dir: str, fy: int = 2023, csv_path: str | None = None
+) -> DataFrame:
     """Each customer name's percentage of global net sales (on rounded
-    millions), largest first."""
+    millions), largest first, also exported as CSV with a header row for
+    charting (to ``csv_path`` or a fresh folder below the shared
+    checkpoint folder)."""
     wh = open_warehouse(spark, data_dir)
     per_customer = _millions(net_sales_rows(wh, [fy], customer_cols=("market", "customer")), ["customer"])
     shared = share_of_total(per_customer, "net_sales_mln", "pct")
-    return shared.orderBy(F.col("net_sales_mln").desc_nulls_last(), F.col("customer"))
+    report = shared.orderBy(F.col("net_sales_mln").desc_nulls_last(), F.col("customer"))
+    export_csv(report, csv_path or new_table_path(spark, "customer_share_of_net_sales_csv"))
+    return report
 
 
-def customer_share_by_region(spark: SparkSession, data_dir: str, fy: int = 2023) -> DataFrame:
+def customer_share_by_region(
+    spark: SparkSession, data_dir: str, fy: int = 2023, csv_path: str | None = None
+) -> DataFrame:
     """Each customer name's percentage of its region's net sales (region
-    filled from the market where missing), by region then sales."""
+    filled from the market where missing), by region then sales, also
+    exported as CSV with a header row."""
     wh = open_warehouse(spark, data_dir)
     rows = net_sales_rows(wh, [fy], customer_cols=("market", "customer", "region"))
     per = _millions(rows, ["region", "customer"])
     shared = share_of_group(per, ["region"], "net_sales_mln", "pct_contribution")
-    return shared.select("region", "customer", "net_sales_mln", "pct_contribution").orderBy(
+    report = shared.select("region", "customer", "net_sales_mln", "pct_contribution").orderBy(
         F.col("region").asc_nulls_first(), F.col("net_sales_mln").desc_nulls_last(), F.col("customer")
     )
+    export_csv(report, csv_path or new_table_path(spark, "customer_share_by_region_csv"))
+    return report
 
 
 def top_products_per_division(spark: SparkSession, data_dir: str, fy: int = 2023, n: int = 5) -> DataFrame:

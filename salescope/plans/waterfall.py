@@ -22,10 +22,11 @@ they lack.
 Plan shape. The current-row aggregation already hash-partitions sales by
 (date, product, customer); the post-invoice deduction has exactly that key,
 so it is joined first and reuses the partitioning. Price and product are
-pre-joined into one lookup keyed by (product, year), customer and
-pre-invoice discount into one keyed by (customer, year): two joins instead
-of four. Freight and marketing rates are bounded by markets times years and
-are broadcast. A fiscal-year argument becomes a date range pushed into the
+joined as base tables, so the planner's size check sees each one's real
+size: lookups under ``spark.sql.autoBroadcastJoinThreshold`` are broadcast,
+larger ones are joined by shuffle, with adaptive execution splitting the
+partitions of hot customers. Freight and marketing rates and the market
+dimension are bounded by markets times years and are always broadcast. A fiscal-year argument becomes a date range pushed into the
 Parquet scans of both feeds and a year filter on the yearly lookups.
 """
 
@@ -45,8 +46,7 @@ from salescope.functions.money import (
     share_of,
     times_quantity,
 )
-from salescope.operators.lookup import join_lookup, presence
-from salescope.plans.dimensions import filled_customers
+from salescope.operators.lookup import join_facts, join_lookup, presence
 from salescope.plans.sql_blocks import pct_sql, with_blocks
 from salescope.sources.feeds import FEED_KEY, current_sales
 from salescope.sources.warehouse import Warehouse, open_warehouse
@@ -90,28 +90,6 @@ def _years_filter(df: DataFrame, column: str, years: list[int] | None) -> DataFr
     return df.where(F.col(column).isin(list(years))) if years else df
 
 
-def priced_products(wh: Warehouse, years: list[int] | None = None, product_cols=("product", "variant")) -> DataFrame:
-    """Yearly unit prices with product attributes, keyed by (product_code, fiscal_year)."""
-    prices = _years_filter(wh.table("fact_gross_price"), "fiscal_year", years)
-    products = wh.products().select("product_code", *product_cols)
-    return join_lookup(prices, products, "product_code")
-
-
-def discounted_customers(wh: Warehouse, years: list[int] | None = None, customer_cols=("market",)) -> DataFrame:
-    """Yearly pre-invoice discounts with customer attributes, keyed by (customer_code, fiscal_year).
-
-    ``region`` among ``customer_cols`` is the region filled from the market
-    dimension where the customer's own is missing.
-    """
-    discounts = _years_filter(wh.table("fact_pre_invoice_deductions"), "fiscal_year", years)
-    if "region" in customer_cols or "sub_zone" in customer_cols:
-        customers = filled_customers(wh)
-    else:
-        customers = wh.customers()
-    customers = customers.select("customer_code", *customer_cols)
-    return join_lookup(discounts, customers, "customer_code")
-
-
 def priced_sales_rows(
     wh: Warehouse,
     years: list[int] | None = None,
@@ -123,18 +101,36 @@ def priced_sales_rows(
     """Current sales joined to price, product, customer and pre-invoice discount.
 
     With ``post_invoice`` the post-invoice deduction is joined too (first,
-    on the key the sales are already partitioned by). Money columns are
-    computed exactly at their narrow working widths (see
-    :mod:`salescope.functions.money`).
+    on the key the sales are already partitioned by). Each lookup is joined
+    as its own base table, so the planner sees its real size when deciding
+    whether to broadcast it. Money columns are computed exactly at their
+    narrow working widths (see :mod:`salescope.functions.money`).
+
+    ``region`` or ``sub_zone`` among ``customer_cols`` are filled from the
+    market dimension where the customer's own value is missing.
     """
     sales = current_sales(wh, years).drop("loaded_at")
     if post_invoice:
         post = wh.table("fact_post_invoice_deductions")
         if years:
             post = post.where(in_fiscal_years("date", years))
-        sales = sales.join(post, list(FEED_KEY))
-    sales = sales.join(priced_products(wh, years, product_cols), ["product_code", "fiscal_year"])
-    sales = sales.join(discounted_customers(wh, years, customer_cols), ["customer_code", "fiscal_year"])
+        sales = join_facts(sales, post, list(FEED_KEY))
+    prices = _years_filter(wh.table("fact_gross_price"), "fiscal_year", years)
+    sales = sales.join(prices, ["product_code", "fiscal_year"])
+    sales = sales.join(wh.products().select("product_code", *product_cols), "product_code")
+    discounts = _years_filter(wh.table("fact_pre_invoice_deductions"), "fiscal_year", years)
+    sales = sales.join(discounts, ["customer_code", "fiscal_year"])
+    fill = [c for c in customer_cols if c in ("region", "sub_zone")]
+    plain = [c for c in customer_cols if c not in fill]
+    if fill and "market" not in plain:
+        plain.append("market")
+    sales = sales.join(wh.customers().select("customer_code", *plain, *fill), "customer_code")
+    if fill:
+        market_cols = wh.markets().select("market", *[F.col(c).alias(f"_market_{c}") for c in fill])
+        sales = join_lookup(sales, market_cols, "market", "left", bounded=True)
+        sales = sales.withColumns({c: F.coalesce(F.col(c), F.col(f"_market_{c}")) for c in fill}).drop(
+            *[f"_market_{c}" for c in fill]
+        )
     gross = times_quantity(F.col("gross_price"), F.col("sold_quantity"))
     net_invoice = round_cents(after_discount(gross, F.col("pre_invoice_discount_pct"), GROSS)).cast(NET_INVOICE)
     cols = {"total_gross_price": gross, "net_invoice_sales": net_invoice}
@@ -190,12 +186,21 @@ def net_sales_rows(wh: Warehouse, years: list[int] | None = None, customer_cols=
 
 # -- registered jobs ----------------------------------------------------
 
-def sales_preinv_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_preinv_discount(
+    spark: SparkSession, data_dir: str, customer_code: int | None = None, fy: int | None = None
+) -> DataFrame:
     """Every current sale with its year's price, exact gross amount and the
     customer's pre-invoice discount for the year; a sale lacking any lookup
-    is absent, and none is repeated."""
+    is absent, and none is repeated.
+
+    ``customer_code`` and ``fy`` narrow it to one customer and fiscal year
+    (the pre-invoice report); both reach the Parquet scans as filters.
+    """
     wh = open_warehouse(spark, data_dir)
-    return _out(priced_sales_rows(wh), PREINV_COLUMNS)
+    rows = priced_sales_rows(wh, [fy] if fy is not None else None)
+    if customer_code is not None:
+        rows = rows.where(F.col("customer_code") == customer_code)
+    return _out(rows, PREINV_COLUMNS)
 
 
 def net_invoice_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,8 +302,8 @@ def waterfall_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
         presence(wh.table("fact_pre_invoice_deductions"), ["customer_code", "fiscal_year"], "has_pre_invoice"),
         ["customer_code", "fiscal_year"], "left",
     )
-    rows = rows.join(
-        presence(wh.table("fact_post_invoice_deductions"), list(FEED_KEY), "has_post_invoice"),
+    rows = join_facts(
+        rows, presence(wh.table("fact_post_invoice_deductions"), list(FEED_KEY), "has_post_invoice"),
         list(FEED_KEY), "left",
     )
     rows = rows.join(
