@@ -156,6 +156,37 @@ def unsold_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_sales_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late current sales arrive, per fiscal year.
+
+    A current row is late when it was loaded on or after the first day of
+    the second month after its sales month (so a September sale loaded in
+    November or later). ``late_pct`` is the share of late rows in percent
+    (a double); ``max_lag_days`` is the longest wait, in days, from the
+    first day of the sales month to the UTC day of loading. Days are taken
+    from epoch values, so the result does not depend on the session time
+    zone. Large late shares explain why the upsert and stream jobs accept
+    rows for any month.
+    """
+    wh = open_warehouse(spark, data_dir)
+    rows = current_sales(wh).select(
+        "fiscal_year",
+        F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).alias("_load_day"),
+        F.unix_date("date").alias("_month_day"),
+        F.unix_date(F.add_months("date", 2)).alias("_late_from"),
+    )
+    late = F.col("_load_day") >= F.col("_late_from")
+    return rows.groupBy("fiscal_year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.max(F.col("_load_day") - F.col("_month_day")).cast("bigint").alias("max_lag_days"),
+    ).select(
+        "fiscal_year", "rows", "late_rows",
+        (F.col("late_rows").cast("double") * 100 / F.col("rows").cast("double")).alias("late_pct"),
+        "max_lag_days",
+    )
+
+
 # -- SQL statements of the same results, over the raw tables --------------
 
 CLEAN_SALES_MONTHLY_SQL = with_blocks(["current_sales"], "SELECT * FROM current_sales")
@@ -224,3 +255,18 @@ FROM current_forecasts f
 WHERE NOT EXISTS (SELECT 1 FROM current_sales s
                   WHERE f.date = s.date AND f.product_code = s.product_code AND f.customer_code = s.customer_code)
 """)
+
+LATE_SALES_LOADS_SQL = with_blocks(["current_sales"], """
+SELECT fiscal_year, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(*) FILTER (WHERE load_day >= late_from) AS BIGINT) AS late_rows,
+       CAST(COUNT(*) FILTER (WHERE load_day >= late_from) AS DOUBLE) * 100 / CAST(COUNT(*) AS DOUBLE) AS late_pct,
+       CAST(MAX(load_day - month_day) AS BIGINT) AS max_lag_days
+FROM (
+  SELECT fiscal_year,
+         floor(epoch_us(loaded_at) / 86400000000) AS load_day,
+         CAST(date - DATE '1970-01-01' AS BIGINT) AS month_day,
+         CAST(CAST(date + INTERVAL 2 MONTH AS DATE) - DATE '1970-01-01' AS BIGINT) AS late_from
+  FROM current_sales
+) d
+GROUP BY fiscal_year
+""")

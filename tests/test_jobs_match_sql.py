@@ -79,6 +79,7 @@ CASES = {
     "sales_date_span": (fq.sales_date_span, fq.SALES_DATE_SPAN_SQL, False),
     "unforecast_sales": (fq.unforecast_sales, fq.UNFORECAST_SALES_SQL, False),
     "unsold_forecasts": (fq.unsold_forecasts, fq.UNSOLD_FORECASTS_SQL, False),
+    "late_sales_loads": (fq.late_sales_loads, fq.LATE_SALES_LOADS_SQL, False),
     "customer_region_fill": (dm.customer_region_fill, dm.CUSTOMER_REGION_FILL_SQL, False),
     "market_region_mismatch": (dm.market_region_mismatch, dm.MARKET_REGION_MISMATCH_SQL, False),
     "distinct_dimension_values": (dm.distinct_dimension_values, dm.DISTINCT_DIMENSION_VALUES_SQL, False),
