@@ -110,18 +110,35 @@ def _act_est_schema(spark: SparkSession):
 def act_est_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row checking act_est against its inputs: total rows, keys in
     both feeds, sales-only and forecast-only keys, and the row counts of
-    the two current tables. One pass over one full join counts them all."""
+    the two current tables, counted on their own so that the laws
+    rows = matched + sales_only + forecast_only and
+    sales_rows = matched + sales_only (likewise for forecasts) are a real
+    check.
+
+    All six counts come from one global aggregation over a tagged union of
+    the act_est rows and the two current tables; the current-row shuffles
+    are shared (Spark reuses identical exchanges) and no join is needed.
+    """
     wh = open_warehouse(spark, data_dir)
-    rows = combine_actuals_forecasts(current_sales(wh), current_forecasts(wh), flags=True)
+    sales, forecasts = current_sales(wh), current_forecasts(wh)
+    rows = combine_actuals_forecasts(sales, forecasts, flags=True)
+    tagged = (
+        rows.select(F.lit("act_est").alias("_src"), "_in_sales", "_in_forecast")
+        .unionByName(sales.select(F.lit("sales").alias("_src"), F.lit(None).cast("boolean").alias("_in_sales"),
+                                  F.lit(None).cast("boolean").alias("_in_forecast")))
+        .unionByName(forecasts.select(F.lit("forecast").alias("_src"), F.lit(None).cast("boolean").alias("_in_sales"),
+                                      F.lit(None).cast("boolean").alias("_in_forecast")))
+    )
+    act = F.col("_src") == "act_est"
     s, f = F.col("_in_sales"), F.col("_in_forecast")
-    return rows.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(s & f).alias("matched"),
-        F.count_if(s & ~f).alias("sales_only"),
-        F.count_if(~s & f).alias("forecast_only"),
-        F.count_if(s).alias("sales_rows"),
-        F.count_if(f).alias("forecast_rows"),
-    ).select(*[F.col(c).cast("bigint") for c in ["rows", "matched", "sales_only", "forecast_only", "sales_rows", "forecast_rows"]])
+    return tagged.agg(
+        F.count_if(act).cast("bigint").alias("rows"),
+        F.count_if(act & s & f).cast("bigint").alias("matched"),
+        F.count_if(act & s & ~f).cast("bigint").alias("sales_only"),
+        F.count_if(act & ~s & f).cast("bigint").alias("forecast_only"),
+        F.count_if(F.col("_src") == "sales").cast("bigint").alias("sales_rows"),
+        F.count_if(F.col("_src") == "forecast").cast("bigint").alias("forecast_rows"),
+    )
 
 
 def forecast_net_error(spark: SparkSession, data_dir: str, fy: int = 2023) -> DataFrame:
