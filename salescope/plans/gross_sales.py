@@ -15,7 +15,7 @@ from salescope.functions.fiscal import fiscal_quarter, fiscal_quarter_bounds
 from salescope.functions.money import round_cents, times_quantity
 from salescope.session import new_table_path
 from salescope.sources.feeds import current_sales
-from salescope.sources.tables import export_csv
+from salescope.sources.tables import export_report
 from salescope.sources.warehouse import Warehouse, open_warehouse
 from salescope.plans.sql_blocks import fq, with_blocks
 
@@ -78,8 +78,7 @@ def product_sales_report(
         round_cents(times_quantity(F.col("gross_price"), F.col("sold_quantity"))).cast("decimal(38,2)").alias("gross_price_total"),
     )
     report = rows.orderBy("date", "product_code").limit(limit)
-    export_csv(report, csv_path or new_table_path(spark, "product_sales_report_csv"))
-    return report
+    return export_report(report, csv_path or new_table_path(spark, "product_sales_report_csv"), ["date", "product_code"])
 
 
 def _yearly(sales: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from salescope.plans.sql_blocks import MLN, pct_sql, with_blocks
 from salescope.plans.waterfall import net_sales_rows
 from salescope.session import new_table_path
 from salescope.sources.feeds import current_sales
-from salescope.sources.tables import export_csv
+from salescope.sources.tables import export_report
 from salescope.sources.warehouse import open_warehouse
 
 
@@ -67,9 +67,8 @@ def customer_share_of_net_sales(
     wh = open_warehouse(spark, data_dir)
     per_customer = _millions(net_sales_rows(wh, [fy], customer_cols=("market", "customer")), ["customer"])
     shared = share_of_total(per_customer, "net_sales_mln", "pct")
-    report = shared.orderBy(F.col("net_sales_mln").desc_nulls_last(), F.col("customer"))
-    export_csv(report, csv_path or new_table_path(spark, "customer_share_of_net_sales_csv"))
-    return report
+    order = [F.col("net_sales_mln").desc_nulls_last(), F.col("customer")]
+    return export_report(shared, csv_path or new_table_path(spark, "customer_share_of_net_sales_csv"), order)
 
 
 def customer_share_by_region(
@@ -82,11 +81,9 @@ def customer_share_by_region(
     rows = net_sales_rows(wh, [fy], customer_cols=("market", "customer", "region"))
     per = _millions(rows, ["region", "customer"])
     shared = share_of_group(per, ["region"], "net_sales_mln", "pct_contribution")
-    report = shared.select("region", "customer", "net_sales_mln", "pct_contribution").orderBy(
-        F.col("region").asc_nulls_first(), F.col("net_sales_mln").desc_nulls_last(), F.col("customer")
-    )
-    export_csv(report, csv_path or new_table_path(spark, "customer_share_by_region_csv"))
-    return report
+    report = shared.select("region", "customer", "net_sales_mln", "pct_contribution")
+    order = [F.col("region").asc_nulls_first(), F.col("net_sales_mln").desc_nulls_last(), F.col("customer")]
+    return export_report(report, csv_path or new_table_path(spark, "customer_share_by_region_csv"), order)
 
 
 def top_products_per_division(spark: SparkSession, data_dir: str, fy: int = 2023, n: int = 5) -> DataFrame:

@@ -29,7 +29,8 @@ def fq(expr: str) -> str:
 
 def current_rows_sql(table: str, measure: str, where: str = "TRUE") -> str:
     """SQL for the current row of every key of a feed (rows filtered by ``where`` first)."""
-    return f"""SELECT date, {fy('date')} AS fiscal_year, product_code, customer_code, {measure}, loaded_at
+    return f"""SELECT date, {fy('date')} AS fiscal_year, product_code, customer_code, {measure},
+         CAST(loaded_at AS TIMESTAMP) AS loaded_at
   FROM (
     SELECT *, row_number() OVER (
              PARTITION BY date, product_code, customer_code

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 #: Settings every session running these jobs should carry.
@@ -26,7 +27,6 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -63,7 +63,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        try:
+            value = spark.sparkContext.getCheckpointDir()
+        except PySparkException:  # sessions without a local SparkContext
+            value = None
     if not value:
         raise RuntimeError(
             "Set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "

@@ -155,6 +155,19 @@ def export_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+def export_report(df: DataFrame, path: str, order: list) -> DataFrame:
+    """Compute a report once, export it as CSV and return it in ``order``.
+
+    The report is materialised with a reliable checkpoint first, so the
+    export and the returned rows come from the same single computation.
+    Meant for reports whose size is bounded by their grouping (rankings,
+    shares, one customer's year), not for row-level views.
+    """
+    frozen = df.checkpoint(eager=True)
+    export_csv(frozen.orderBy(*order), path)
+    return frozen.orderBy(*order)
+
+
 def snapshot(df: DataFrame, view_name: str | None = None) -> DataFrame:
     """Materialise a report once, so later queries reuse it unchanged.
 
