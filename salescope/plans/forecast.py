@@ -276,6 +276,18 @@ def forecast_accuracy_all_years(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def forecast_accuracy_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast accuracy per product code and fiscal year, errors summed
+    row by row, to find the products whose forecasts miss most."""
+    wh = open_warehouse(spark, data_dir)
+    sums = act_est_rows(wh).groupBy("product_code", "fiscal_year").agg(*error_sums())
+    acc = clamped_accuracy(pct_of_forecast(F.col("abs_error"), F.col("forecast_quantity")))
+    return sums.select(
+        "product_code", "fiscal_year", "sold_quantity", "forecast_quantity", "net_error", "abs_error",
+        acc.alias("forecast_accuracy_pct"),
+    )
+
+
 def _rolled_up_accuracy(rows: DataFrame, code: str, dimension: DataFrame, group: str) -> DataFrame:
     """Accuracy per dimension attribute: errors are summed per code first
     (map-side), the dimension is joined to one row per code, and the code
@@ -442,3 +454,17 @@ FROM (
 
 FORECAST_ACCURACY_BY_MARKET_SQL = _by_attribute_sql("dim_customer", "customer_code", "market")
 FORECAST_ACCURACY_BY_DIVISION_SQL = _by_attribute_sql("dim_product", "product_code", "division")
+
+FORECAST_ACCURACY_BY_PRODUCT_SQL = with_blocks(["act_est"], f"""
+SELECT product_code, fiscal_year, sold_quantity, forecast_quantity, net_error, abs_error,
+       {clamp_sql(pct_of_forecast_sql('abs_error', 'forecast_quantity'), pct_of_forecast_sql('abs_error', 'forecast_quantity'))}
+         AS forecast_accuracy_pct
+FROM (
+  SELECT product_code, fiscal_year,
+         CAST(SUM(sold_quantity) AS BIGINT) AS sold_quantity,
+         CAST(SUM(forecast_quantity) AS BIGINT) AS forecast_quantity,
+         CAST(SUM(forecast_quantity - sold_quantity) AS BIGINT) AS net_error,
+         CAST(SUM(abs(forecast_quantity - sold_quantity)) AS BIGINT) AS abs_error
+  FROM act_est GROUP BY product_code, fiscal_year
+) s
+""")

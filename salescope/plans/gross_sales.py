@@ -50,13 +50,15 @@ def _customer_priced_sales(wh: Warehouse, customer_code: int, fy: int) -> DataFr
 
 
 def priced_sales_quarter(
-    spark: SparkSession, data_dir: str, customer_code: int = 8000000000, fy: int = 2023, quarter: str = "Q1"
+    spark: SparkSession, data_dir: str, customer_code: int = 8000000000, fy: int = 2023, quarter: str | None = "Q1"
 ) -> DataFrame:
-    """One customer's sales in one fiscal quarter with product, variant and
-    that year's unit price."""
+    """One customer's sales in one fiscal quarter (the whole fiscal year
+    when ``quarter`` is None) with product, variant and that year's unit price."""
     wh = open_warehouse(spark, data_dir)
-    start, end = fiscal_quarter_bounds(fy, quarter)
-    rows = _customer_priced_sales(wh, customer_code, fy).where((F.col("date") >= start) & (F.col("date") < end))
+    rows = _customer_priced_sales(wh, customer_code, fy)
+    if quarter is not None:
+        start, end = fiscal_quarter_bounds(fy, quarter)
+        rows = rows.where((F.col("date") >= start) & (F.col("date") < end))
     return rows.select("date", "product_code", "product", "variant", "sold_quantity", "gross_price")
 
 
@@ -189,6 +191,34 @@ def quarterly_gross_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def market_badge_by_year(spark: SparkSession, data_dir: str, threshold: int = 5000000) -> DataFrame:
+    """Gold or Silver badge of every market for every fiscal year with
+    current sales, to follow which markets cross the threshold over time.
+
+    Units are summed per customer code and year, joined to the customer's
+    market and pivoted to one row per market with a column per year (the
+    years are the distinct fiscal years of the sales, a list bounded by
+    the calendar). Unpivoting that row gives every market-year, 0 where a
+    market sold nothing, with no grid join.
+    """
+    wh = open_warehouse(spark, data_dir)
+    sales = current_sales(wh)
+    years = sorted(int(r[0]) for r in sales.select("fiscal_year").distinct().collect())
+    per_code = sales.groupBy("customer_code", "fiscal_year").agg(F.sum("sold_quantity").alias("_units"))
+    per_market = per_code.join(wh.customers().select("customer_code", "market"), "customer_code")
+    wide = per_market.groupBy("market").pivot("fiscal_year", years).agg(F.sum("_units"))
+    wide = wh.markets().select("market").join(wide, "market", "left")
+    cells = F.array(*[
+        F.struct(F.lit(y).cast("int").alias("fiscal_year"), F.col(f"`{y}`").alias("units")) for y in years
+    ]) if years else F.array().cast("array<struct<fiscal_year:int,units:bigint>>")
+    long = wide.select("market", F.inline(cells))
+    total = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
+    return long.select(
+        "market", "fiscal_year", total.alias("total_sold_quantity"),
+        F.when(total > threshold, F.lit("Gold")).otherwise(F.lit("Silver")).alias("badge"),
+    )
+
+
 # -- SQL statements of the same results, over the raw tables --------------
 
 _GROSS = "CAST(g.gross_price AS DECIMAL(15,4)) * CAST(s.sold_quantity AS DECIMAL(20,0))"
@@ -277,3 +307,16 @@ FROM current_sales s
 JOIN fact_gross_price g ON g.product_code = s.product_code AND g.fiscal_year = s.fiscal_year
 GROUP BY s.customer_code, s.fiscal_year, {fq('s.date')}
 """)
+
+MARKET_BADGE_BY_YEAR_SQL = with_blocks(["current_sales"], """
+SELECT m.market, m.fiscal_year, CAST(COALESCE(t.units, 0) AS BIGINT) AS total_sold_quantity,
+       CASE WHEN COALESCE(t.units, 0) > 5000000 THEN 'Gold' ELSE 'Silver' END AS badge
+FROM (
+  SELECT market, unnest((SELECT list(DISTINCT fiscal_year) FROM current_sales)) AS fiscal_year FROM dim_market
+) m
+LEFT JOIN (
+  SELECT c.market, s.fiscal_year, SUM(s.sold_quantity) AS units
+  FROM current_sales s JOIN dim_customer c ON c.customer_code = s.customer_code
+  GROUP BY c.market, s.fiscal_year
+) t ON t.market = m.market AND t.fiscal_year = m.fiscal_year
+""")

@@ -179,6 +179,17 @@ def division_net_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def net_sales_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net sales per platform (for example Brick & Mortar, E-Commerce) and
+    fiscal year, with each platform's percentage of the year."""
+    wh = open_warehouse(spark, data_dir)
+    rows = net_sales_rows(wh, customer_cols=("market", "platform"))
+    totals = rows.groupBy("fiscal_year", "platform").agg(_sum_net())
+    return share_of_group(totals, ["fiscal_year"], "net_sales", "pct_of_year").select(
+        "fiscal_year", "platform", "net_sales", "pct_of_year"
+    )
+
+
 # -- SQL statements of the same results, over the raw tables --------------
 
 TOP_MARKETS_BY_NET_SALES_SQL = with_blocks(["net_sales_rows"], f"""
@@ -344,3 +355,16 @@ SELECT division, fiscal_year, CAST(SUM(sold_quantity) AS BIGINT) AS sold_quantit
        CAST(SUM(net_sales) AS DECIMAL(38,6)) AS net_sales
 FROM net_sales_rows GROUP BY division, fiscal_year
 """)
+
+NET_SALES_BY_PLATFORM_SQL = with_blocks(
+    ["net_sales_rows"],
+    f"""
+SELECT fiscal_year, platform, net_sales,
+       {pct_sql('net_sales', 'SUM(net_sales) OVER (PARTITION BY fiscal_year)')} AS pct_of_year
+FROM per_platform
+""",
+    extra=[("per_platform", """
+SELECT fiscal_year, platform, CAST(SUM(net_sales) AS DECIMAL(38,6)) AS net_sales
+FROM net_sales_rows GROUP BY fiscal_year, platform
+""")],
+)

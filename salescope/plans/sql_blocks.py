@@ -91,7 +91,7 @@ BLOCKS: dict[str, tuple[tuple[str, ...], str]] = {
          CAST(CAST(g.gross_price AS DECIMAL(15,4)) * CAST(s.sold_quantity AS DECIMAL(20,0)) AS DECIMAL(24,4))
            AS total_gross_price,
          pre.pre_invoice_discount_pct,
-         c.customer, c.channel, c.region, p.division
+         c.customer, c.channel, c.platform, c.region, p.division
   FROM current_sales s
   JOIN customer_filled c ON c.customer_code = s.customer_code
   JOIN dim_product p ON p.product_code = s.product_code
