@@ -156,24 +156,17 @@ def unsold_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_sales_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late current sales arrive, per fiscal year.
-
-    A current row is late when it was loaded on or after the first day of
-    the second month after its sales month (so a September sale loaded in
-    November or later). ``late_pct`` is the share of late rows in percent
-    (a double); ``max_lag_days`` is the longest wait, in days, from the
-    first day of the sales month to the UTC day of loading. Days are taken
-    from epoch values, so the result does not depend on the session time
-    zone. Large late shares explain why the upsert and stream jobs accept
-    rows for any month.
-    """
-    wh = open_warehouse(spark, data_dir)
-    rows = current_sales(wh).select(
+def _late_loads(current: DataFrame, late_after_months: int) -> DataFrame:
+    """Per fiscal year: rows, rows loaded on or after the first day of the
+    month ``late_after_months`` after their own month, their share in
+    percent and the longest wait in days from the first of the month to the
+    UTC day of loading. Days come from epoch values, so the result does not
+    depend on the session time zone."""
+    rows = current.select(
         "fiscal_year",
         F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).alias("_load_day"),
         F.unix_date("date").alias("_month_day"),
-        F.unix_date(F.add_months("date", 2)).alias("_late_from"),
+        F.unix_date(F.add_months("date", late_after_months)).alias("_late_from"),
     )
     late = F.col("_load_day") >= F.col("_late_from")
     return rows.groupBy("fiscal_year").agg(
@@ -187,6 +180,30 @@ def late_sales_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_sales_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late current sales arrive, per fiscal year.
+
+    A current row is late when it was loaded on or after the first day of
+    the second month after its sales month (so a September sale loaded in
+    November or later). ``late_pct`` is the share of late rows in percent
+    (a double); ``max_lag_days`` is the longest wait, in days, from the
+    first day of the sales month to the UTC day of loading. Large late
+    shares explain why the upsert and stream jobs accept rows for any month.
+    """
+    return _late_loads(current_sales(open_warehouse(spark, data_dir)), 2)
+
+
+def late_forecast_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current forecasts were made after their month had begun.
+
+    A forecast is late when it was loaded on or after the first day of the
+    month it forecasts; such a row already knows part of the month it
+    predicts, which flatters accuracy. Columns as in ``late_sales_loads``;
+    ``max_lag_days`` is negative when every forecast of a year came early.
+    """
+    return _late_loads(current_forecasts(open_warehouse(spark, data_dir)), 0)
+
+
 # -- SQL statements of the same results, over the raw tables --------------
 
 CLEAN_SALES_MONTHLY_SQL = with_blocks(["current_sales"], "SELECT * FROM current_sales")
@@ -256,7 +273,8 @@ WHERE NOT EXISTS (SELECT 1 FROM current_sales s
                   WHERE f.date = s.date AND f.product_code = s.product_code AND f.customer_code = s.customer_code)
 """)
 
-LATE_SALES_LOADS_SQL = with_blocks(["current_sales"], """
+def _late_loads_sql(relation: str, late_after_months: int) -> str:
+    return with_blocks([relation], f"""
 SELECT fiscal_year, CAST(COUNT(*) AS BIGINT) AS rows,
        CAST(COUNT(*) FILTER (WHERE load_day >= late_from) AS BIGINT) AS late_rows,
        CAST(COUNT(*) FILTER (WHERE load_day >= late_from) AS DOUBLE) * 100 / CAST(COUNT(*) AS DOUBLE) AS late_pct,
@@ -265,8 +283,13 @@ FROM (
   SELECT fiscal_year,
          floor(epoch_us(loaded_at) / 86400000000) AS load_day,
          CAST(date - DATE '1970-01-01' AS BIGINT) AS month_day,
-         CAST(CAST(date + INTERVAL 2 MONTH AS DATE) - DATE '1970-01-01' AS BIGINT) AS late_from
-  FROM current_sales
+         CAST(CAST(date + INTERVAL {late_after_months} MONTH AS DATE) - DATE '1970-01-01' AS BIGINT) AS late_from
+  FROM {relation}
 ) d
 GROUP BY fiscal_year
 """)
+
+
+LATE_SALES_LOADS_SQL = _late_loads_sql("current_sales", 2)
+LATE_FORECAST_LOADS_SQL = _late_loads_sql("current_forecasts", 0)
+

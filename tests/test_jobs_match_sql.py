@@ -80,6 +80,7 @@ CASES = {
     "unforecast_sales": (fq.unforecast_sales, fq.UNFORECAST_SALES_SQL, False),
     "unsold_forecasts": (fq.unsold_forecasts, fq.UNSOLD_FORECASTS_SQL, False),
     "late_sales_loads": (fq.late_sales_loads, fq.LATE_SALES_LOADS_SQL, False),
+    "late_forecast_loads": (fq.late_forecast_loads, fq.LATE_FORECAST_LOADS_SQL, False),
     "market_badge_by_year": (gs.market_badge_by_year, gs.MARKET_BADGE_BY_YEAR_SQL, False),
     "forecast_accuracy_by_product": (fc.forecast_accuracy_by_product, fc.FORECAST_ACCURACY_BY_PRODUCT_SQL, False),
     "net_sales_by_platform": (rk.net_sales_by_platform, rk.NET_SALES_BY_PLATFORM_SQL, False),
