@@ -263,8 +263,6 @@ def forecast_accuracy_decline(
     )
 
 
-
-
 def forecast_accuracy_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast accuracy per customer code and fiscal year, a panel for trends."""
     wh = open_warehouse(spark, data_dir)
