@@ -6,7 +6,7 @@ bounded by the business (27 markets, one row per market and year). Every
 other join is left to adaptive execution, which measures both sides at run
 time, broadcasts only a side under ``spark.sql.autoBroadcastJoinThreshold``
 and otherwise runs a sort-merge join, splitting any partition skewed by a
-hot key (one customer holds about a tenth of all sales).
+hot key (a single customer may hold a third of all sales).
 """
 
 from __future__ import annotations

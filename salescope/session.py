@@ -5,7 +5,7 @@ the ones those plans rely on:
 
 * adaptive execution, so Spark picks broadcast or sort-merge joins from
   measured sizes, coalesces small shuffle partitions and splits skewed ones
-  (one customer holds about a tenth of every fact table);
+  (a single customer may hold a third of a fact table);
 * UTC as the session time zone, because ``loaded_at`` is a UTC instant;
 * no web UI.
 
