@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salescope.functions.fiscal import fiscal_quarter, fiscal_quarter_bounds
 from salescope.functions.money import round_cents, times_quantity
 from salescope.session import new_table_path
-from salescope.sources.feeds import current_sales
+from salescope.sources.feeds import current_fiscal_years, current_sales
 from salescope.sources.tables import export_report
 from salescope.sources.warehouse import Warehouse, open_warehouse
 from salescope.plans.sql_blocks import fq, with_blocks
@@ -203,7 +203,7 @@ def market_badge_by_year(spark: SparkSession, data_dir: str, threshold: int = 50
     """
     wh = open_warehouse(spark, data_dir)
     sales = current_sales(wh)
-    years = sorted(int(r[0]) for r in sales.select("fiscal_year").distinct().collect())
+    years = current_fiscal_years(wh, "fact_sales_monthly")
     per_code = sales.groupBy("customer_code", "fiscal_year").agg(F.sum("sold_quantity").alias("_units"))
     per_market = per_code.join(wh.customers().select("customer_code", "market"), "customer_code")
     wide = per_market.groupBy("market").pivot("fiscal_year", years).agg(F.sum("_units"))

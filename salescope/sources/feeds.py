@@ -88,3 +88,15 @@ def current_sales(wh: Warehouse, years: list[int] | None = None) -> DataFrame:
 def current_forecasts(wh: Warehouse, years: list[int] | None = None) -> DataFrame:
     """Current forecasts: date, fiscal_year, product_code, customer_code, forecast_quantity, loaded_at."""
     return current_rows(wh, "fact_forecast_monthly", years)
+
+
+def current_fiscal_years(wh: Warehouse, table: str) -> list[int]:
+    """The fiscal years that hold at least one current row of a feed, ascending.
+
+    Every version of a key shares its date, so these are the years of the
+    usable raw rows. Reading them needs only the key columns and a map-side
+    distinct of a few dozen values, never the shuffle that picks current rows.
+    """
+    valid, _ = split_quarantine(raw_feed(wh, table))
+    years = valid.select(fiscal_year("date").alias("fiscal_year")).distinct()
+    return sorted(int(r[0]) for r in years.collect())

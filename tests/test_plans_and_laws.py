@@ -21,6 +21,8 @@ from salescope.plans import forecast as fc
 from salescope.plans import gross_sales as gs
 from salescope.plans import rankings as rk
 from salescope.plans import waterfall as wf
+from salescope.sources.feeds import current_fiscal_years, current_rows
+from salescope.sources.warehouse import open_warehouse
 from tests.test_jobs_match_sql import CASES
 
 STORING = {
@@ -124,3 +126,12 @@ def test_dim_date_has_no_gaps(spark, sf):
     dates = [r.date for r in dm.build_dim_date(spark, sf).orderBy("date").collect()]
     for a, b in zip(dates, dates[1:]):
         assert (b.year * 12 + b.month) - (a.year * 12 + a.month) == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("table", ["fact_sales_monthly", "fact_forecast_monthly"])
+def test_current_years_come_from_the_raw_feed(spark, data_root, folder, table):
+    """The years read from the raw feed are exactly the years of the current rows."""
+    wh = open_warehouse(spark, os.path.join(data_root, folder))
+    want = sorted(r[0] for r in current_rows(wh, table).select("fiscal_year").distinct().collect())
+    assert current_fiscal_years(wh, table) == want
