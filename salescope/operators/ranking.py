@@ -52,6 +52,12 @@ def share_of_group(
 
     NULL group values form their own group. NULL when the group total is 0
     or NULL.
+
+    ``df`` feeds both the totals and the join, but both branches start from
+    the same shuffle, which adaptive execution runs once and reuses; the
+    facts behind ``df`` are read once. A join is used rather than a window
+    partitioned by ``group`` so that a group with very many rows is never
+    held by one task.
     """
     totals = df.groupBy(*group).agg(F.sum(value).alias(total_name))
     totals = totals.select(*[F.col(g).alias(f"_total_{g}") for g in group], total_name)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -135,3 +136,12 @@ def test_current_years_come_from_the_raw_feed(spark, data_root, folder, table):
     wh = open_warehouse(spark, os.path.join(data_root, folder))
     want = sorted(r[0] for r in current_rows(wh, table).select("fiscal_year").distinct().collect())
     assert current_fiscal_years(wh, table) == want
+
+
+def test_share_of_group_reads_the_facts_once(spark, sf):
+    """The totals and the rows they divide come from one shuffle of the facts."""
+    df = rk.market_share_within_region(spark, sf)
+    df.collect()
+    plan = plan_text(df, "simple").split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
+    assert len(re.findall(r"FileScan parquet \S*\[date#", plan)) == 2  # sales feed and post-invoice deductions
