@@ -7,15 +7,20 @@ than once, either as an exact replay or as a correction with a later
 a NULL quantity counting as the lowest. The stored ``fiscal_year`` is not
 trusted (it is missing on some rows) and is always derived from the date.
 
-The winner is picked with one aggregation, ``max(struct(loaded_at,
-quantity))`` per key. Struct ordering compares ``loaded_at`` first and puts
-NULL below every value, which is exactly the rule above. Being an
-aggregate, it combines duplicates map-side before the shuffle, so even a key
-replayed millions of times reaches the reducer as one row per map task.
+The winner is picked with one aggregation: each version is packed into one
+exact ``decimal(38,0)`` whose numeric order is the rule above (``loaded_at``
+in microseconds in the high digits, then the quantity shifted to be
+positive, with 0 for NULL) and ``max`` of it is taken per key. A decimal
+buffer is updated in place, so Spark runs this as a hash aggregation on
+both sides of the shuffle; ``max(struct(...))`` would give the same winner
+but forces a sort of every map task's rows. Being an aggregate, it
+combines duplicates map-side before the shuffle, so even a key replayed
+millions of times reaches the reducer as one row per map task.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,21 +48,47 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return raw.where(ok), raw.where(~ok)
 
 
+#: Constants of the packed version: quantities (bigint) are shifted by
+#: 2**63 + 1 into 1 .. 2**64, below the 10**20 that separates them from the
+#: load time. Any Spark timestamp (years 1 to 9999) is under 3e17
+#: microseconds from the epoch, so a packed value stays under 1e38.
+_QTY_SPAN = Decimal(10**20)
+_QTY_SHIFT = Decimal(2**63 + 1)
+
+
+def _exact(value: Decimal | int) -> Column:
+    return F.lit(Decimal(value)).cast("decimal(38,0)")
+
+
+def pack_version(loaded_at: Column, quantity: Column) -> Column:
+    """One decimal(38,0) ordered by ``loaded_at``, then by ``quantity``
+    with NULL lowest; exact and reversible with :func:`unpack_version`."""
+    low = F.coalesce(quantity.cast("decimal(38,0)") + _exact(_QTY_SHIFT), _exact(0))
+    return (F.unix_micros(loaded_at).cast("decimal(38,0)") * _exact(_QTY_SPAN) + low).cast("decimal(38,0)")
+
+
+def unpack_version(packed: Column) -> tuple[Column, Column]:
+    """The ``(loaded_at, quantity)`` columns packed by :func:`pack_version`."""
+    low = F.pmod(packed, _exact(_QTY_SPAN))
+    micros = ((packed - low) / _exact(_QTY_SPAN)).cast("bigint")
+    quantity = F.when(low == 0, F.lit(None)).otherwise(low - _exact(_QTY_SHIFT)).cast("bigint")
+    return F.timestamp_micros(micros), quantity
+
+
 def latest_per_key(rows: DataFrame, measure: str) -> DataFrame:
     """One row per feed key holding the winning quantity and its ``loaded_at``.
 
     Output columns: date, fiscal_year, product_code, customer_code, <measure>, loaded_at.
     """
-    won = rows.groupBy(*FEED_KEY).agg(
-        F.max(F.struct(F.col("loaded_at"), F.col(measure))).alias("_won")
-    )
+    won = rows.groupBy(*FEED_KEY).agg(F.max(pack_version(F.col("loaded_at"), F.col(measure))).alias("_won"))
+    loaded_at, quantity = unpack_version(F.col("_won"))
     return won.select(
         "date",
         fiscal_year("date").alias("fiscal_year"),
         "product_code",
         "customer_code",
-        F.col(f"_won.{measure}").alias(measure),
-        F.col("_won.loaded_at").alias("loaded_at"),
+        quantity.alias(measure),
+        loaded_at.alias("loaded_at"),
     )
 
 
