@@ -21,7 +21,9 @@ from salescope.sources.feeds import (
     current_forecasts,
     current_sales,
     latest_per_key,
+    pack_version,
     split_quarantine,
+    unpack_version,
 )
 from salescope.sources.tables import FiscalYearTable
 from salescope.sources.warehouse import Warehouse, open_warehouse
@@ -111,13 +113,13 @@ def sales_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("sold_quantity")
             + F.max(F.col("sold_quantity").isNull().cast("int"))
         ).alias("n_quantities"),
-        F.max(F.struct(F.col("loaded_at"), F.col("sold_quantity"))).alias("_won"),
+        F.max(pack_version(F.col("loaded_at"), F.col("sold_quantity"))).alias("_won"),
     )
     return per_key.where(F.col("n_rows") >= 2).select(
         *FEED_KEY,
         F.col("n_rows").cast("bigint"),
         F.col("n_quantities").cast("bigint"),
-        F.col("_won.sold_quantity").alias("kept_quantity"),
+        unpack_version(F.col("_won"))[1].alias("kept_quantity"),
         (F.col("n_rows") - F.col("_versions")).cast("bigint").alias("exact_replays"),
     )
 
