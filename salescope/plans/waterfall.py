@@ -350,6 +350,25 @@ def customer_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     return sums.withColumn("gross_margin_pct", pct(F.col("gross_margin"), F.col("net_sales")))
 
 
+def division_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net sales, COGS and gross margin per product division and fiscal
+    year, with the margin as a percentage of net sales, to see which
+    divisions carry the business and which only carry volume.
+
+    The same per-sale rows as ``customer_profitability``, grouped by the
+    product's division instead of the customer; the partial sums collapse
+    each map task's rows to a handful of divisions before the shuffle.
+    """
+    wh = open_warehouse(spark, data_dir)
+    rows = with_costs(net_sales_rows(wh, product_cols=("division",)), wh)
+    sums = rows.groupBy("division", "fiscal_year").agg(
+        F.sum("net_sales").cast("decimal(38,6)").alias("net_sales"),
+        F.sum("cogs").cast("decimal(38,10)").alias("cogs"),
+        F.sum("gross_margin").cast("decimal(38,10)").alias("gross_margin"),
+    )
+    return sums.withColumn("gross_margin_pct", pct(F.col("gross_margin"), F.col("net_sales")))
+
+
 # -- SQL statements of the same results, over the raw tables --------------
 
 def _sql_cols(columns: list[str]) -> str:
@@ -430,3 +449,13 @@ SELECT customer_code, fiscal_year, customer,
 FROM gross_margin_rows
 GROUP BY customer_code, fiscal_year, customer
 """)
+
+DIVISION_PROFITABILITY_SQL = with_blocks(["gross_margin_rows"], f"""
+SELECT division, fiscal_year,
+       CAST(SUM(net_sales) AS DECIMAL(38,6)) AS net_sales,
+       CAST(SUM(cogs) AS DECIMAL(38,10)) AS cogs,
+       CAST(SUM(gross_margin) AS DECIMAL(38,10)) AS gross_margin,
+       {pct_sql('SUM(gross_margin)', 'SUM(net_sales)')} AS gross_margin_pct
+FROM gross_margin_rows
+GROUP BY division, fiscal_year
+""")

@@ -84,6 +84,7 @@ CASES = {
     "market_badge_by_year": (gs.market_badge_by_year, gs.MARKET_BADGE_BY_YEAR_SQL, False),
     "forecast_accuracy_by_product": (fc.forecast_accuracy_by_product, fc.FORECAST_ACCURACY_BY_PRODUCT_SQL, False),
     "net_sales_by_platform": (rk.net_sales_by_platform, rk.NET_SALES_BY_PLATFORM_SQL, False),
+    "division_profitability": (wf.division_profitability, wf.DIVISION_PROFITABILITY_SQL, False),
     "customer_region_fill": (dm.customer_region_fill, dm.CUSTOMER_REGION_FILL_SQL, False),
     "market_region_mismatch": (dm.market_region_mismatch, dm.MARKET_REGION_MISMATCH_SQL, False),
     "distinct_dimension_values": (dm.distinct_dimension_values, dm.DISTINCT_DIMENSION_VALUES_SQL, False),

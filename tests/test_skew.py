@@ -49,7 +49,7 @@ JOBS = [
     "customer_share_by_region", "top_customers_per_market", "monthly_gross_sales", "yearly_gross_sales",
     "market_badge", "build_act_est", "forecast_accuracy", "forecast_accuracy_decline",
     "forecast_accuracy_by_market", "unforecast_sales", "unsold_forecasts", "sales_key_conflicts",
-    "upsert_actuals", "delete_act_est_keys",
+    "upsert_actuals", "delete_act_est_keys", "division_profitability",
 ]
 
 
