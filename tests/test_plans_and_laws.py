@@ -145,3 +145,11 @@ def test_share_of_group_reads_the_facts_once(spark, sf):
     plan = plan_text(df, "simple").split("== Initial Plan ==")[0]
     assert "ReusedExchange" in plan
     assert len(re.findall(r"FileScan parquet \S*\[date#", plan)) == 2  # sales feed and post-invoice deductions
+
+
+@pytest.mark.parametrize("name", ["net_sales", "forecast_net_error", "unforecast_sales", "sales_key_conflicts"])
+def test_current_rows_use_hash_aggregation(spark, sf, name):
+    """Picking the current feed rows never falls back to a sort-based aggregate."""
+    plan = plan_text(CASES[name][0](spark, sf), "simple")
+    assert "HashAggregate" in plan
+    assert "SortAggregate" not in plan
