@@ -4,10 +4,9 @@ Both feeds are read as file streams and unioned into one query, so the
 table has exactly one writer. Each micro-batch is folded into the table by
 ``foreachBatch``:
 
-* per key and side, the batch's winning version is
-  ``max(struct(loaded_at, quantity))`` (latest load, ties to the larger
-  quantity, NULL lowest) -- the same rule as the current-row pick of the
-  batch jobs;
+* per key and side, the batch's winning version (latest load, ties to the
+  larger quantity, NULL lowest) is picked by the same hash aggregation of
+  packed versions as the current-row pick of the batch jobs;
 * the table stores each side's winning version next to the quantity, so a
   version arriving late (an older ``loaded_at`` in a later file) loses to
   the stored one, and a replayed batch changes nothing;
@@ -21,13 +20,13 @@ remove them from the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.functions.fiscal import fiscal_year
-from salescope.sources.feeds import FEED_KEY, REQUIRED
+from salescope.sources.feeds import FEED_KEY, REQUIRED, pack_version, unpack_version
 from salescope.sources.tables import FiscalYearTable
 from salescope.sources.warehouse import SCHEMAS
 
@@ -57,12 +56,21 @@ def _feed_stream(spark: SparkSession, folder: str, table: str, side: str, max_fi
     return rows.select(*FEED_KEY, F.lit(side).alias("side"), F.col(measure).alias("quantity"), "loaded_at")
 
 
+def _as_struct(packed: Column) -> Column:
+    """The stored ``(loaded_at, quantity)`` version of a packed one; NULL stays NULL."""
+    loaded_at, quantity = unpack_version(packed)
+    return F.when(packed.isNotNull(), F.struct(loaded_at.alias("loaded_at"), quantity.alias("quantity")))
+
+
 def fold_batch(table: FiscalYearTable, batch: DataFrame) -> list[int]:
     """Fold one micro-batch of (key, side, quantity, loaded_at) rows into the table."""
-    version = F.struct(F.col("loaded_at"), F.col("quantity"))
-    wins = batch.groupBy(*FEED_KEY).agg(
+    version = pack_version(F.col("loaded_at"), F.col("quantity"))
+    packed = batch.groupBy(*FEED_KEY).agg(
         F.max(F.when(F.col("side") == "sales", version)).alias("_s"),
         F.max(F.when(F.col("side") == "forecast", version)).alias("_f"),
+    )
+    wins = packed.select(
+        *FEED_KEY, _as_struct(F.col("_s")).alias("_s"), _as_struct(F.col("_f")).alias("_f")
     ).withColumn("fiscal_year", fiscal_year("date"))
     touched = [int(r[0]) for r in wins.select("fiscal_year").distinct().collect()]
     if not touched:
