@@ -20,7 +20,7 @@ from salescope.functions.fiscal import fiscal_year
 from salescope.plans.forecast import ACT_EST_COLUMNS, combine_actuals_forecasts
 from salescope.plans.sql_blocks import act_est_sql, current_rows_sql, with_blocks
 from salescope.session import new_table_path
-from salescope.sources.feeds import FEED_KEY, FEED_MEASURE, latest_per_key, split_quarantine
+from salescope.sources.feeds import FEED_KEY, FEED_MEASURE, fiscal_years_of, latest_per_key, split_quarantine
 from salescope.sources.tables import FiscalYearTable
 from salescope.sources.warehouse import open_warehouse
 
@@ -31,11 +31,6 @@ DEFAULT_CUTOFF = dt.datetime(2023, 1, 1, tzinfo=UTC)
 SIDE_OF_MEASURE = {"sold_quantity": "forecast_quantity", "forecast_quantity": "sold_quantity"}
 
 
-def _touched_years(batch: DataFrame) -> list[int]:
-    """Fiscal years present in a batch (bounded by the calendar, not the data)."""
-    return [int(r[0]) for r in batch.select("fiscal_year").distinct().collect()]
-
-
 def apply_batch(table: FiscalYearTable, batch_rows: DataFrame, measure: str) -> list[int]:
     """Set ``measure`` on ``table`` from raw feed rows; returns the years rewritten.
 
@@ -49,7 +44,7 @@ def apply_batch(table: FiscalYearTable, batch_rows: DataFrame, measure: str) ->
     winners = latest_per_key(valid, measure).select(
         *FEED_KEY, "fiscal_year", F.coalesce(F.col(measure), F.lit(0)).cast("bigint").alias("_new")
     )
-    touched = _touched_years(winners)
+    touched = fiscal_years_of(valid)
     if not touched:
         return []
     old = table.read(touched)

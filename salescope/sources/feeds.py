@@ -129,5 +129,16 @@ def current_fiscal_years(wh: Warehouse, table: str) -> list[int]:
     distinct of a few dozen values, never the shuffle that picks current rows.
     """
     valid, _ = split_quarantine(raw_feed(wh, table))
-    years = valid.select(fiscal_year("date").alias("fiscal_year")).distinct()
+    return fiscal_years_of(valid)
+
+
+def fiscal_years_of(rows: DataFrame) -> list[int]:
+    """The fiscal years of the ``date`` column of ``rows``, ascending.
+
+    A map-side distinct of a few dozen values: each task sends at most one
+    row per year, so this never shuffles the rows themselves. Jobs that
+    rewrite touched years call it on raw batch rows rather than on the
+    per-key winners, whose years are the same but cost a key shuffle.
+    """
+    years = rows.select(fiscal_year("date").alias("fiscal_year")).distinct()
     return sorted(int(r[0]) for r in years.collect())

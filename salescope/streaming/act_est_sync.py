@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.functions.fiscal import fiscal_year
-from salescope.sources.feeds import FEED_KEY, REQUIRED, pack_version, unpack_version
+from salescope.sources.feeds import FEED_KEY, REQUIRED, fiscal_years_of, pack_version, unpack_version
 from salescope.sources.tables import FiscalYearTable
 from salescope.sources.warehouse import SCHEMAS
 
@@ -72,7 +72,7 @@ def fold_batch(table: FiscalYearTable, batch: DataFrame) -> list[int]:
     wins = packed.select(
         *FEED_KEY, _as_struct(F.col("_s")).alias("_s"), _as_struct(F.col("_f")).alias("_f")
     ).withColumn("fiscal_year", fiscal_year("date"))
-    touched = [int(r[0]) for r in wins.select("fiscal_year").distinct().collect()]
+    touched = fiscal_years_of(batch)
     if not touched:
         return []
     old = table.read(touched)

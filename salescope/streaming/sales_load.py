@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.functions.fiscal import fiscal_year
-from salescope.sources.feeds import FEED_KEY, latest_per_key, split_quarantine
+from salescope.sources.feeds import FEED_KEY, fiscal_years_of, latest_per_key, split_quarantine
 from salescope.sources.tables import FiscalYearTable
 from salescope.sources.warehouse import SCHEMAS
 
@@ -39,7 +39,7 @@ def merge_sales_batch(table: FiscalYearTable, batch: DataFrame, quarantine_path:
     valid, rejected = split_quarantine(batch)
     rejected.write.mode("append").parquet(quarantine_path)
     wins = latest_per_key(valid, "sold_quantity")
-    touched = [int(r[0]) for r in wins.select("fiscal_year").distinct().collect()]
+    touched = fiscal_years_of(valid)
     if not touched:
         return []
     old = table.read(touched).select(
