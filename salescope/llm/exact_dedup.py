@@ -8,30 +8,32 @@ so the partitions first find out which texts can have a copy at all:
 2. owners decode the lists and answer each sender with a bitmap: which of its fingerprints occur more than once;
 3. only the documents behind a set bit are suspects. Their texts are shuffled and grouped by their bytes.
 
-A fingerprint is sent once for each partition, and copies are merged within a task before the shuffle, so a text that
-makes up a third of the corpus burdens no single task. The fingerprints are kept by a reliable checkpoint, which also fixes
-the partitions that senders and bitmaps refer to when a lost executor's work is repeated.
+A fingerprint is sent once for each sender, and copies are merged within a task before the shuffle, so a text that makes up
+a third of the corpus burdens no single task. A sender is a set of the corpus's partitions. The fingerprints are kept by a
+reliable checkpoint with the partition they came from, so bitmaps still fit when a lost executor's work is repeated.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.rolling import SPACES
 
-#: Fingerprints that one owner decodes at a time, on average.
-OWNER_SIZE = 1 << 20
+#: Fingerprints in one sender's list for one owner, on average. There are as many senders as owners, so with n documents
+#: each of them handles the square root of n times this, and the lists number n divided by this.
+LIST_SIZE = 1000
 
 #: Above every place that a doc_id gets among texts of one length; place 0 is a null doc_id's.
-_ID_SPAN = 2**65
-_LAST_ID = 2**63
+_ID_SPAN = Decimal(2**65)
+_LAST_ID = Decimal(2**63)
 
 
 def golomb_encode(gaps: np.ndarray, low_bits: int) -> tuple[bytes, bytes]:
@@ -76,12 +78,8 @@ def _sender_lists(prints: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _send(owners: int):
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sender = TaskContext.get().partitionId()
-        prints = [b.column("fingerprint").to_numpy().view(np.uint64) for b in batches]
-        if not prints:
-            return
-        distinct, again, first = _sender_lists(np.concatenate(prints), owners)
+    def send(prints: pa.Table) -> pa.Table:
+        distinct, again, first = _sender_lists(prints["fingerprint"].to_numpy().view(np.uint64), owners)
         rows = []
         for owner in np.flatnonzero(np.diff(first)).tolist():
             own = distinct[first[owner] : first[owner + 1]]
@@ -90,12 +88,11 @@ def _send(owners: int):
             unary, rest = golomb_encode(gaps, low_bits)
             rows.append(
                 {
-                    "owner": owner, "sender": sender, "n": len(own), "low_bits": low_bits, "lowest": int(own[0].astype(np.int64)),
+                    "owner": owner, "sender": prints["sender"][0].as_py(), "n": len(own), "low_bits": low_bits, "lowest": int(own[0].astype(np.int64)),
                     "unary": unary, "rest": rest, "again": np.packbits(again[first[owner] : first[owner + 1]]).tobytes(),
                 }
             )
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema=PACKET)
+        return pa.Table.from_pylist(rows, schema=PACKET)
 
     return send
 
@@ -137,7 +134,7 @@ def _suspects(owners: int):
     return suspects
 
 
-def group_exact_copies(docs: DataFrame, owner_size: int = OWNER_SIZE) -> DataFrame:
+def group_exact_copies(docs: DataFrame, list_size: int = LIST_SIZE) -> DataFrame:
     """One row per row of ``docs`` with the group of equal texts it belongs to.
 
     Returns ``doc_id``, ``keep_id`` (the doc_id that stays: most code points in the original text, then smallest doc_id),
@@ -148,21 +145,17 @@ def group_exact_copies(docs: DataFrame, owner_size: int = OWNER_SIZE) -> DataFra
     A null doc_id stays only if its group has no other. An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    prints = docs.mapInArrow(_fingerprints, "doc_id long, n_points long, text_sha256 string, fingerprint long").checkpoint()
-    owners = max(1, -(-prints.count() // owner_size))
+    prints = docs.mapInArrow(_fingerprints, "doc_id long, n_points long, text_sha256 string, fingerprint long")
+    prints = prints.withColumn("part", F.spark_partition_id()).checkpoint()
+    owners = math.isqrt(prints.count() // list_size) + 1
+    sent = prints.select("doc_id", "fingerprint", F.pmod("part", F.lit(owners)).cast("long").alias("sender"))
     bitmaps = (
-        prints.select("fingerprint")
-        .mapInArrow(_send(owners), "owner long, sender long, n long, low_bits long, lowest long, unary binary, rest binary, again binary")
+        sent.groupBy("sender")
+        .applyInArrow(_send(owners), "owner long, sender long, n long, low_bits long, lowest long, unary binary, rest binary, again binary")
         .groupBy("owner")
         .applyInArrow(_answer, "sender long, owner long, bitmap binary")
     )
-    suspects = (
-        prints.select("doc_id", "fingerprint", F.spark_partition_id().cast("long").alias("sender"))
-        .groupBy("sender")
-        .cogroup(bitmaps.groupBy("sender"))
-        .applyInArrow(_suspects(owners), "doc_id long")
-        .distinct()
-    )
+    suspects = sent.groupBy("sender").cogroup(bitmaps.groupBy("sender")).applyInArrow(_suspects(owners), "doc_id long").distinct()
     # Of equal texts the largest rank stays: more code points first, then the smaller doc_id, a null one last.
     text = F.coalesce("text", F.lit(""))
 
