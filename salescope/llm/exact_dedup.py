@@ -10,7 +10,7 @@ so the partitions first find out which texts can have a copy at all:
 
 A fingerprint is sent once for each sender, and copies are merged within a task before the shuffle, so a text that makes up
 a third of the corpus burdens no single task. A sender is a set of the corpus's partitions. The fingerprints are kept by a
-reliable checkpoint with the partition they came from, so bitmaps still fit when a lost executor's work is repeated.
+table with the partition they came from, so bitmaps still fit when a lost executor's work is repeated.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.rolling import SPACES
+from salescope.llm.rows import stored
 
 #: Fingerprints in one sender's list for one owner, on average. There are as many senders as owners, so with n documents
 #: each of them handles the square root of n times this, and the lists number n divided by this.
@@ -146,7 +147,7 @@ def group_exact_copies(docs: DataFrame, list_size: int = LIST_SIZE) -> DataFrame
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     prints = docs.mapInArrow(_fingerprints, "doc_id long, n_points long, text_sha256 string, fingerprint long")
-    prints = prints.withColumn("part", F.spark_partition_id()).checkpoint()
+    prints = stored(prints.withColumn("part", F.spark_partition_id()), "fingerprints")
     owners = math.isqrt(prints.count() // list_size) + 1
     sent = prints.select("doc_id", "fingerprint", F.pmod("part", F.lit(owners)).cast("long").alias("sender"))
     bitmaps = (

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.llm.decontaminate import find_leaks
 from salescope.llm.exact_dedup import group_exact_copies
 from salescope.llm.line_dedup import drop_common_lines
+from salescope.llm.main_text import extract_main_text
+from salescope.llm.near_dedup import link_near_copies
+from salescope.llm.phrase_dedup import drop_repeated_phrases
 from salescope.llm.rows import read_documents
+from salescope.llm.suffix_dedup import drop_repeated_bytes
 from salescope.llm.token_counts import count_tokens
+from salescope.llm.toxicity import score_documents, train_classifier
 from salescope.llm.varied_pieces import decode_documents, encode_documents
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -32,16 +38,67 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(read_documents(spark, folder), piece_model())
 
 
-def varied_encoding(spark: SparkSession, folder: str) -> DataFrame:
+def encode_whole_texts(docs: DataFrame) -> DataFrame:
     """Every document's tokens under merge dropout, with the digest of the text that they decode to."""
     model = piece_model()
-    coded = encode_documents(read_documents(spark, folder), model)
+    coded = encode_documents(docs, model)
     return decode_documents(coded.withColumn("ids", F.col("token_ids")), model, "ids").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", F.sha2("text", 256).alias("text_sha256")
     )
 
 
+def varied_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of the whole table under merge dropout."""
+    return encode_whole_texts(read_documents(spark, folder))
+
+
 def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that three or more of them share."""
     left = drop_common_lines(read_documents(spark, folder))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def held_out() -> Column:
+    """Whether a document's label is kept from training: one in five, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def learn_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> bytes | None:
+    """A classifier from the labels of ``folder``, without the held-out fifth."""
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    return train_classifier(docs, labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the held-out fifth of the labels."""
+    docs = read_documents(spark, folder)
+    scores = score_documents(docs, learn_toxicity(spark, docs, folder))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles, and which of each group stays."""
+    return link_near_copies(read_documents(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold questions of the benchmark, as they are or with other numbers, names and units."""
+    return find_leaks(read_documents(spark, folder), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
+    return extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of 20 words and more that occur earlier in the corpus."""
+    left = drop_repeated_phrases(read_documents(spark, folder))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without any string of 400 bytes and more that occurs twice in the corpus."""
+    left = drop_repeated_bytes(read_documents(spark, folder))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))

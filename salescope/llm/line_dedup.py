@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm.rows import keyed
+from salescope.llm.rows import keyed, stored
 from salescope.session import checkpoint_dir
 
 #: Runs of one level that are merged into the next.
@@ -99,7 +99,8 @@ class LineRuns:
             known = repeats.select(*KEY).distinct().withColumn("again", F.lit(True))
             runs = runs.join(known, KEY, "left").where(F.col("again") | (F.col("documents") >= min_documents)).drop("again").union(repeats)
         totals = runs.groupBy(*KEY).agg(F.sum("documents").alias("documents"), F.max("last_id").alias("last_id"))
-        return totals.where(F.col("documents") >= min_documents).select(*KEY, "last_id")
+        # Written first, so that Spark can split the tasks of a very common line when it is joined.
+        return stored(totals.where(F.col("documents") >= min_documents).select(*KEY, "last_id"), "common-lines")
 
 
 def _keep_lines(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.session import checkpoint_dir
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a folder of Parquet tables."""
@@ -19,3 +23,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     """
     doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(doc_id.alias("doc_id"), text.alias("text"), F.xxhash64(doc_id, text).alias("row"))
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a Parquet table in the cluster's shared folder, read back.
+
+    This cuts the lineage like a checkpoint, but works the rows out once and keeps them compressed. The table is needed for as
+    long as results that build on it are read; it lies in ``spark.checkpoint.dir``, which the cluster's owner empties.
+    """
+    path = f"{checkpoint_dir(rows.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
