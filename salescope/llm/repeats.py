@@ -29,7 +29,7 @@ from salescope.llm.rows import stored
 #: Runs that one task compares, on average.
 BLOCK_RUNS = 300_000
 #: Bytes of runs' content that one task compares, on average.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 3_000_000
 
 _LOW = np.uint64(0xFFFFFFFF)
 RUN = {"row": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "n": pa.int64(), "lead": pa.int64(), "anchor": pa.int64()}
