@@ -27,7 +27,7 @@ from salescope.llm.rolling import BYTE_VALUES, TextSlice, mix, sliding_minimum,
 from salescope.llm.rows import stored
 
 #: Runs that one task compares, on average.
-BLOCK_RUNS = 300_000
+BLOCK_RUNS = 100_000
 #: Bytes of runs' content that one task compares, on average.
 BLOCK_BYTES = 3_000_000
 
@@ -97,7 +97,7 @@ def _decide(runs: dict[str, np.ndarray], later_only: bool) -> tuple[np.ndarray,
 
 def _runs(kind: Passages, blocks: int):
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, size=1 << 22):
+        for part in text_slices(batches):
             found = find_runs(*kind.units(part), kind)
             text = found.pop("text")
             found |= {"row": part.column("row")[text], "doc_id": part.column("doc_id")[text], "twin": np.zeros(len(text), np.int64)}
