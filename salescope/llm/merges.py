@@ -1,26 +1,25 @@
 """Byte-pair merging with an agenda: a heap of candidate merges over a linked list of symbols.
 
 Works for SentencePiece BPE models with byte fallback whose normaliser leaves text as it is. Such a model writes a space as
-``▁``, puts one before the text and merges the adjacent pair whose joined piece has the best rank, leftmost first. No piece
-has a ``▁`` after another character, so a text falls into *units* (a run of spaces and the word after it) that merge on their
-own, and a unit falls into *parts* between characters that stand side by side in no piece. Results of units and parts are
-remembered by the Python worker, from one task to the next.
+``▁``, puts one before the text and merges the adjacent pair whose joined piece has the best rank, leftmost first. No merge
+reaches across two characters that stand side by side in no piece, so a text falls into short *parts* there that merge on their
+own (a word and the space before it, or less). Results of parts are remembered by the Python worker, from one task to the next.
 
 A model is read where the job is set up and travels to the tasks as bytes, so executors need no copy of the file.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import sentencepiece
 
 SPACE = "▁"
 #: Stands for a ``▁`` of the text itself, where it must not turn into a space again. Valid text can't hold it.
 LITERAL = "\udc81"
-UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Stands between parts while a text is cut.
+CUT = "\udc82"
 
 
 class MergeModel:
@@ -36,25 +35,34 @@ class MergeModel:
         # Shifted, so that a start and a length fit below.
         order = sorted(self.ids.values(), key=lambda i: (-read.get_score(i), i))
         self.ranks = {self.pieces[i]: rank << 39 for rank, i in enumerate(order, 1)}
-        self.joined = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
+        joined = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
+        # A small number for each character that stands beside another one in a piece, 0 for all others.
+        self.place = np.zeros(0x110000, np.uint16)
+        characters = sorted({c for pair in joined for c in pair})
+        self.place[[ord(c) for c in characters]] = np.arange(1, len(characters) + 1)
+        self.joined = np.zeros((len(characters) + 1,) * 2, bool)
+        for first, second in joined:
+            self.joined[self.place[ord(first)], self.place[ord(second)]] = True
         if len(self.byte_ids) != 256 or any(SPACE in p.lstrip(SPACE) for p in self.ids) or read.encode("ﬁ  x", out_type=str)[-2:] != [SPACE, f"{SPACE}x"]:
             raise ValueError("not a BPE model with byte fallback, words apart and text left as it is")
 
-    def parts(self, unit: str) -> list[str]:
-        """The unit cut wherever no merge can reach across."""
-        joined = self.joined
-        cuts = [i for i in range(1, len(unit)) if unit[i - 1 : i + 1] not in joined]
-        return [unit[a:b] for a, b in zip([0, *cuts], [*cuts, len(unit)], strict=True)] if cuts else [unit]
+    def parts(self, text: str) -> list[str]:
+        """The text, with ``▁`` for spaces, cut wherever no merge can reach across."""
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        place = self.place[codes]
+        cuts = np.flatnonzero(~self.joined[place[:-1], place[1:]]) + 1
+        return np.insert(codes, cuts, ord(CUT)).tobytes().decode("utf-32-le", "surrogatepass").split(CUT)
 
-    def symbols(self, unit: str, skip: Callable[[int, int], bool] | None = None) -> list[int]:
-        """Lengths of the unit's symbols after merging; 0 where a symbol went into the one before it.
+    def symbols(self, part: str, key: int = 0, dropout: float = 0) -> list[int]:
+        """Lengths of the part's symbols after merging; 0 where a symbol went into the one before it.
 
-        ``skip(start, length)`` may turn down a candidate merge when the agenda comes to it.
+        When the agenda comes to a candidate merge, it is turned down with probability ``dropout``: always alike for the same
+        ``key``, start and length.
         """
-        n, rank = len(unit), self.ranks.get
+        n, rank, below = len(part), self.ranks.get, int(dropout * 2**24)
         size, after, before = [1] * n, list(range(1, n + 1)), list(range(-1, n - 1))
         # A candidate is one number: its rank, then its start, then its length.
-        agenda = [r | i << 8 | 2 for i in range(n - 1) if (r := rank(unit[i : i + 2]))]
+        agenda = [r | i << 8 | 2 for i in range(n - 1) if (r := rank(part[i : i + 2]))]
         heapify(agenda)
         while agenda:
             top = heappop(agenda)
@@ -62,14 +70,14 @@ class MergeModel:
             j = after[i]
             if not size[i] or j == n or size[i] + size[j] != length:
                 continue  # one of the two has merged with another symbol since
-            if skip and skip(i, length):
+            if below and ((key ^ i * 0x9E3779B1 ^ length * 0x85EBCA77) * 0x9E3779B97F4A7C15 >> 40 & 0xFFFFFF) < below:
                 continue
             size[i], size[j] = length, 0
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if r := rank(unit[i : k + size[k]]):
+                if r := rank(part[i : k + size[k]]):
                     heappush(agenda, r | i << 8 | length + size[k])
-            if i and (r := rank(unit[(h := before[i]) : i + length])):
+            if i and (r := rank(part[(h := before[i]) : i + length])):
                 heappush(agenda, r | h << 8 | i + length - h)
         return size

@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.merges import SPACE, UNITS, MergeModel
+from salescope.llm.merges import SPACE, MergeModel
 
-#: Distinct units, and parts of them, whose counts a worker remembers; a full memory starts anew, which changes no result.
-REMEMBERED = 700_000
+#: Distinct parts whose counts a worker remembers; a full memory starts anew, which changes no result.
+REMEMBERED = 400_000
 
 
-class PartCounts(dict):
+class Counts(dict):
     """Token counts of parts, worked out when first asked for."""
 
     def __init__(self, model: MergeModel):
@@ -33,21 +33,8 @@ class PartCounts(dict):
         count = self[part] = len(size) - size.count(0) + more
         return count
 
-
-class Counts(dict):
-    """Token counts of units, each the sum over its parts."""
-
-    def __init__(self, model: MergeModel):
-        self.parts_of, self.count_of = model.parts, PartCounts(model).__getitem__
-
-    def __missing__(self, unit: str) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        count = self[unit] = sum(map(self.count_of, self.parts_of(unit)))
-        return count
-
     def of(self, text: str) -> int:
-        return sum(map(self.__getitem__, UNITS.findall(SPACE + text.replace(" ", SPACE)))) if text else 0
+        return sum(map(self.__getitem__, self.model.parts(SPACE + text.replace(" ", SPACE)))) if text else 0
 
 
 @lru_cache(maxsize=1)

@@ -1,8 +1,8 @@
 """SentencePiece encoding with seeded merge dropout, and its decoding.
 
 A model that always sees one segmentation of a word learns little about its parts. Here each candidate merge is turned down
-with a fixed probability when the agenda comes to it. The choice is a keyed hash of the seed, the word part, the merge's place and
-a variant drawn from the document and the word's place in it: equal inputs give equal tokens on any cluster and after any
+with a fixed probability when the agenda comes to it. The choice is a keyed hash of the seed, the word part, the merge's place
+and a variant drawn from the document and the place in it: equal inputs give equal tokens on any cluster and after any
 retry, another seed gives another segmentation, and a word is cut in up to ``variants`` ways within one run.
 
 Decoding gives back every text exactly, including those that hold ``▁`` themselves: it is coded by its bytes.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 from zlib import crc32
 
 import numpy as np
@@ -20,70 +21,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.llm.merges import LITERAL, SPACE, UNITS, MergeModel
+from salescope.llm.merges import LITERAL, SPACE, MergeModel
 
-#: Units and parts whose codes a worker remembers; a full memory starts anew, which changes no result.
-REMEMBERED = 400_000
+#: Parts whose codes a worker remembers for each variant; a full memory starts anew, which changes no result.
+REMEMBERED = 200_000
+#: Parts in a row that are coded in the same variant.
+STRETCH = 32
 
 
-def keyed_skip(key: int, dropout: float):
-    """Turn down a merge with probability ``dropout``, always alike for the same key, start and length."""
-    below = int(dropout * 2**24)
-
-    def skip(start: int, length: int) -> bool:
-        return ((key ^ start * 0x9E3779B1 ^ length * 0x85EBCA77) * 0x9E3779B97F4A7C15 >> 40 & 0xFFFFFF) < below
-
-    return skip
-
-
-class PartCodes(dict):
-    """Little-endian token ids of a part in a variant, worked out when first asked for."""
+class Codes(dict):
+    """Little-endian token ids of parts in one variant, worked out when first asked for."""
 
-    def __init__(self, model: MergeModel, seed: int, dropout: float):
-        self.model, self.seed, self.dropout = model, seed, dropout
+    def __init__(self, model: MergeModel, key: int, dropout: float):
+        self.model, self.key, self.dropout = model, key, dropout
 
-    def __missing__(self, key: tuple[str, int]) -> bytes:
+    def __missing__(self, part: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        part, variant = key
         model = self.model
-        skip = keyed_skip(crc32(part.encode("utf-8", "surrogatepass"), self.seed * 1009 + variant & 0xFFFFFFFF), self.dropout) if self.dropout else None
+        key = crc32(part.encode("utf-8", "surrogatepass"), self.key)
         ids: list[int] = []
-        for at, size in enumerate(model.symbols(part, skip)):
+        for at, size in enumerate(model.symbols(part, key, self.dropout)):
             if not size:
                 continue
             if (i := model.ids.get(part[at : at + size])) is not None:
                 ids.append(i)
             else:
                 ids += [model.byte_ids[b] for b in part[at].replace(LITERAL, SPACE).encode()]
-        code = self[key] = np.array(ids, "<i4").tobytes()
+        code = self[part] = pack(f"<{len(ids)}i", *ids)
         return code
 
 
-class Codes(dict):
-    """Token ids of a unit in a variant, those of its parts in a row."""
-
-    def __init__(self, model: MergeModel, seed: int, dropout: float):
-        self.parts_of, self.codes = model.parts, PartCodes(model, seed, dropout)
+class VariedCodes:
+    """Token ids of texts. Each stretch of a text is coded in a variant drawn by its place and the text's ``start``."""
 
-    def __missing__(self, key: tuple[str, int]) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        unit, variant = key
-        code = self[key] = b"".join([self.codes[part, variant] for part in self.parts_of(unit)])
-        return code
+    def __init__(self, model: MergeModel, seed: int, dropout: float, variants: int):
+        self.model = model
+        self.variants = [Codes(model, seed * 1009 + k & 0xFFFFFFFF, dropout) for k in range(variants)]
 
-    def of(self, text: str, start: int, variants: int) -> bytes:
+    def of(self, text: str, start: int) -> bytes:
         if not text:
             return b""
-        units = UNITS.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))
-        turns = [(start + k) * 0x9E3779B1 >> 7 & 0xFFFF for k in range(64)]
-        return b"".join([self[unit, turns[k & 63] % variants] for k, unit in enumerate(units)])
+        parts = self.model.parts(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))
+        out: list[bytes] = []
+        for at in range(0, len(parts), STRETCH):
+            variant = ((start + at) * 0x9E3779B1 >> 16 & 0xFFFF) % len(self.variants)
+            out += map(self.variants[variant].__getitem__, parts[at : at + STRETCH])
+        return b"".join(out)
 
 
 @lru_cache(maxsize=1)
-def worker_codes(model: bytes, seed: int, dropout: float) -> Codes:
-    return Codes(MergeModel(model), seed, dropout)
+def worker_codes(model: bytes, seed: int, dropout: float, variants: int) -> VariedCodes:
+    return VariedCodes(MergeModel(model), seed, dropout, variants)
 
 
 def encode_documents(docs: DataFrame, model: bytes, seed: int = 0, dropout: float = 0.1, variants: int = 2) -> DataFrame:
@@ -95,11 +84,11 @@ def encode_documents(docs: DataFrame, model: bytes, seed: int = 0, dropout: floa
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = worker_codes(shared.value, seed, dropout)
+        codes = worker_codes(shared.value, seed, dropout, variants)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                coded = [codes.of(text or "", (doc_id or 0) & 0xFFFFFF, variants) for doc_id, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text")), strict=True)]
+                coded = [codes.of(text or "", (doc_id or 0) & 0xFFFFFF) for doc_id, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text")), strict=True)]
                 ends = np.cumsum([0, *(len(x) // 4 for x in coded)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
                 yield pa.record_batch({"doc_id": part.column("doc_id"), "token_ids": ids})
