@@ -127,7 +127,7 @@ class Wrapper:
             amount = node.varying or (len(node.text) if node.optional and node.text else 0)
             if amount and not any(is_aside(k) for _, k in inside):
                 total += amount
-                for k in {k for _, k in inside}:
+                for k in dict.fromkeys(k for _, k in inside):
                     held[k] = held.get(k, 0) + amount
         most = [(amount, -place, kind) for place, (kind, amount) in enumerate(held.items()) if amount >= MOST_TEXT * total]
         return min(most)[2] if most else ""
