@@ -103,18 +103,12 @@ class FiscalYearTable:
         touched = sorted({int(y) for y in touched})
         if not touched:
             return
-        # insertInto matches by position, and the catalog keeps the
-        # partition column last.
-        ordered = [c for c in self.columns if c != PARTITION_COLUMN] + [PARTITION_COLUMN]
-        staged = new_rows.select(*ordered).checkpoint(eager=True)
+        staged = new_rows.select(*self.columns).checkpoint(eager=True)
         present = {int(r[0]) for r in staged.select(PARTITION_COLUMN).distinct().collect()}
         if present:
-            previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            try:
-                staged.write.mode("overwrite").insertInto(self.name)
-            finally:
-                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            # The mode is set on the write itself, so another writer in the session can't turn this into a full overwrite.
+            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(self.path)
+            self.spark.sql(f"MSCK REPAIR TABLE `{self.name}`")
         data_cols = ", ".join(
             f"CAST(NULL AS {_sql_type(f.dataType)}) AS `{f.name}`"
             for f in self.schema.fields

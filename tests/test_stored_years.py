@@ -1,0 +1,23 @@
+"""Replacing years of a stored table leaves all others, whatever overwrite mode the session has."""
+
+from __future__ import annotations
+
+import pytest
+
+from salescope.sources.tables import FiscalYearTable
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_other_years_stay(spark, scratch, mode):
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        rows = spark.createDataFrame([(1, 2021), (2, 2022), (3, 2023)], "units long, fiscal_year int")
+        table = FiscalYearTable.create(spark, f"{scratch}/years-{mode}", rows)
+        table.replace_years([2022, 2024], spark.createDataFrame([(20, 2022), (40, 2024)], "units long, fiscal_year int"))
+        assert sorted(map(tuple, table.read().collect())) == [(1, 2021), (3, 2023), (20, 2022), (40, 2024)]
+        assert table.years() == [2021, 2022, 2023, 2024]
+        table.replace_years([2021], rows.limit(0))
+        assert table.years() == [2022, 2023, 2024]
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
