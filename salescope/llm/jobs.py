@@ -41,8 +41,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def encode_whole_texts(docs: DataFrame) -> DataFrame:
     """Every document's tokens under merge dropout, with the digest of the text that they decode to."""
     model = piece_model()
-    coded = encode_documents(docs, model)
-    return decode_documents(coded.withColumn("ids", F.col("token_ids")), model, "ids").select(
+    return decode_documents(encode_documents(docs, model), model).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", F.sha2("text", 256).alias("text_sha256")
     )
 

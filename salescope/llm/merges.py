@@ -18,8 +18,6 @@ import sentencepiece
 SPACE = "▁"
 #: Stands for a ``▁`` of the text itself, where it must not turn into a space again. Valid text can't hold it.
 LITERAL = "\udc81"
-#: Stands between parts while a text is cut.
-CUT = "\udc82"
 
 
 class MergeModel:
@@ -50,8 +48,8 @@ class MergeModel:
         """The text, with ``▁`` for spaces, cut wherever no merge can reach across."""
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         place = self.place[codes]
-        cuts = np.flatnonzero(~self.joined[place[:-1], place[1:]]) + 1
-        return np.insert(codes, cuts, ord(CUT)).tobytes().decode("utf-32-le", "surrogatepass").split(CUT)
+        cuts = (np.flatnonzero(~self.joined[place[:-1], place[1:]]) + 1).tolist()
+        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)]
 
     def symbols(self, part: str, key: int = 0, dropout: float = 0) -> list[int]:
         """Lengths of the part's symbols after merging; 0 where a symbol went into the one before it.

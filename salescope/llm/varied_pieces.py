@@ -98,12 +98,12 @@ def encode_documents(docs: DataFrame, model: bytes, seed: int = 0, dropout: floa
 
 
 def decode_documents(coded: DataFrame, model: bytes, column: str = "token_ids") -> DataFrame:
-    """``coded`` with its token ids replaced by ``text``; all other columns stay as they are.
+    """``coded`` with the ``text`` of its token ids; all other columns stay as they are.
 
     No or null tokens decode to an empty text. A column called ``text`` in the input gives way to the decoded one.
     """
     shared = coded.sparkSession.sparkContext.broadcast(model)
-    rest = [f for f in coded.schema.fields if f.name not in (column, "text")]
+    rest = [f for f in coded.schema.fields if f.name != "text"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = MergeModel(shared.value)

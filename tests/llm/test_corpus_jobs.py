@@ -77,7 +77,7 @@ def test_token_counts_and_round_trip(corpus):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     assert rows(count_tokens(docs, model)) == sorted((i, len(t.encode()), n := len(library.encode(t)), n > 4096) for i, t in texts)
     varied = encode_documents(docs, model, seed=3)
-    assert rows(decode_documents(varied, model)) == sorted(texts)
+    assert rows(decode_documents(varied, model).select("doc_id", "text")) == sorted(texts)
     plain = encode_documents(docs, model, dropout=0).collect()
     assert sorted((r.doc_id, r.token_ids) for r in plain if "▁" not in dict(texts)[r.doc_id]) == sorted((i, library.encode(t)) for i, t in texts if "▁" not in dict(texts)[i])
     assert sum(len(r.token_ids) for r in varied.collect()) > sum(len(r.token_ids) for r in plain)
