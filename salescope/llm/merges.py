@@ -57,7 +57,7 @@ class MergeModel:
         When the agenda comes to a candidate merge, it is turned down with probability ``dropout``: always alike for the same
         ``key``, start and length.
         """
-        n, rank, below = len(part), self.ranks.get, int(dropout * 2**24)
+        n, rank, below = len(part), self.ranks.get, int(dropout * 2**16)
         size, after, before = [1] * n, list(range(1, n + 1)), list(range(-1, n - 1))
         # A candidate is one number: its rank, then its start, then its length.
         agenda = [r | i << 8 | 2 for i in range(n - 1) if (r := rank(part[i : i + 2]))]
@@ -65,17 +65,18 @@ class MergeModel:
         while agenda:
             top = heappop(agenda)
             i, length = top >> 8 & 0x7FFFFFFF, top & 0xFF
-            j = after[i]
-            if not size[i] or j == n or size[i] + size[j] != length:
+            own, j = size[i], after[i]
+            if not own or j == n or own + size[j] != length:
                 continue  # one of the two has merged with another symbol since
-            if below and ((key ^ i * 0x9E3779B1 ^ length * 0x85EBCA77) * 0x9E3779B97F4A7C15 >> 40 & 0xFFFFFF) < below:
+            if below and (((key ^ (i << 8 | length) * 40503) & 0xFFFFFF) * 40503 >> 8 & 0xFFFF) < below:
                 continue
             size[i], size[j] = length, 0
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if r := rank(part[i : k + size[k]]):
-                    heappush(agenda, r | i << 8 | length + size[k])
+                further = length + size[k]
+                if r := rank(part[i : i + further]):
+                    heappush(agenda, r | i << 8 | further)
             if i and (r := rank(part[(h := before[i]) : i + length])):
                 heappush(agenda, r | h << 8 | i + length - h)
         return size

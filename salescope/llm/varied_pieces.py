@@ -10,9 +10,9 @@ Decoding gives back every text exactly, including those that hold ``▁`` themse
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack
 from zlib import crc32
 
 import numpy as np
@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 
 from salescope.llm.merges import LITERAL, SPACE, MergeModel
 
-#: Parts whose codes a worker remembers for each variant; a full memory starts anew, which changes no result.
+#: Parts whose codes a worker remembers for each variant. The half that was asked for last stays when the memory is full, so
+#: common words are coded once; no result depends on it.
 REMEMBERED = 200_000
 #: Parts in a row that are coded in the same variant.
 STRETCH = 32
@@ -34,22 +35,25 @@ class Codes(dict):
 
     def __init__(self, model: MergeModel, key: int, dropout: float):
         self.model, self.key, self.dropout = model, key, dropout
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-        model = self.model
+        code = self[part] = self.older.get(part) or self.code(part)
+        return code
+
+    def code(self, part: str) -> bytes:
+        known, at, ids = self.model.ids.get, 0, array("i")
         key = crc32(part.encode("utf-8", "surrogatepass"), self.key)
-        ids: list[int] = []
-        for at, size in enumerate(model.symbols(part, key, self.dropout)):
-            if not size:
-                continue
-            if (i := model.ids.get(part[at : at + size])) is not None:
+        for size in filter(None, self.model.symbols(part, key, self.dropout)):
+            if (i := known(part[at : at + size])) is not None:
                 ids.append(i)
             else:
-                ids += [model.byte_ids[b] for b in part[at].replace(LITERAL, SPACE).encode()]
-        code = self[part] = pack(f"<{len(ids)}i", *ids)
-        return code
+                ids.extend(self.model.byte_ids[b] for b in part[at].replace(LITERAL, SPACE).encode())
+            at += size
+        return ids.tobytes()
 
 
 class VariedCodes:
