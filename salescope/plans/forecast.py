@@ -201,13 +201,13 @@ def _best_first(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("forecast_accuracy_pct").desc_nulls_last(), F.col("customer_code"))
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str, fy: int = 2023, view_name: str | None = "forecast_accuracy_report") -> DataFrame:
+def forecast_accuracy(spark: SparkSession, data_dir: str, fy: int = 2023, view_name: str | None = None) -> DataFrame:
     """Forecast accuracy of every customer in a fiscal year, floored at 0,
-    best first. The report is kept as a snapshot (and temp view) that later
-    queries in the session reuse unchanged."""
+    best first. The report is kept as a snapshot that later queries in the
+    session reuse unchanged, as temp view ``view_name`` (default:
+    ``forecast_accuracy_<year>``)."""
     wh = open_warehouse(spark, data_dir)
-    frozen = snapshot(_best_first(accuracy_report(wh, fy)), view_name)
-    return _best_first(frozen)
+    return _best_first(snapshot(accuracy_report(wh, fy), view_name or f"forecast_accuracy_{fy}"))
 
 
 def forecast_accuracy_unclamped(spark: SparkSession, data_dir: str, fy: int = 2023) -> DataFrame:

@@ -19,6 +19,9 @@ from salescope.sources.tables import export_report
 from salescope.sources.warehouse import Warehouse, open_warehouse
 from salescope.plans.sql_blocks import fq, with_blocks
 
+#: Rows that a spreadsheet user opens at once.
+SHEET_ROWS = 100_000
+
 
 def _prices(wh: Warehouse, years: list[int] | None = None) -> DataFrame:
     prices = wh.table("fact_gross_price")
@@ -67,22 +70,27 @@ def product_sales_report(
     data_dir: str,
     customer_code: int = 8000000000,
     fy: int = 2023,
-    limit: int = 100000,
+    limit: int | None = None,
     csv_path: str | None = None,
 ) -> DataFrame:
     """Monthly product sales of one customer and fiscal year at that year's
-    price, by date then product code, capped at ``limit`` rows, and exported
-    as CSV with a header for spreadsheet users (to ``csv_path``, or a fresh
-    folder below the shared checkpoint folder)."""
+    price, by date then product code, and exported as CSV with a header (to
+    ``csv_path``, or a fresh folder below the shared checkpoint folder).
+    With ``limit``, only that many rows from the top."""
     wh = open_warehouse(spark, data_dir)
     rows = _customer_priced_sales(wh, customer_code, fy).select(
         "date", "product_code", "product", "variant", "sold_quantity", "gross_price",
         round_cents(times_quantity(F.col("gross_price"), F.col("sold_quantity"))).cast("decimal(38,2)").alias("gross_price_total"),
     )
-    report = rows.orderBy("date", "product_code").limit(limit)
+    report = rows if limit is None else rows.orderBy("date", "product_code").limit(limit)
     return export_report(report, csv_path or new_table_path(spark, "product_sales_report_csv"), ["date", "product_code"])
 
 
+def product_sales_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top of the product sales report, as many rows as a spreadsheet user opens at once."""
+    return product_sales_report(spark, data_dir, limit=SHEET_ROWS)
+
+
 def _yearly(sales: DataFrame) -> DataFrame:
     return sales.groupBy("fiscal_year").agg(
         F.sum(times_quantity(F.col("gross_price"), F.col("sold_quantity"))).cast("decimal(38,4)").alias("total_gross_price")

@@ -13,11 +13,14 @@ from pyspark.sql import SparkSession
 
 from salescope.functions.fiscal import register_sql_functions
 from salescope.plans.forecast import act_est_rows
-from salescope.plans.waterfall import NET_SALES_COLUMNS, priced_sales_rows
+from salescope.plans.gross_sales import gross_sales
+from salescope.plans.waterfall import NET_SALES_COLUMNS, post_invoice_discount, priced_sales_rows, sales_preinv_discount
 from salescope.sources.feeds import current_forecasts, current_sales
 from salescope.sources.warehouse import SCHEMAS, open_warehouse
 
-DERIVED_VIEWS = ("current_sales", "current_forecasts", "net_sales", "act_est")
+DERIVED_VIEWS = (
+    "current_sales", "current_forecasts", "gross_sales", "sales_preinv_discount", "post_invoice_discount", "net_sales", "act_est",
+)
 
 
 def register_views(spark: SparkSession, data_dir: str, prefix: str = "") -> list[str]:
@@ -30,6 +33,9 @@ def register_views(spark: SparkSession, data_dir: str, prefix: str = "") -> list
     derived = {
         "current_sales": current_sales(wh),
         "current_forecasts": current_forecasts(wh),
+        "gross_sales": gross_sales(spark, data_dir),
+        "sales_preinv_discount": sales_preinv_discount(spark, data_dir),
+        "post_invoice_discount": post_invoice_discount(spark, data_dir),
         "net_sales": priced_sales_rows(wh, post_invoice=True).select(*NET_SALES_COLUMNS),
         "act_est": act_est_rows(wh),
     }

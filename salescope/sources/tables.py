@@ -4,10 +4,12 @@ A stored table is a Parquet folder partitioned by ``fiscal_year`` and
 registered in the session catalog as an external table over that folder.
 Changes never rewrite the whole table:
 
-* rows of the fiscal years a change touches are recomputed, staged with a
-  reliable ``checkpoint()`` (which cuts the lineage back to the files being
-  replaced) and written with dynamic partition overwrite, so only those
-  year folders are replaced;
+* rows of the fiscal years a change touches are recomputed and staged as
+  Parquet below the table's ``_changes`` folder, which readers skip; then a
+  marker says that they are complete, and they are written with dynamic
+  partition overwrite, so only those year folders are replaced;
+* a job that dies while it replaces years leaves the marker behind. Opening
+  the table again, or its next change, first puts the staged years in place;
 * a year that a change leaves empty is cleared with a static
   ``INSERT OVERWRITE ... PARTITION`` from an empty query, which removes the
   folder, and is dropped from the catalog.
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION_COLUMN = "fiscal_year"
+CHANGES = "_changes"
 
 
 def _sql_type(dtype: T.DataType) -> str:
@@ -55,9 +58,14 @@ class FiscalYearTable:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, schema: T.StructType, name: str | None = None) -> "FiscalYearTable":
-        """Register an existing table folder (for example after a restart)."""
+        """Register an existing table folder (for example after a restart).
+
+        For the table's one writer: a change that was cut short is finished
+        first. Other jobs read the folder as plain Parquet.
+        """
         table = cls(spark, path, schema, name)
         table._register()
+        table.finish_changes()
         return table
 
     @classmethod
@@ -103,7 +111,42 @@ class FiscalYearTable:
         touched = sorted({int(y) for y in touched})
         if not touched:
             return
-        staged = new_rows.select(*self.columns).checkpoint(eager=True)
+        self.finish_changes()
+        change = f"{uuid.uuid4().hex[:12]}-{'-'.join(map(str, touched))}"
+        new_rows.select(*self.columns).write.parquet(f"{self.path}/{CHANGES}/{change}/rows")
+        self._mark(change, "ready")
+        self._apply(change)
+        fs, folder = self._file(CHANGES, change)
+        fs.delete(folder, True)
+
+    def finish_changes(self) -> None:
+        """Put years in place that an earlier job staged completely but may not have replaced.
+
+        Doing so twice gives the same table. The staged rows stay, marked as
+        done, since another job made them.
+        """
+        fs, folder = self._file(CHANGES)
+        if not fs.exists(folder):
+            return
+        for change in sorted(entry.getPath().getName() for entry in fs.listStatus(folder)):
+            marked = {name: fs.exists(self._file(CHANGES, change, name)[1]) for name in ("ready", "done")}
+            if marked["ready"] and not marked["done"]:
+                self._apply(change)
+                self._mark(change, "done")
+
+    def _file(self, *names: str):
+        """The file system of the table and a path below its folder."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path("/".join((self.path, *names)))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _mark(self, change: str, state: str) -> None:
+        fs, path = self._file(CHANGES, change, state)
+        fs.create(path).close()
+
+    def _apply(self, change: str) -> None:
+        """Replace the years named by ``change`` with its staged rows."""
+        touched = [int(year) for year in change.split("-")[1:]]
+        staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{CHANGES}/{change}/rows")
         present = {int(r[0]) for r in staged.select(PARTITION_COLUMN).distinct().collect()}
         if present:
             # The mode is set on the write itself, so another writer in the session can't turn this into a full overwrite.

@@ -97,7 +97,10 @@ class Warehouse:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """Read one table with its declared schema."""
+        """Read one table with its declared schema; a declared column that its files lack is an error."""
+        held = {column.lower() for column in self.spark.read.parquet(self.path(name)).columns}
+        if missing := [column for column in SCHEMAS[name].names if column not in held]:
+            raise ValueError(f"{self.path(name)} has no column {', '.join(missing)}")
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     # Short names for the tables the reports use most.

@@ -82,7 +82,9 @@ def test_accuracy_laws(spark, sf):
     for r in fc.forecast_accuracy(spark, sf, view_name=None).collect():
         assert r.abs_error >= abs(r.net_error)
         assert r.forecast_accuracy_pct is None or 0 <= r.forecast_accuracy_pct <= 100
-    assert fc.negative_accuracy_audit(spark, sf).count() >= 0
+    unclamped = {r.customer_code: r.forecast_accuracy_pct for r in fc.forecast_accuracy_unclamped(spark, sf).collect()}
+    below = {r.customer_code for r in fc.negative_accuracy_audit(spark, sf).collect()}
+    assert below == {code for code, pct in unclamped.items() if pct is not None and pct < 0}
 
 
 def test_shares_sum_to_100(spark, sf):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from salescope.sources.tables import FiscalYearTable
@@ -21,3 +23,21 @@ def test_other_years_stay(spark, scratch, mode):
         assert table.years() == [2022, 2023, 2024]
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
+def test_a_change_cut_short_is_finished(spark, scratch):
+    path = f"{scratch}/years-cut-short"
+    rows = spark.createDataFrame([(1, 2021), (2, 2022), (3, 2023)], "units long, fiscal_year int")
+    table = FiscalYearTable.create(spark, path, rows)
+    table.replace_years([2022], rows.where("fiscal_year = 2022"))
+    assert not list(Path(path, "_changes").iterdir())
+    # As after a crash: two years are staged, one of them to be replaced and one to be emptied, and nothing is in place yet.
+    spark.createDataFrame([(20, 2022)], rows.schema).write.parquet(f"{path}/_changes/0a-2022-2023/rows")
+    assert table.read().count() == 3
+    FiscalYearTable.open(spark, path, rows.schema)
+    assert table.read().count() == 3  # not marked as complete
+    Path(path, "_changes/0a-2022-2023/ready").touch()
+    found = FiscalYearTable.open(spark, path, rows.schema)
+    assert sorted(map(tuple, found.read().collect())) == [(1, 2021), (20, 2022)]
+    found.replace_years([2022], spark.createDataFrame([(21, 2022)], rows.schema))
+    assert sorted(map(tuple, FiscalYearTable.open(spark, path, rows.schema).read().collect())) == [(1, 2021), (21, 2022)]
