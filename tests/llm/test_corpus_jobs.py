@@ -185,6 +185,22 @@ def test_questions_leak_with_other_values(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_changed_questions_leak(spark):
+    """Made-up questions with words added, written apart or quoted in part, and with numbers that are equal by chance."""
+    twenty = "every morning the old baker walks slowly to market where Tom sells him fresh eggs and butter for his cakes"
+    long = " ".join(f"word{'abcdefghij'[k // 10]}{'abcdefghij'[k % 10]}" for k in range(59))
+    fruit = "there are 3 apples and 3 pears in the basket so how many fruits are left"
+    weight = "the farmer carries a sack of 5 kg wheat up the hill to his mill"
+    words = long.split()
+    texts = [
+        (1, twenty.replace("Tom", "Mary Ann")), (2, " ".join([*words[:30], "more", *words[30:]])), (3, " ".join(words[:28])), (4, fruit.replace("3 a", "4 a").replace("3 p", "5 p")),
+        (5, weight.replace("5 kg", "7kg")), (6, " ".join(words[:9]) + " and nothing else of it"),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate([twenty, long, fruit, weight])), "item_id long, text string")
+    assert rows(find_leaks(docs, benchmark).select("doc_id", "item_id")) == [(1, 0), (2, 1), (3, 1), (4, 2), (5, 3)]
+
+
 def test_benchmark_leaks_match_search(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
