@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm.decontaminate import find_leaks
+from salescope.llm.decontaminate import SPLIT, find_leaks
 from salescope.llm.exact_dedup import group_exact_copies
 from salescope.llm.jobs import encode_whole_texts, learn_toxicity
 from salescope.llm.near_dedup import link_near_copies
@@ -40,8 +40,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without questions of the benchmark."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
+    """Documents without questions of the benchmark.
+
+    An item of one or two words, such as "Paris" or "42", drops no document: a text that mentions it need not know the benchmark.
+    """
+    benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+    leaks = find_leaks(docs, benchmark.where(F.size(F.split(F.trim("text"), SPLIT)) > 2))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -8,6 +8,9 @@ A word more or less in a quote moves all that follows it. So the windows found a
 closer together than the question is long. Names have to be replaced consistently for the most part: one old name stands for one
 new name, and no new name for two old ones. Numbers and units may change each on its own, since equal ones are often so by chance.
 
+A template says little if it is short or made of placeholders: "Paris" would be found in every name. So questions shorter than a
+window, and windows with few words of their own, count only where the very words stand.
+
 All of it is DataFrame expressions. Only windows that match leave the scan of the documents.
 """
 
@@ -26,6 +29,8 @@ NAME = r"\p{Lu}[\p{Ll}'-]+"
 UNITS = "mm cm m km in ft yd mi g kg mg lb oz ml l s min h hours minutes seconds days weeks months years miles meters metres feet inches pounds dollars euros cents percent"
 #: Benchmark windows up to this number are sent to every executor (some 100 bytes each); more are joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
+#: Words besides placeholders that a window needs to be found by its template.
+PLAIN_WORDS = 3
 
 
 def spaced(text: Column) -> Column:
@@ -72,7 +77,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_shar
     One row for each document and item: ``doc_id``, ``item_id``, ``share`` (of the item's windows found in one place), ``n_slots``
     (distinct values in its slots) and ``n_changed`` (those that the document replaced). An item is found if its share is at least
     ``least_share``, or if ``least_run`` of its words stand there in an unbroken row, however long the item is. Windows are
-    ``width`` words long, or as long as a shorter item.
+    ``width`` words long. A shorter item is one window and is found by its very words only, in upper or lower case.
 
     Null or empty texts match nothing. Rows that repeat a doc_id are judged each on its own and reported once for each item,
     with the largest share. Other columns are ignored; empty tables give an empty result.
@@ -85,9 +90,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_shar
     if not lengths:
         lengths = [width]
 
+    def compared(length: int, shape: str, words: str) -> Column:
+        return F.col(shape) if length == width else F.transform(words, F.lower)
+
     def item_windows(length: int) -> DataFrame:
         own = items.where(F.col("width") == length)
-        own = own.select("item_id", "shape", "filled", F.posexplode(_windows(F.col("shape"), length)).alias("item_at", "window"))
+        own = own.select("item_id", "shape", "filled", F.posexplode(_windows(compared(length, "shape", "filled"), length)).alias("item_at", "window"))
         cut = [F.slice(c, F.col("item_at") + 1, length) for c in ("shape", "filled")]
         asked = F.transform(F.arrays_zip(cut[0].alias("shape"), cut[1].alias("filled")), lambda w: F.when(w["shape"] != F.lower(w["filled"]), w["filled"]))
         return own.select("window", F.lit(length).alias("length"), "item_id", "item_at", (F.size("shape") - length + 1).alias("n_windows"), asked.alias("asked"))
@@ -99,11 +107,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_shar
     texts = texts.select("doc_id", "row", F.split("text", SPLIT).alias("words"), F.split(template(F.col("text")), SPLIT).alias("shape"))
 
     def matches(length: int) -> DataFrame:
-        own = texts.select("doc_id", "row", "words", F.posexplode(_windows(F.col("shape"), length)).alias("at", "window"))
+        own = texts.select("doc_id", "row", "words", F.posexplode(_windows(compared(length, "shape", "words"), length)).alias("at", "window"))
         found = own.join(known.where(F.col("length") == length), "window")
         pairs = F.arrays_zip("asked", F.slice("words", F.col("at") + 1, length).alias("given"))
         slots = F.transform(pairs, lambda s, k: F.struct((F.col("item_at") + k).alias("place"), s["asked"].alias("asked"), s["given"].alias("given")))
         slots = F.filter(slots, lambda s: s["asked"].isNotNull())
+        as_asked = F.forall(slots, lambda s: F.lower(s["asked"]) == F.lower(s["given"]))
+        found = found.where((length - F.size(slots) >= PLAIN_WORDS) | as_asked)
         return found.select("doc_id", "row", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "n_windows", "length", slots.alias("slots"))
 
     item = ["doc_id", "row", "item_id"]

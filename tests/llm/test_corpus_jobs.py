@@ -12,6 +12,7 @@ from math import ceil
 import pytest
 import sentencepiece
 
+from corpus_pipeline import drop_benchmark_leaks
 from salescope.llm import jobs
 from salescope.llm.decontaminate import find_leaks
 from salescope.llm.exact_dedup import golomb_decode, golomb_encode, group_exact_copies
@@ -201,6 +202,18 @@ def test_changed_questions_leak(spark):
     assert rows(find_leaks(docs, benchmark).select("doc_id", "item_id")) == [(1, 0), (2, 1), (3, 1), (4, 2), (5, 3)]
 
 
+def test_short_questions_leave_clean_documents(spark, scratch):
+    """Made-up items of few words, or of names and numbers only, beside texts that hold other ones."""
+    names = "Ann Bob Eve Tom Sue Max Kim Joe Lea"
+    items = [(0, "42"), (1, "Paris"), (2, "Who wrote Hamlet?"), (3, names)]
+    texts = [(1, "In 1999 Rome had 17 kings."), (2, "He saw Paris in 1980"), (3, "Who wrote Faust?"), (4, "Tell me: who wrote Hamlet? Now."), (5, names.replace("Ann", "Ian").replace("Kim", "Tim")), (6, f"So {names}")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert rows(find_leaks(docs, benchmark).select("doc_id", "item_id")) == [(2, 1), (4, 2), (6, 3)]
+    benchmark.write.parquet(f"{scratch}/short-items/benchmark.parquet")
+    assert [i for i, _ in rows(drop_benchmark_leaks(spark, docs, f"{scratch}/short-items"))] == [1, 2, 3, 5]
+
+
 def test_benchmark_leaks_match_search(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
