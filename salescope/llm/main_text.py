@@ -7,8 +7,8 @@ text slots, optional groups and repeated groups. It starts as one sampled page a
 * where two texts differ, the wrapper gets a text slot;
 * tokens that only one side has become an optional group.
 
-The article of the host is then the smallest container that holds nearly all text of slots and repeated groups, and every page
-of the host is cut there. Spark samples some pages of each host, infers wrappers host by host and reads all pages in parallel.
+The article of the host is then the smallest container that holds all text of slots and repeated groups outside menus, adverts
+and comments, and every page of the host is cut there. Spark samples some pages of each host, infers wrappers host by host and reads all pages in parallel.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from salescope.llm.rows import stored
 
 #: Pages of a host that its wrapper is inferred from at most.
 SAMPLE_PAGES = 8
-#: Share of the varying text that the article's container must hold.
-MOST_TEXT = 0.8
 #: Wrappers up to this number are sent to every executor (some 50 bytes each); more are joined by a shuffle.
 BROADCAST_HOSTS = 500_000
 #: Longest run of tokens that is looked for as a repeated group.
@@ -112,7 +110,7 @@ class Wrapper:
         self.nodes = merged
 
     def article(self) -> str:
-        """The kind of the smallest container with most of the varying text; empty if there is none."""
+        """The kind of the smallest container with all varying text that is no aside; empty if there is none."""
         held, inside, total, skip = {}, [], 0, 0
         for node in self.nodes:
             kind = node.kind
@@ -129,8 +127,8 @@ class Wrapper:
                 total += amount
                 for k in dict.fromkeys(k for _, k in inside):
                     held[k] = held.get(k, 0) + amount
-        most = [(amount, -place, kind) for place, (kind, amount) in enumerate(held.items()) if amount >= MOST_TEXT * total]
-        return min(most)[2] if most else ""
+        whole = [kind for kind, amount in held.items() if amount == total]
+        return whole[-1] if whole else ""
 
 
 def is_aside(kind: str) -> bool:

@@ -238,6 +238,14 @@ def test_articles_are_cut_out(spark):
     assert got[0] == (0, want) and got[4:] == [(8, ""), (9, ""), (10, "only text"), (10, "only text")]
 
 
+def test_articles_keep_what_is_around_their_inner_container():
+    """Made-up pages whose title, lead and last paragraph lie beside the container of the long text."""
+    page = '<body><div class="top">Home</div><article><h1>{0} title</h1><p>{0} lead</p><div class="content"><p>{1}</p></div><div class="end"><p>{0} end</p></div></article></body>'
+    pages = [page.format(name, " ".join(f"{name}{k}" for k in range(200))) for name in "abcd"]
+    text = cut_text(pages[0], infer_article(pages)).split("\n")
+    assert [text[0], text[1], text[-1], len(text)] == ["a title", "a lead", "a end", 4]
+
+
 def test_empty_tables(spark):
     docs, model = spark.createDataFrame([], "doc_id long, text string, row string"), jobs.piece_model()
     results = [group_exact_copies(docs), count_tokens(docs, model), decode_documents(encode_documents(docs, model), model), drop_common_lines(docs)]
