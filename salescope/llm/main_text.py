@@ -39,10 +39,12 @@ TOKEN = re.compile(
     re.S | re.I,
 )
 TAG = re.compile(r"<(/?)([a-z][a-z0-9-]*)", re.I)
-NAMED = re.compile(r"\s(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMED = re.compile(r"\s(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CONTAINERS = {"article", "main", "section", "div", "td", "body"}
 #: Elements that end a block of text; others, such as links and line breaks, lie within one.
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr th thead tbody blockquote pre figure figcaption hr header footer nav aside form details summary address".split())
+#: Elements that may lack an end tag, and the opening tags that end them.
+ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody"}, "td": {"td", "th", "tr", "tbody"}, "th": {"td", "th", "tr", "tbody"}}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements, and words in an element's class, id or role, that mark what is no part of an article.
 ASIDE = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
@@ -50,17 +52,21 @@ ASIDE_WORD = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|comments?|respond|replies|disqus|cookies?|consent|notice|newsletter|subscribe"
     r"|sidebar|menu|navigation|navbar|breadcrumbs?|footer|header|masthead|share|sharing|social|related|popup|modal|widget)(?:$|[\s_-])", re.I
 )
+#: Ids of these are often made from their title, so words inside an id don't tell what they are; a heading's id tells nothing.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+TITLED = {"article", "section"}
+ID, ID_OF_WORDS = re.compile(r"#\S+"), re.compile(r"#[^\s_-]*[_-]\S*")
 
 
 def tokens(page: str) -> Iterator[tuple[str, str]]:
-    """``(kind, text)`` of a page: an opening tag with its class, id and role, a closing tag, or ``("", text)``."""
+    """``(kind, text)`` of a page: an opening tag with its class, id (after a ``#``) and role, a closing tag, or ``("", text)``."""
     for found in TOKEN.finditer(page):
         token = found.group()
         if token[0] != "<" or token == "<":
             yield "", token
         elif not found.group(1) and (tag := TAG.match(token)):
             name = tag.group(2).lower()
-            yield (f"/{name}", "") if tag.group(1) else (" ".join([name, *(a or b or c for a, b, c in NAMED.findall(token))]), "")
+            yield (f"/{name}", "") if tag.group(1) else (" ".join([name, *(("#" if n.lower() == "id" else "") + (a or b or c) for n, a, b, c in NAMED.findall(token))]), "")
 
 
 @dataclass
@@ -133,6 +139,11 @@ class Wrapper:
 
 def is_aside(kind: str) -> bool:
     name, _, named = kind.partition(" ")
+    if name in HEADINGS:
+        named = ID.sub("", named)
+    elif name in TITLED:
+        named = ID_OF_WORDS.sub("", named)
+    named = named.replace("#", " ")
     return name in ASIDE or bool(named and name not in ("body", "html") and ASIDE_WORD.search(named))
 
 
@@ -144,13 +155,32 @@ def infer_article(pages: list[str]) -> str:
     return wrapper.article()
 
 
+def still_open(aside: list[str], kind: str, outside: dict[str, int]) -> tuple[list[str], bool]:
+    """The open elements of a left-out part after a tag, and whether the tag belongs to the part.
+
+    An element without an end tag ends where browsers end it: at the next one of its kind or with its parent. ``outside`` counts
+    the open elements around the part.
+    """
+    tag = kind.lstrip("/").split(" ")[0]
+    if kind[0] == "/":
+        if tag in aside:
+            return aside[: len(aside) - 1 - aside[::-1].index(tag)], True
+        ends = outside.get(tag, 0) > 0 and (tag != "p" or aside[0] not in BLOCKS)
+        return ([], False) if ends else (aside, True)
+    while aside and tag in ENDED_BY.get(aside[-1], ()):
+        aside = aside[:-1]
+    if not aside:
+        return [], False
+    return ([*aside, tag] if tag not in VOID and (tag in BLOCKS or tag == aside[0]) else aside), True
+
+
 def cut_text(page: str, article: str) -> str:
     """The text of the page's ``article`` container: a line for each block, without what is no part of it."""
     own = list(tokens(page))
     kinds = {kind for kind, _ in own}
     article = next((k for k in (article, "article", "main") if k in kinds), "")
     name, blocks, text = article.split(" ")[0], [], []
-    depth, aside = (0 if article else 1), []
+    depth, aside, outside = (0 if article else 1), [], {}
     for kind, part in own:
         if not kind:
             if depth and not aside:
@@ -163,11 +193,15 @@ def cut_text(page: str, article: str) -> str:
         elif tag == "br" and text:
             text.append(" ")
         if aside:
-            if tag == aside[0]:
-                aside = aside[1:] if closing else [tag, *aside]
-        elif depth and not closing and tag not in VOID and kind != article and is_aside(kind):
+            aside, within = still_open(aside, kind, outside)
+            if within:
+                continue
+        if depth and not closing and tag not in VOID and kind != article and is_aside(kind):
             aside = [tag]
-        elif article and tag == name and (depth or kind == article):
+            continue
+        if tag not in VOID:
+            outside[tag] = max(0, outside.get(tag, 0) + (-1 if closing else 1))
+        if article and tag == name and (depth or kind == article):
             depth += -1 if closing else 1
     blocks.append("".join(text))
     return "\n".join(block for b in blocks if (block := " ".join(unescape(b).split())))

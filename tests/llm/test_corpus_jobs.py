@@ -246,6 +246,19 @@ def test_articles_keep_what_is_around_their_inner_container():
     assert [text[0], text[1], text[-1], len(text)] == ["a title", "a lead", "a end", 4]
 
 
+def test_left_out_elements_end_without_end_tags():
+    """Made-up pages with unclosed adverts, and with ids that are made from titles."""
+    pages = {
+        '<article><p class="ad">Buy<p>text</p><p>more</p></article>': "text\nmore",
+        '<article><ul><li class="ad">Buy <b>now<li>one<li>two</ul><p>end</article>': "one\ntwo\nend",
+        '<article><div><p class="promo">Buy</div>text</article><p>foot': "text",
+        '<article><table><tr><td class="ad">Buy<table><tr><td>it</table>now<td>cell</table></article>': "cell",
+        '<article><div class="ad"><div>Buy</div><p>it</div><h2 id="related-work">Related work</h2><section id="social-impact"><p>Impact</section></article>': "Related work\nImpact",
+        '<article><p>text<section id="comments"><p>silly</section><div id="site-footer">foot</div></article>': "text",
+    }
+    assert {page: cut_text(page, "article") for page in pages} == pages
+
+
 def test_empty_tables(spark):
     docs, model = spark.createDataFrame([], "doc_id long, text string, row string"), jobs.piece_model()
     results = [group_exact_copies(docs), count_tokens(docs, model), decode_documents(encode_documents(docs, model), model), drop_common_lines(docs)]
