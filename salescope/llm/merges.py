@@ -10,6 +10,7 @@ A model is read where the job is set up and travels to the tasks as bytes, so ex
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -51,13 +52,13 @@ class MergeModel:
         cuts = (np.flatnonzero(~self.joined[place[:-1], place[1:]]) + 1).tolist()
         return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)]
 
-    def symbols(self, part: str, key: int = 0, dropout: float = 0) -> list[int]:
+    def symbols(self, part: str, drawn: Iterator[int] | None = None) -> list[int] | None:
         """Lengths of the part's symbols after merging; 0 where a symbol went into the one before it.
 
-        When the agenda comes to a candidate merge, it is turned down with probability ``dropout``: always alike for the same
-        ``key``, start and length.
+        When the agenda comes to a candidate merge, the next of ``drawn`` tells whether it is turned down. None if they run out;
+        three for each character are always enough.
         """
-        n, rank, below = len(part), self.ranks.get, int(dropout * 2**16)
+        n, rank = len(part), self.ranks.get
         size, after, before = [1] * n, list(range(1, n + 1)), list(range(-1, n - 1))
         # A candidate is one number: its rank, then its start, then its length.
         agenda = [r | i << 8 | 2 for i in range(n - 1) if (r := rank(part[i : i + 2]))]
@@ -68,7 +69,9 @@ class MergeModel:
             own, j = size[i], after[i]
             if not own or j == n or own + size[j] != length:
                 continue  # one of the two has merged with another symbol since
-            if below and (((key ^ (i << 8 | length) * 40503) & 0xFFFFFF) * 40503 >> 8 & 0xFFFF) < below:
+            if drawn is not None and (turned_down := next(drawn, None)) != 0:
+                if turned_down is None:
+                    return None
                 continue
             size[i], size[j] = length, 0
             after[i] = k = after[j]

@@ -1,9 +1,11 @@
 """SentencePiece encoding with seeded merge dropout, and its decoding.
 
 A model that always sees one segmentation of a word learns little about its parts. Here each candidate merge is turned down
-with a fixed probability when the agenda comes to it. The choice is a keyed hash of the seed, the word part, the merge's place
-and a variant drawn from the document and the place in it: equal inputs give equal tokens on any cluster and after any
-retry, another seed gives another segmentation, and a word is cut in up to ``variants`` ways within one run.
+with a fixed probability when the agenda comes to it, anew at every place where the word stands. The draws are a hash of the seed,
+the document's id and the place in it: equal inputs give equal tokens on any cluster and after any retry.
+
+Most words need few draws, and most draws turn nothing down. So a worker remembers the code of a word part for the draws that
+it took, which depends on nothing else.
 
 Decoding gives back every text exactly, including those that hold ``▁`` themselves: it is coded by its bytes.
 """
@@ -13,7 +15,8 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from zlib import crc32
+from itertools import product
+from operator import length_hint
 
 import numpy as np
 import pyarrow as pa
@@ -23,31 +26,57 @@ from pyspark.sql import types as T
 
 from salescope.llm.merges import LITERAL, SPACE, MergeModel
 
-#: Parts whose codes a worker remembers for each variant. The half that was asked for last stays when the memory is full, so
-#: common words are coded once; no result depends on it.
-REMEMBERED = 200_000
-#: Parts in a row that are coded in the same variant.
-STRETCH = 32
+#: Codes that a worker remembers. The half that was asked for last stays when the memory is full, so common words are coded
+#: once; no result depends on it.
+REMEMBERED = 400_000
+#: Draws that are made at a time.
+DRAWS = 8
+MASK = 2**64 - 1
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit hashes of 64-bit numbers."""
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
+
+
+def numbered(key: int, count: int) -> np.ndarray:
+    """``count`` hashes that ``key`` determines."""
+    return mixed(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key & MASK))
 
 
 class Codes(dict):
-    """Little-endian token ids of parts in one variant, worked out when first asked for."""
+    """Little-endian token ids of ``(part, draws)``, worked out when first asked for; None if the part needs more draws."""
 
-    def __init__(self, model: MergeModel, key: int, dropout: float):
-        self.model, self.key, self.dropout = model, key, dropout
-        self.older: dict[str, bytes] = {}
+    def __init__(self, model: MergeModel):
+        self.model = model
+        self.older: dict[tuple[str, bytes | None], bytes | None] = {}
 
-    def __missing__(self, part: str) -> bytes:
+    def __missing__(self, asked: tuple[str, bytes | None]) -> bytes | None:
+        part, draws = asked
         if len(self) >= REMEMBERED // 2:
             self.older = dict(self)
             self.clear()
-        code = self[part] = self.older.get(part) or self.code(part)
+        code = self.older.get(asked)
+        # A code that took fewer draws holds whatever the others are.
+        for taken in range(max(0, len(draws) - DRAWS), len(draws)) if draws and code is None else ():
+            if code := self.get((part, draws[:taken])):
+                break
+        if code is None:
+            left = iter(draws) if draws is not None else None
+            code = self.code(part, left)
+            if code is not None and draws:
+                self[part, draws[: len(draws) - length_hint(left)]] = code
+        self[asked] = code
         return code
 
-    def code(self, part: str) -> bytes:
+    def code(self, part: str, draws: Iterator[int] | None) -> bytes | None:
+        sizes = self.model.symbols(part, draws)
+        if sizes is None:
+            return None
         known, at, ids = self.model.ids.get, 0, array("i")
-        key = crc32(part.encode("utf-8", "surrogatepass"), self.key)
-        for size in filter(None, self.model.symbols(part, key, self.dropout)):
+        for size in filter(None, sizes):
             if (i := known(part[at : at + size])) is not None:
                 ids.append(i)
             else:
@@ -57,42 +86,58 @@ class Codes(dict):
 
 
 class VariedCodes:
-    """Token ids of texts. Each stretch of a text is coded in a variant drawn by its place and the text's ``start``."""
+    """Token ids of texts, with new draws for each part of each text."""
 
-    def __init__(self, model: MergeModel, seed: int, dropout: float, variants: int):
-        self.model = model
-        self.variants = [Codes(model, seed * 1009 + k & 0xFFFFFFFF, dropout) for k in range(variants)]
+    def __init__(self, model: MergeModel, seed: int, dropout: float):
+        self.model, self.dropout, self.codes = model, dropout, Codes(model)
+        self.seed = int(numbered(seed, 1)[0])
+        # All outcomes of some draws, and up to where each one reaches among numbers from 0 to 1.
+        self.outcomes = [bytes(draws) for draws in product((0, 1), repeat=DRAWS)]
+        self.reach = np.cumsum([dropout ** sum(draws) * (1 - dropout) ** (DRAWS - sum(draws)) for draws in self.outcomes])[:-1]
 
-    def of(self, text: str, start: int) -> bytes:
+    def drawn(self, hashes: np.ndarray) -> list[bytes]:
+        at = np.searchsorted(self.reach, (hashes >> np.uint64(11)) * 2.0**-53, side="right")
+        return list(map(self.outcomes.__getitem__, at.tolist()))
+
+    def of(self, text: str, doc_id: int) -> bytes:
         if not text:
             return b""
         parts = self.model.parts(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))
-        out: list[bytes] = []
-        for at in range(0, len(parts), STRETCH):
-            variant = ((start + at) * 0x9E3779B1 >> 16 & 0xFFFF) % len(self.variants)
-            out += map(self.variants[variant].__getitem__, parts[at : at + STRETCH])
+        if not self.dropout:
+            return b"".join([self.codes[part, None] for part in parts])
+        hashes = numbered(int(numbered(self.seed ^ doc_id & MASK, 1)[0]), len(parts))
+        draws = self.drawn(hashes)
+        out = list(map(self.codes.__getitem__, zip(parts, draws, strict=True)))
+        longer = [k for k, code in enumerate(out) if code is None]
+        if longer:
+            for k, more in zip(longer, self.drawn(mixed(hashes[longer])), strict=True):
+                out[k] = self.codes[parts[k], draws[k] + more] or self.long(parts[k], draws[k] + more, int(hashes[k]))
         return b"".join(out)
 
+    def long(self, part: str, draws: bytes, key: int) -> bytes:
+        rest = (numbered(~key, 3 * len(part)) >> np.uint64(11)) * 2.0**-53 < self.dropout
+        return self.codes.code(part, iter(draws + rest.tobytes()))
+
 
 @lru_cache(maxsize=1)
-def worker_codes(model: bytes, seed: int, dropout: float, variants: int) -> VariedCodes:
-    return VariedCodes(MergeModel(model), seed, dropout, variants)
+def worker_codes(model: bytes, seed: int, dropout: float) -> VariedCodes:
+    return VariedCodes(MergeModel(model), seed, dropout)
 
 
-def encode_documents(docs: DataFrame, model: bytes, seed: int = 0, dropout: float = 0.1, variants: int = 2) -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes, seed: int = 0, dropout: float = 0.1) -> DataFrame:
     """``doc_id`` and its ``token_ids`` (array of int) for each row of ``docs``.
 
     With ``dropout`` 0 the ids are those of the model's own encoding. A null or empty text has no tokens. Rows that repeat a
-    doc_id each get a row; other columns are ignored. ``variants`` bounds in how many ways one run may cut the same word.
+    doc_id each get a row; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = worker_codes(shared.value, seed, dropout, variants)
+        codes = worker_codes(shared.value, seed, dropout)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                coded = [codes.of(text or "", (doc_id or 0) & 0xFFFFFF) for doc_id, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text")), strict=True)]
+                coded = [codes.of(text or "", doc_id or 0) for doc_id, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text")), strict=True)]
                 ends = np.cumsum([0, *(len(x) // 4 for x in coded)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
                 yield pa.record_batch({"doc_id": part.column("doc_id"), "token_ids": ids})

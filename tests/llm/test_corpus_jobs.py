@@ -84,6 +84,17 @@ def test_token_counts_and_round_trip(corpus):
     assert sum(len(r.token_ids) for r in varied.collect()) > sum(len(r.token_ids) for r in plain)
 
 
+def test_words_are_cut_anew_wherever_they_stand(spark):
+    """A word that stands in many places is cut in all its likely ways, and alike when asked again."""
+    docs = spark.createDataFrame([(i, " ".join(["international"] * 500)) for i in range(8)], "doc_id long, text string")
+    model = jobs.piece_model()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    coded = rows(encode_documents(docs, model))
+    words = ["▁" + w for _, ids in coded for w in " ".join(map(library.id_to_piece, ids)).split("▁")[1:]]
+    assert len(words) == 4000 and len(set(words)) > 20
+    assert len({tuple(ids) for _, ids in coded}) == 8 and coded == rows(encode_documents(docs.repartition(5), model))
+
+
 def test_common_lines(corpus):
     docs, texts = corpus
     held = defaultdict(list)
