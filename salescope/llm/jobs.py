@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from salescope.llm.decontaminate import find_leaks
 from salescope.llm.exact_dedup import group_exact_copies
+from salescope.llm.importance import resample
 from salescope.llm.line_dedup import drop_common_lines
 from salescope.llm.main_text import extract_main_text
 from salescope.llm.near_dedup import link_near_copies
 from salescope.llm.phrase_dedup import drop_repeated_phrases
 from salescope.llm.rows import read_documents
 from salescope.llm.suffix_dedup import drop_repeated_bytes
+from salescope.llm.token_alignment import align_documents, count_pairs, score_links, write_groups
 from salescope.llm.token_counts import count_tokens
+from salescope.llm.token_files import read_token_files, write_token_files
 from salescope.llm.toxicity import score_documents, train_classifier
 from salescope.llm.varied_pieces import decode_documents, encode_documents
+from salescope.session import new_table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def piece_model(folder: str | None = None) -> bytes:
@@ -28,6 +33,12 @@ def piece_model(folder: str | None = None) -> bytes:
         return f.read()
 
 
+def byte_tokenizer(folder: str | None = None) -> bytes:
+    """The byte-level tokenizer file in ``folder`` (default: the one that TOKENIZER_DIR names)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), "rb") as f:
+        return f.read()
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are equal but for white space, and which of each group stays."""
     return group_exact_copies(read_documents(spark, folder))
@@ -101,3 +112,28 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without any string of 400 bytes and more that occurs twice in the corpus."""
     left = drop_repeated_bytes(read_documents(spark, folder))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble those of the benchmark."""
+    return resample(read_documents(spark, folder), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer match in every document and in the whole corpus."""
+    aligned = align_documents(read_documents(spark, folder), byte_tokenizer(), piece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    groups = write_groups(aligned).select("row", digest.alias("groups_sha256"))
+    return (
+        aligned.select("row", "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups")
+        .join(score_links(aligned, count_pairs(aligned)), "row", "left")
+        .join(groups, "row")
+        .select("doc_id", "n_a", "n_b", "n_groups", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")], "groups_sha256")
+    )
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place among all token ids, as read back from the binary files that hold them."""
+    place = new_table_path(spark, "token-ids")
+    found = read_token_files(write_token_files(read_documents(spark, folder), byte_tokenizer(), place), place)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
