@@ -1,21 +1,26 @@
 """Token ids of a byte-level BPE tokenizer, one short piece of text at a time.
 
-Such a tokenizer cuts a text before every space that follows a visible character, and never merges across a cut. So texts fall
-into pieces there, which the library encodes once for each worker, and equal the library's encoding of the whole text.
+Such a tokenizer cuts a text where white space follows something else and where a run of letters ends, and never merges across a
+cut. So texts fall into pieces at places that are surely cut; the library encodes each piece once for each worker, and the ids
+together equal its encoding of the whole text.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-#: A worker remembers this many pieces of at most LONGEST characters; a full memory starts anew, which changes no result.
-REMEMBERED, LONGEST = 400_000, 60
-CUT = re.compile(r"(?<=[!-~])(?= )")
+#: Pieces of at most LONGEST characters that a worker remembers. The half that was asked for last stays when the memory is full;
+#: no result depends on it.
+REMEMBERED, LONGEST = 600_000, 40
+#: White space with a run of letters that no other script continues, or with all up to the next white space.
+PIECE = re.compile(r"[ \t-\r]*+(?:[A-Za-z]++(?![^\0-\x7F])|[^ \t-\r]+)|[ \t-\r]+")
+#: Characters that some libraries count as white space. Texts that hold one are encoded as a whole.
+RARE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]")
 
 
 class PieceIds(dict):
@@ -23,17 +28,25 @@ class PieceIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.older.get(piece) or self.encode(piece)
         if len(piece) <= LONGEST:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
 
+    def encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def of(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, CUT.split(text))) if text else b""
+        if RARE_SPACE.search(text) or any(special in text for special in self.special):
+            return self.encode(text)
+        return b"".join(map(self.__getitem__, PIECE.findall(text)))
 
 
 @lru_cache(maxsize=2)
