@@ -30,7 +30,9 @@ from salescope.llm.rows import stored
 #: Pairs whose counts every task holds (24 bytes each).
 FREQUENT_PAIRS = 1 << 19
 #: Tokens or links that a task handles at a time; a longer document is handled alone. Distinct pairs that it holds back to add up.
-SLICE, HELD_PAIRS = 1 << 20, 1 << 20
+SLICE, HELD_PAIRS = 1 << 19, 1 << 20
+#: Pieces of text that a worker remembers with their tokens.
+REMEMBERED = 400_000
 #: A link is the first id, the second one in SECOND_BITS bits, and two flags: whether the first and the second token end here.
 SECOND_BITS = 31
 FIRST_ENDS, SECOND_ENDS = 2, 1
@@ -46,7 +48,7 @@ class TokenBytes:
     """Both tokenizers, and the bytes of each of their tokens."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        self.first = worker_ids(byte_level, True)
+        self.first = worker_ids(byte_level, True, REMEMBERED)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         own, byte_of = self.first.tokenizer, _byte_of_character()
         entries = {i: entry for entry, i in own.get_vocab().items()}

@@ -34,6 +34,8 @@ MAGIC = b"tokdac01"
 BLOCK = 512
 #: Tokens of a file; a longer document has one of its own.
 FILE_TOKENS = 1 << 22
+#: Pieces of text that a worker remembers with their tokens, some 200 bytes each.
+REMEMBERED = 1_200_000
 
 
 def _padded(part: np.ndarray) -> bytes:
@@ -123,7 +125,7 @@ def write_token_files(docs: DataFrame, tokenizer: bytes, folder: str, end_id: in
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, task, number = worker_ids(shared.value, False), TaskContext.get().partitionId(), 0
+        codes, task, number = worker_ids(shared.value, False, REMEMBERED), TaskContext.get().partitionId(), 0
         system, root = fs.FileSystem.from_uri(folder)
         system.create_dir(root, recursive=True)
         doc_ids, coded, held = [], [], 0
