@@ -4,8 +4,8 @@ New sales or forecast rows *set* the quantity of their side for their key
 (they never add to it), so applying a batch twice leaves the same table.
 Within a batch, a key's value is its current row by the feed rule (latest
 ``loaded_at``, ties to the larger quantity); a NULL quantity is stored as
-0, and a key new to the table gets 0 on the other side. Only the fiscal
-years the batch touches are rewritten. Deletes from the feeds are not
+0, and a key new to the table gets 0 on the other side. Only the months
+the batch touches are rewritten. Deletes from the feeds are not
 carried over; deleting act_est rows is its own explicit operation.
 """
 
@@ -20,8 +20,8 @@ from salescope.functions.fiscal import fiscal_year
 from salescope.plans.forecast import ACT_EST_COLUMNS, combine_actuals_forecasts
 from salescope.plans.sql_blocks import act_est_sql, current_rows_sql, with_blocks
 from salescope.session import new_table_path
-from salescope.sources.feeds import FEED_KEY, FEED_MEASURE, fiscal_years_of, latest_per_key, split_quarantine
-from salescope.sources.tables import FiscalYearTable
+from salescope.sources.feeds import FEED_KEY, FEED_MEASURE, latest_per_key, split_quarantine
+from salescope.sources.tables import StoredTable
 from salescope.sources.warehouse import open_warehouse
 
 UTC = dt.timezone.utc
@@ -31,11 +31,11 @@ DEFAULT_CUTOFF = dt.datetime(2023, 1, 1, tzinfo=UTC)
 SIDE_OF_MEASURE = {"sold_quantity": "forecast_quantity", "forecast_quantity": "sold_quantity"}
 
 
-def apply_batch(table: FiscalYearTable, batch_rows: DataFrame, measure: str) -> list[int]:
-    """Set ``measure`` on ``table`` from raw feed rows; returns the years rewritten.
+def apply_batch(table: StoredTable, batch_rows: DataFrame, measure: str) -> list[tuple]:
+    """Set ``measure`` on ``table`` from raw feed rows; returns the months rewritten.
 
     ``batch_rows`` are raw rows of one feed (date, product_code,
-    customer_code, <measure>, loaded_at). Rows of the touched years are
+    customer_code, <measure>, loaded_at). Rows of the touched months are
     full-outer-joined with the batch winners: a batch key takes the batch
     value, the other side keeps its value or starts at 0.
     """
@@ -44,10 +44,10 @@ def apply_batch(table: FiscalYearTable, batch_rows: DataFrame, measure: str) ->
     winners = latest_per_key(valid, measure).select(
         *FEED_KEY, "fiscal_year", F.coalesce(F.col(measure), F.lit(0)).cast("bigint").alias("_new")
     )
-    touched = fiscal_years_of(valid)
+    touched = table.partitions_of(valid.select("date", fiscal_year("date").alias("fiscal_year")))
     if not touched:
         return []
-    old = table.read(touched)
+    old = table.read_partitions(touched)
     merged = old.join(winners.drop("fiscal_year"), list(FEED_KEY), "full").select(
         "date",
         fiscal_year("date").alias("fiscal_year"),
@@ -56,8 +56,8 @@ def apply_batch(table: FiscalYearTable, batch_rows: DataFrame, measure: str) ->
         F.coalesce(F.col("_new"), F.col(measure)).cast("bigint").alias(measure),
         F.coalesce(F.col(other), F.lit(0)).cast("bigint").alias(other),
     )
-    table.replace_years(touched, merged.select(*ACT_EST_COLUMNS))
-    return sorted(touched)
+    table.replace_partitions(touched, merged.select(*ACT_EST_COLUMNS))
+    return touched
 
 
 def _split_feed(spark: SparkSession, data_dir: str, table: str, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
@@ -74,7 +74,7 @@ def _upsert_job(spark: SparkSession, data_dir: str, feed: str, cutoff: dt.dateti
         latest_per_key(split_quarantine(sales_before)[0], "sold_quantity"),
         latest_per_key(split_quarantine(fc_before)[0], "forecast_quantity"),
     )
-    table = FiscalYearTable.create(spark, table_path or new_table_path(spark, "act_est"), start, "act_est")
+    table = StoredTable.create(spark, table_path or new_table_path(spark, "act_est"), start, "act_est")
     batch = sales_after if feed == "fact_sales_monthly" else fc_after
     apply_batch(table, batch, FEED_MEASURE[feed])
     return table.read()

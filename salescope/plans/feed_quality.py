@@ -25,7 +25,7 @@ from salescope.sources.feeds import (
     split_quarantine,
     unpack_version,
 )
-from salescope.sources.tables import FiscalYearTable
+from salescope.sources.tables import StoredTable
 from salescope.sources.warehouse import Warehouse, open_warehouse
 
 SALES_COLUMNS = ["date", "fiscal_year", "product_code", "customer_code", "sold_quantity", "loaded_at"]
@@ -55,7 +55,7 @@ def load_current_table(
     table_path: str | None = None,
     quarantine_path: str | None = None,
     orphans_path: str | None = None,
-) -> FiscalYearTable:
+) -> StoredTable:
     """Load one raw feed into its current table.
 
     Writes the quarantined rows, the stored table (partitioned by fiscal
@@ -68,7 +68,7 @@ def load_current_table(
     base = feed.replace("fact_", "")
     rejected.write.mode("errorifexists").parquet(quarantine_path or new_table_path(spark, f"{base}_quarantine"))
     current = latest_per_key(valid, measure)
-    table = FiscalYearTable.create(spark, table_path or new_table_path(spark, f"current_{base}"), current, f"current_{base}")
+    table = StoredTable.create(spark, table_path or new_table_path(spark, f"current_{base}"), current, f"current_{base}")
     source = "sales" if feed == "fact_sales_monthly" else "forecast"
     orphan_rows(table.read(), source, wh).write.mode("errorifexists").parquet(
         orphans_path or new_table_path(spark, f"{base}_orphans")

@@ -27,7 +27,7 @@ from salescope.operators.lookup import join_facts
 from salescope.plans.sql_blocks import clamp_sql, pct_of_forecast_sql, with_blocks
 from salescope.session import new_table_path
 from salescope.sources.feeds import FEED_KEY, current_forecasts, current_sales
-from salescope.sources.tables import FiscalYearTable, snapshot
+from salescope.sources.tables import StoredTable, snapshot
 from salescope.sources.warehouse import Warehouse, open_warehouse
 
 ACT_EST_COLUMNS = ["date", "fiscal_year", "product_code", "customer_code", "sold_quantity", "forecast_quantity"]
@@ -67,11 +67,11 @@ def act_est_rows(wh: Warehouse, years: list[int] | None = None) -> DataFrame:
     return combine_actuals_forecasts(current_sales(wh, years), current_forecasts(wh, years))
 
 
-def store_act_est(spark: SparkSession, data_dir: str, table_path: str | None = None) -> FiscalYearTable:
-    """Build the act_est rows and store them partitioned by fiscal year."""
+def store_act_est(spark: SparkSession, data_dir: str, table_path: str | None = None) -> StoredTable:
+    """Build the act_est rows and store them partitioned by fiscal year and month."""
     wh = open_warehouse(spark, data_dir)
     path = table_path or new_table_path(spark, "act_est")
-    return FiscalYearTable.create(spark, path, act_est_rows(wh), "act_est")
+    return StoredTable.create(spark, path, act_est_rows(wh), "act_est")
 
 
 def build_act_est(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def act_est_for_year(spark: SparkSession, data_dir: str, fy: int = 2022, table_p
     table is built first.
     """
     if table_path:
-        table = FiscalYearTable(spark, table_path, _act_est_schema(spark))
+        table = StoredTable(spark, table_path, _act_est_schema(spark))
     else:
         table = store_act_est(spark, data_dir)
     return table.read([fy])

@@ -1,7 +1,8 @@
 """Rankings, shares and net-sales breakdowns.
 
-Every report here aggregates net sales rows (see
-:mod:`salescope.plans.waterfall`) and then ranks or shares the aggregate.
+Every report here ranks or shares sums of net sales rows (see
+:mod:`salescope.plans.waterfall`), which are added up per customer and product
+code before names, markets and regions are joined.
 Money sums are exact decimals; "millions" are the exact sum times 0.000001
 rounded half away from zero to two places, and shares computed from them use
 the rounded values. Names are compared as stored text, so customer codes
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from salescope.functions.money import millions_2dp, pct
 from salescope.operators.ranking import dense_rank_top, share_of_group, share_of_total, top_k
 from salescope.plans.sql_blocks import MLN, pct_sql, with_blocks
-from salescope.plans.waterfall import net_sales_rows
+from salescope.plans.waterfall import net_sales_by_codes, net_sales_rows
 from salescope.session import new_table_path
 from salescope.sources.feeds import current_sales
 from salescope.sources.tables import export_report
-from salescope.sources.warehouse import open_warehouse
+from salescope.sources.warehouse import Warehouse, open_warehouse
 
 
 def _sum_net(name: str = "net_sales") -> F.Column:
@@ -31,10 +32,14 @@ def _millions(rows: DataFrame, group: list[str]) -> DataFrame:
     return rows.groupBy(*group).agg(millions_2dp(F.sum("net_sales")).alias("net_sales_mln"))
 
 
+def _units_by_product(wh: Warehouse, fy: int) -> DataFrame:
+    return current_sales(wh, [fy]).groupBy("product_code").agg(F.sum("sold_quantity").alias("sold_quantity"))
+
+
 def top_markets_by_net_sales(spark: SparkSession, data_dir: str, fy: int = 2023, n: int = 5) -> DataFrame:
     """Top ``n`` markets by net sales in a fiscal year, in millions; ties by market name."""
     wh = open_warehouse(spark, data_dir)
-    per_market = _millions(net_sales_rows(wh, [fy]), ["market"])
+    per_market = _millions(net_sales_by_codes(wh, [fy]), ["market"])
     return top_k(per_market, [F.col("net_sales_mln").desc_nulls_last(), F.col("market")], n)
 
 
@@ -44,7 +49,7 @@ def top_customers_by_net_sales(
     """Top ``n`` customer names by net sales within one market (matched
     ignoring letter case) and fiscal year, in millions."""
     wh = open_warehouse(spark, data_dir)
-    rows = net_sales_rows(wh, [fy], customer_cols=("market", "customer"))
+    rows = net_sales_by_codes(wh, [fy], customer_cols=("market", "customer"))
     rows = rows.where(F.lower(F.col("market")) == F.lower(F.lit(market)))
     per_customer = _millions(rows, ["customer"])
     return top_k(per_customer, [F.col("net_sales_mln").desc_nulls_last(), F.col("customer")], n)
@@ -53,7 +58,7 @@ def top_customers_by_net_sales(
 def top_products_by_net_sales(spark: SparkSession, data_dir: str, fy: int = 2023, n: int = 5) -> DataFrame:
     """Top ``n`` product names by net sales, all variants and codes merged."""
     wh = open_warehouse(spark, data_dir)
-    per_product = _millions(net_sales_rows(wh, [fy], product_cols=("product",)), ["product"])
+    per_product = _millions(net_sales_by_codes(wh, [fy], product_cols=("product",)), ["product"])
     return top_k(per_product, [F.col("net_sales_mln").desc_nulls_last(), F.col("product")], n)
 
 
@@ -65,7 +70,7 @@ def customer_share_of_net_sales(
     charting (to ``csv_path`` or a fresh folder below the shared
     checkpoint folder)."""
     wh = open_warehouse(spark, data_dir)
-    per_customer = _millions(net_sales_rows(wh, [fy], customer_cols=("market", "customer")), ["customer"])
+    per_customer = _millions(net_sales_by_codes(wh, [fy], customer_cols=("market", "customer")), ["customer"])
     shared = share_of_total(per_customer, "net_sales_mln", "pct")
     order = [F.col("net_sales_mln").desc_nulls_last(), F.col("customer")]
     return export_report(shared, csv_path or new_table_path(spark, "customer_share_of_net_sales_csv"), order)
@@ -78,7 +83,7 @@ def customer_share_by_region(
     filled from the market where missing), by region then sales, also
     exported as CSV with a header row."""
     wh = open_warehouse(spark, data_dir)
-    rows = net_sales_rows(wh, [fy], customer_cols=("market", "customer", "region"))
+    rows = net_sales_by_codes(wh, [fy], customer_cols=("market", "customer", "region"))
     per = _millions(rows, ["region", "customer"])
     shared = share_of_group(per, ["region"], "net_sales_mln", "pct_contribution")
     report = shared.select("region", "customer", "net_sales_mln", "pct_contribution")
@@ -89,7 +94,7 @@ def customer_share_by_region(
 def top_products_per_division(spark: SparkSession, data_dir: str, fy: int = 2023, n: int = 5) -> DataFrame:
     """Top ``n`` product names per division by units sold; ties share a rank."""
     wh = open_warehouse(spark, data_dir)
-    sales = current_sales(wh, [fy]).join(wh.products().select("product_code", "division", "product"), "product_code")
+    sales = _units_by_product(wh, fy).join(wh.products().select("product_code", "division", "product"), "product_code")
     totals = sales.groupBy("division", "product").agg(
         F.sum("sold_quantity").cast("bigint").alias("total_sold_quantity")
     )
@@ -100,7 +105,7 @@ def top_markets_per_region(spark: SparkSession, data_dir: str, fy: int = 2023, n
     """Top ``n`` markets per region by gross sales of the sales that reach
     net sales; ties share a rank."""
     wh = open_warehouse(spark, data_dir)
-    rows = net_sales_rows(wh, [fy], customer_cols=("market", "region"))
+    rows = net_sales_by_codes(wh, [fy], customer_cols=("market", "region"))
     totals = rows.groupBy("region", "market").agg(
         F.sum("total_gross_price").cast("decimal(38,4)").alias("total_gross_sales")
     )
@@ -110,7 +115,7 @@ def top_markets_per_region(spark: SparkSession, data_dir: str, fy: int = 2023, n
 def top_customers_per_market(spark: SparkSession, data_dir: str, fy: int = 2023, n: int = 3) -> DataFrame:
     """Top ``n`` customer names in every market by exact net sales; ties share a rank."""
     wh = open_warehouse(spark, data_dir)
-    rows = net_sales_rows(wh, [fy], customer_cols=("market", "customer"))
+    rows = net_sales_by_codes(wh, [fy], customer_cols=("market", "customer"))
     totals = rows.groupBy("market", "customer").agg(_sum_net())
     return dense_rank_top(totals, ["market"], "net_sales", n, "rnk")
 
@@ -118,7 +123,7 @@ def top_customers_per_market(spark: SparkSession, data_dir: str, fy: int = 2023,
 def market_share_within_region(spark: SparkSession, data_dir: str, fy: int = 2023) -> DataFrame:
     """Each market's net sales and its percentage of its region's net sales."""
     wh = open_warehouse(spark, data_dir)
-    rows = net_sales_rows(wh, [fy], customer_cols=("market", "region"))
+    rows = net_sales_by_codes(wh, [fy], customer_cols=("market", "region"))
     totals = rows.groupBy("region", "market").agg(_sum_net())
     return share_of_group(totals, ["region"], "net_sales", "pct_of_region").select(
         "region", "market", "net_sales", "pct_of_region"
@@ -129,7 +134,7 @@ def variant_share_within_product(spark: SparkSession, data_dir: str, fy: int = 2
     """Units per product variant and each variant's percentage of its
     product name's units; a NULL variant is its own group."""
     wh = open_warehouse(spark, data_dir)
-    sales = current_sales(wh, [fy]).join(wh.products().select("product_code", "product", "variant"), "product_code")
+    sales = _units_by_product(wh, fy).join(wh.products().select("product_code", "product", "variant"), "product_code")
     totals = sales.groupBy("product", "variant").agg(F.sum("sold_quantity").cast("bigint").alias("sold_quantity"))
     return share_of_group(totals, ["product"], "sold_quantity", "share_pct").select(
         "product", "variant", "sold_quantity", "share_pct"
@@ -139,7 +144,7 @@ def variant_share_within_product(spark: SparkSession, data_dir: str, fy: int = 2
 def channel_net_sales_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales per channel and fiscal year, with each channel's percentage of the year."""
     wh = open_warehouse(spark, data_dir)
-    rows = net_sales_rows(wh, customer_cols=("market", "channel"))
+    rows = net_sales_by_codes(wh, customer_cols=("market", "channel"))
     totals = rows.groupBy("fiscal_year", "channel").agg(_sum_net())
     return share_of_group(totals, ["fiscal_year"], "net_sales", "pct_of_year").select(
         "fiscal_year", "channel", "net_sales", "pct_of_year"
@@ -150,7 +155,7 @@ def market_net_sales_growth(spark: SparkSession, data_dir: str, earlier: int = 2
     """Net sales of each market in two fiscal years and the growth between
     them, from one scan of both years and one aggregation."""
     wh = open_warehouse(spark, data_dir)
-    rows = net_sales_rows(wh, [earlier, later])
+    rows = net_sales_by_codes(wh, [earlier, later])
     zero = F.lit(0).cast("decimal(38,6)")
     sums = rows.groupBy("market").agg(
         F.coalesce(F.sum(F.when(F.col("fiscal_year") == earlier, F.col("net_sales"))).cast("decimal(38,6)"), zero).alias("net_sales_earlier"),
@@ -173,7 +178,7 @@ def monthly_net_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame
 def division_net_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and net sales per product division and fiscal year."""
     wh = open_warehouse(spark, data_dir)
-    rows = net_sales_rows(wh, product_cols=("division",))
+    rows = net_sales_by_codes(wh, product_cols=("division",))
     return rows.groupBy("division", "fiscal_year").agg(
         F.sum("sold_quantity").cast("bigint").alias("sold_quantity"), _sum_net()
     )
@@ -183,7 +188,7 @@ def net_sales_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales per platform (for example Brick & Mortar, E-Commerce) and
     fiscal year, with each platform's percentage of the year."""
     wh = open_warehouse(spark, data_dir)
-    rows = net_sales_rows(wh, customer_cols=("market", "platform"))
+    rows = net_sales_by_codes(wh, customer_cols=("market", "platform"))
     totals = rows.groupBy("fiscal_year", "platform").agg(_sum_net())
     return share_of_group(totals, ["fiscal_year"], "net_sales", "pct_of_year").select(
         "fiscal_year", "platform", "net_sales", "pct_of_year"

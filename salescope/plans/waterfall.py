@@ -21,7 +21,8 @@ they lack.
 
 Plan shape. The current-row aggregation already hash-partitions sales by
 (date, product, customer); the post-invoice deduction has exactly that key,
-so it is joined first and reuses the partitioning. Price and product are
+so it is joined first and reuses the partitioning. Reports that only need sums
+add up amounts per customer and product code before they join any dimension. Price and product are
 joined as base tables, so the planner's size check sees each one's real
 size: lookups under ``spark.sql.autoBroadcastJoinThreshold`` are broadcast,
 larger ones are joined by shuffle, with adaptive execution splitting the
@@ -90,26 +91,15 @@ def _years_filter(df: DataFrame, column: str, years: list[int] | None) -> DataFr
     return df.where(F.col(column).isin(list(years))) if years else df
 
 
-def priced_sales_rows(
-    wh: Warehouse,
-    years: list[int] | None = None,
-    *,
-    post_invoice: bool = False,
-    customer_cols=("market",),
-    product_cols=("product", "variant"),
-) -> DataFrame:
-    """Current sales joined to price, product, customer and pre-invoice discount.
+def deducted_sales(wh: Warehouse, sales: DataFrame, years: list[int] | None = None, *, post_invoice: bool = False) -> DataFrame:
+    """Current sales with their price, pre-invoice discount and amounts, but no dimension yet.
 
     With ``post_invoice`` the post-invoice deduction is joined too (first,
     on the key the sales are already partitioned by). Each lookup is joined
     as its own base table, so the planner sees its real size when deciding
     whether to broadcast it. Money columns are computed exactly at their
     narrow working widths (see :mod:`salescope.functions.money`).
-
-    ``region`` or ``sub_zone`` among ``customer_cols`` are filled from the
-    market dimension where the customer's own value is missing.
     """
-    sales = current_sales(wh, years).drop("loaded_at")
     if post_invoice:
         post = wh.table("fact_post_invoice_deductions")
         if years:
@@ -117,26 +107,50 @@ def priced_sales_rows(
         sales = join_facts(sales, post, list(FEED_KEY))
     prices = _years_filter(wh.table("fact_gross_price"), "fiscal_year", years)
     sales = sales.join(prices, ["product_code", "fiscal_year"])
-    sales = sales.join(wh.products().select("product_code", *product_cols), "product_code")
     discounts = _years_filter(wh.table("fact_pre_invoice_deductions"), "fiscal_year", years)
     sales = sales.join(discounts, ["customer_code", "fiscal_year"])
+    gross = times_quantity(F.col("gross_price"), F.col("sold_quantity"))
+    net_invoice = round_cents(after_discount(gross, F.col("pre_invoice_discount_pct"), GROSS)).cast(NET_INVOICE)
+    cols = {"total_gross_price": gross, "net_invoice_sales": net_invoice}
+    if post_invoice:
+        cols["net_sales"] = after_discount(net_invoice, F.col("post_invoice_discount_pct"), NET_INVOICE).cast(NET)
+    return sales.withColumns(cols)
+
+
+def with_dimensions(rows: DataFrame, wh: Warehouse, customer_cols=("market",), product_cols=("product", "variant")) -> DataFrame:
+    """Rows with columns of their product and customer; those that lack either drop out.
+
+    ``region`` or ``sub_zone`` among ``customer_cols`` are filled from the
+    market dimension where the customer's own value is missing.
+    """
+    rows = rows.join(wh.products().select("product_code", *product_cols), "product_code")
     fill = [c for c in customer_cols if c in ("region", "sub_zone")]
     plain = [c for c in customer_cols if c not in fill]
     if fill and "market" not in plain:
         plain.append("market")
-    sales = sales.join(wh.customers().select("customer_code", *plain, *fill), "customer_code")
+    rows = rows.join(wh.customers().select("customer_code", *plain, *fill), "customer_code")
     if fill:
         market_cols = wh.markets().select("market", *[F.col(c).alias(f"_market_{c}") for c in fill])
-        sales = join_lookup(sales, market_cols, "market", "left", bounded=True)
-        sales = sales.withColumns({c: F.coalesce(F.col(c), F.col(f"_market_{c}")) for c in fill}).drop(
+        rows = join_lookup(rows, market_cols, "market", "left", bounded=True)
+        rows = rows.withColumns({c: F.coalesce(F.col(c), F.col(f"_market_{c}")) for c in fill}).drop(
             *[f"_market_{c}" for c in fill]
         )
-    gross = times_quantity(F.col("gross_price"), F.col("sold_quantity"))
-    net_invoice = round_cents(after_discount(gross, F.col("pre_invoice_discount_pct"), GROSS)).cast(NET_INVOICE)
-    cols = {"total_gross_price": gross, "net_invoice_sales": net_invoice}
-    if post_invoice:
-        cols["net_sales"] = after_discount(net_invoice, F.col("post_invoice_discount_pct"), NET_INVOICE).cast(NET)
-    return sales.withColumns(cols)
+    return rows
+
+
+def priced_sales_rows(
+    wh: Warehouse,
+    years: list[int] | None = None,
+    *,
+    post_invoice: bool = False,
+    customer_cols=("market",),
+    product_cols=("product", "variant"),
+    sales: DataFrame | None = None,
+) -> DataFrame:
+    """Current sales (or the given ones) with their amounts and the columns of their product and customer."""
+    sales = current_sales(wh, years) if sales is None else sales
+    rows = deducted_sales(wh, sales.drop("loaded_at"), years, post_invoice=post_invoice)
+    return with_dimensions(rows, wh, customer_cols, product_cols)
 
 
 def with_costs(rows: DataFrame, wh: Warehouse, years: list[int] | None = None, *, marketing: bool = False) -> DataFrame:
@@ -177,13 +191,31 @@ def _out(rows: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def net_sales_rows(wh: Warehouse, years: list[int] | None = None, customer_cols=("market",), product_cols=("product", "variant")) -> DataFrame:
+def net_sales_rows(
+    wh: Warehouse, years: list[int] | None = None, customer_cols=("market",), product_cols=("product", "variant"), sales: DataFrame | None = None
+) -> DataFrame:
     """Net sales rows at working widths, for reports that aggregate them."""
     return priced_sales_rows(
-        wh, years, post_invoice=True, customer_cols=customer_cols, product_cols=product_cols
+        wh, years, post_invoice=True, customer_cols=customer_cols, product_cols=product_cols, sales=sales
     )
 
 
+def net_sales_by_codes(
+    wh: Warehouse, years: list[int] | None = None, customer_cols=("market",), product_cols=("product", "variant")
+) -> DataFrame:
+    """Net sales rows summed per fiscal year, customer code and product code.
+
+    For reports on names, markets or divisions: the dimensions are joined to
+    one row for each pair of codes instead of to every sale, so a dimension
+    too large to broadcast never causes a shuffle of single sales by its
+    skewed key. A sum of these sums equals that of the rows.
+    """
+    rows = deducted_sales(wh, current_sales(wh, years).drop("loaded_at"), years, post_invoice=True)
+    sums = [F.sum(c).alias(c) for c in ("sold_quantity", "total_gross_price", "net_sales")]
+    totals = rows.groupBy("fiscal_year", "customer_code", "product_code").agg(*sums)
+    return with_dimensions(totals, wh, customer_cols, product_cols)
+
+
 # -- registered jobs ----------------------------------------------------
 
 def sales_preinv_discount(

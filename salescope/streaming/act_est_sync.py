@@ -10,7 +10,7 @@ table has exactly one writer. Each micro-batch is folded into the table by
 * the table stores each side's winning version next to the quantity, so a
   version arriving late (an older ``loaded_at`` in a later file) loses to
   the stored one, and a replayed batch changes nothing;
-* only the fiscal years the batch touches are rewritten.
+* only the months the batch touches are rewritten.
 
 There is no watermark: a row for any month, however late, is applied.
 Progress lives in the query's checkpoint folder, so a stopped job resumes
@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.functions.fiscal import fiscal_year
-from salescope.sources.feeds import FEED_KEY, REQUIRED, fiscal_years_of, pack_version, unpack_version
-from salescope.sources.tables import FiscalYearTable
+from salescope.sources.feeds import FEED_KEY, REQUIRED, pack_version, unpack_version
+from salescope.sources.tables import StoredTable
 from salescope.sources.warehouse import SCHEMAS
 
 _VERSION = T.StructType([T.StructField("loaded_at", T.TimestampType()), T.StructField("quantity", T.LongType())])
@@ -62,7 +62,7 @@ def _as_struct(packed: Column) -> Column:
     return F.when(packed.isNotNull(), F.struct(loaded_at.alias("loaded_at"), quantity.alias("quantity")))
 
 
-def fold_batch(table: FiscalYearTable, batch: DataFrame) -> list[int]:
+def fold_batch(table: StoredTable, batch: DataFrame) -> list[tuple]:
     """Fold one micro-batch of (key, side, quantity, loaded_at) rows into the table."""
     version = pack_version(F.col("loaded_at"), F.col("quantity"))
     packed = batch.groupBy(*FEED_KEY).agg(
@@ -72,10 +72,10 @@ def fold_batch(table: FiscalYearTable, batch: DataFrame) -> list[int]:
     wins = packed.select(
         *FEED_KEY, _as_struct(F.col("_s")).alias("_s"), _as_struct(F.col("_f")).alias("_f")
     ).withColumn("fiscal_year", fiscal_year("date"))
-    touched = fiscal_years_of(batch)
+    touched = table.partitions_of(batch.select("date", fiscal_year("date").alias("fiscal_year")))
     if not touched:
         return []
-    old = table.read(touched)
+    old = table.read_partitions(touched)
     merged = old.join(wins.drop("fiscal_year"), list(FEED_KEY), "full")
     sold = F.greatest(F.col("sold_version"), F.col("_s"))
     fc = F.greatest(F.col("forecast_version"), F.col("_f"))
@@ -93,8 +93,8 @@ def fold_batch(table: FiscalYearTable, batch: DataFrame) -> list[int]:
         F.col("sold_version").cast(_VERSION),
         F.col("forecast_version").cast(_VERSION),
     )
-    table.replace_years(touched, merged)
-    return sorted(touched)
+    table.replace_partitions(touched, merged)
+    return touched
 
 
 def start_act_est_sync(
@@ -109,7 +109,7 @@ def start_act_est_sync(
     """Start the sync query; with ``available_now`` it stops once every file
     present at start has been applied (in batches of at most
     ``max_files_per_trigger`` files per feed)."""
-    table = FiscalYearTable.open_or_create(spark, table_path, SYNC_SCHEMA, "act_est_sync")
+    table = StoredTable.open_or_create(spark, table_path, SYNC_SCHEMA, "act_est_sync")
     rows = _feed_stream(spark, sales_folder, "fact_sales_monthly", "sales", max_files_per_trigger).unionByName(
         _feed_stream(spark, forecast_folder, "fact_forecast_monthly", "forecast", max_files_per_trigger)
     )

@@ -6,7 +6,7 @@ larger quantity, NULL lowest). The stored row keeps its ``loaded_at``, so
 comparing the stored version with the batch's winner decides the merge,
 whatever order the files come in and however the run is cut into batches.
 Rows missing a required column are appended to a quarantine folder. Only
-the fiscal years a batch touches are rewritten; progress lives in the
+the months a batch touches are rewritten; progress lives in the
 query's checkpoint, so a rerun with no new file changes nothing.
 """
 
@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.functions.fiscal import fiscal_year
-from salescope.sources.feeds import FEED_KEY, fiscal_years_of, latest_per_key, split_quarantine
-from salescope.sources.tables import FiscalYearTable
+from salescope.sources.feeds import FEED_KEY, latest_per_key, split_quarantine
+from salescope.sources.tables import StoredTable
 from salescope.sources.warehouse import SCHEMAS
 
 CURRENT_SALES_SCHEMA = T.StructType(
@@ -34,22 +34,22 @@ CURRENT_SALES_SCHEMA = T.StructType(
 )
 
 
-def merge_sales_batch(table: FiscalYearTable, batch: DataFrame, quarantine_path: str) -> list[int]:
-    """Merge one micro-batch of raw sales rows into the current sales table."""
+def merge_sales_batch(table: StoredTable, batch: DataFrame, quarantine_path: str) -> list[tuple]:
+    """Merge one micro-batch of raw sales rows into the current sales table; returns the months rewritten."""
     valid, rejected = split_quarantine(batch)
     rejected.write.mode("append").parquet(quarantine_path)
     wins = latest_per_key(valid, "sold_quantity")
-    touched = fiscal_years_of(valid)
+    touched = table.partitions_of(valid.select("date", fiscal_year("date").alias("fiscal_year")))
     if not touched:
         return []
-    old = table.read(touched).select(
+    old = table.read_partitions(touched).select(
         *FEED_KEY, F.struct(F.col("loaded_at"), F.col("sold_quantity")).alias("_old")
     )
     new = wins.select(*FEED_KEY, F.struct(F.col("loaded_at"), F.col("sold_quantity")).alias("_new"))
     merged = old.join(new, list(FEED_KEY), "full").select(
         *FEED_KEY, F.greatest(F.col("_old"), F.col("_new")).alias("_won")
     )
-    table.replace_years(
+    table.replace_partitions(
         touched,
         merged.select(
             "date",
@@ -60,7 +60,7 @@ def merge_sales_batch(table: FiscalYearTable, batch: DataFrame, quarantine_path:
             F.col("_won.loaded_at").alias("loaded_at"),
         ),
     )
-    return sorted(touched)
+    return touched
 
 
 def start_sales_load(
@@ -73,7 +73,7 @@ def start_sales_load(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the load query over the files of ``feed_folder``."""
-    table = FiscalYearTable.open_or_create(spark, table_path, CURRENT_SALES_SCHEMA, "current_sales_load")
+    table = StoredTable.open_or_create(spark, table_path, CURRENT_SALES_SCHEMA, "current_sales_load")
     rows = (
         spark.readStream.schema(SCHEMAS["fact_sales_monthly"])
         .option("maxFilesPerTrigger", max_files_per_trigger)

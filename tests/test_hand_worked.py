@@ -21,7 +21,7 @@ from salescope.plans import forecast as fc
 from salescope.plans import gross_sales as gs
 from salescope.plans import rankings as rk
 from salescope.plans import waterfall as wf
-from salescope.sources.tables import FiscalYearTable
+from salescope.sources.tables import StoredTable
 from salescope.sources.warehouse import SCHEMAS, open_warehouse
 
 D = dt.date
@@ -215,7 +215,7 @@ def test_row_loss_lists_every_stage(spark, warehouse):
 def test_marker_row_round_trip(spark, warehouse, scratch):
     """Insert a sale and a forecast for a new key, replay them, delete the key."""
     start = fc.act_est_rows(open_warehouse(spark, warehouse))
-    table = FiscalYearTable.create(spark, os.path.join(scratch, "marker_act_est"), start, "marker_act_est")
+    table = StoredTable.create(spark, os.path.join(scratch, "marker_act_est"), start, "marker_act_est")
     key = F.col("customer_code") == 99
     sale = spark.createDataFrame([(D(2030, 9, 1), None, "ZZ", 99, 89, T0)], SCHEMAS["fact_sales_monthly"])
     fcast = spark.createDataFrame([(D(2030, 9, 1), None, "ZZ", 99, 104, T0)], SCHEMAS["fact_forecast_monthly"])
