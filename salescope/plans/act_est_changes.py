@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from salescope.functions.fiscal import fiscal_year
 from salescope.plans.forecast import ACT_EST_COLUMNS, combine_actuals_forecasts
 from salescope.plans.sql_blocks import act_est_sql, current_rows_sql, with_blocks
+from salescope.operators.lookup import join_facts
 from salescope.session import new_table_path
-from salescope.sources.feeds import FEED_KEY, FEED_MEASURE, latest_per_key, split_quarantine
+from salescope.sources.current_tables import merge_versions, touched_months
+from salescope.sources.feeds import FEED_KEY, FEED_MEASURE, current_forecasts, current_sales, latest_per_key, split_quarantine
 from salescope.sources.tables import StoredTable
 from salescope.sources.warehouse import open_warehouse
 
@@ -44,17 +46,17 @@ def apply_batch(table: StoredTable, batch_rows: DataFrame, measure: str) -> list
     winners = latest_per_key(valid, measure).select(
         *FEED_KEY, "fiscal_year", F.coalesce(F.col(measure), F.lit(0)).cast("bigint").alias("_new")
     )
-    touched = table.partitions_of(valid.select("date", fiscal_year("date").alias("fiscal_year")))
+    touched = touched_months(table, valid)
     if not touched:
         return []
-    old = table.read_partitions(touched)
+    old = table.read_partitions(touched).withColumn("_stored", F.lit(True))
     merged = old.join(winners.drop("fiscal_year"), list(FEED_KEY), "full").select(
         "date",
         fiscal_year("date").alias("fiscal_year"),
         "product_code",
         "customer_code",
         F.coalesce(F.col("_new"), F.col(measure)).cast("bigint").alias(measure),
-        F.coalesce(F.col(other), F.lit(0)).cast("bigint").alias(other),
+        F.when(F.col("_stored"), F.col(other)).otherwise(F.lit(0)).cast("bigint").alias(other),
     )
     table.replace_partitions(touched, merged.select(*ACT_EST_COLUMNS))
     return touched
@@ -113,6 +115,73 @@ def delete_act_est_keys(
     return table.read()
 
 
+class InvalidDate(ValueError):
+    """A typed row's date text is no date of the calendar."""
+
+
+def typed_rows(rows: DataFrame, measure: str) -> DataFrame:
+    """Feed rows from typed ones: ``date`` as ISO text, ``product_code``, ``customer_code`` and ``measure``.
+
+    They count as loaded now. Raises :class:`InvalidDate` if a date text is
+    missing or no valid date, before anything is written.
+    """
+    dated = rows.withColumn("_date", F.when(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date("date", "yyyy-MM-dd")))
+    if wrong := dated.where(F.col("_date").isNull()).select("date").head(5):
+        raise InvalidDate(f"no valid dates: {', '.join(repr(r.date) for r in wrong)}")
+    loaded_at = F.lit(dt.datetime.now(UTC))
+    return dated.select(F.col("_date").alias("date"), "product_code", F.col("customer_code").cast("bigint"), F.col(measure).cast("bigint"), loaded_at.alias("loaded_at"))
+
+
+def insert_typed_rows(act_est: StoredTable, typed: list[tuple[StoredTable, DataFrame, str]]) -> None:
+    """Insert typed rows into stored feed tables and into the stored actuals-versus-forecast table.
+
+    ``typed`` lists, for each side, its table of current rows, the typed rows
+    and the name of their quantity. All date texts are checked before any
+    table changes.
+    """
+    checked = [(feed, typed_rows(rows, measure), measure) for feed, rows, measure in typed]
+    for feed, rows, measure in checked:
+        merge_versions(feed, rows, measure)
+        apply_batch(act_est, rows, measure)
+
+
+def fill_missing_quantities(act_est: StoredTable) -> None:
+    """Turn every NULL quantity of the stored table into 0; months without one are not rewritten."""
+    sides = list(SIDE_OF_MEASURE)
+    missing = F.col(sides[0]).isNull() | F.col(sides[1]).isNull()
+    act_est.update_where(missing, {side: F.coalesce(side, F.lit(0)) for side in sides})
+
+
+#: A sales row and a forecast row as a planner types them: date text, product, customer, quantity.
+TYPED_SALE = ("2030-09-01", "haha", 99, 89)
+TYPED_FORECAST = ("2030-09-01", "haha", 99, 104)
+
+
+def manual_act_est_changes(
+    spark: SparkSession, data_dir: str, sale: tuple = TYPED_SALE, forecast: tuple = TYPED_FORECAST, folder: str | None = None
+) -> DataFrame:
+    """Correct the stored actuals-versus-forecast table by hand: fill its
+    missing quantities, then type in a sale and a forecast.
+
+    The job stores the current sales, the current forecasts and their full
+    join (a side that a key lacks is NULL) below ``folder``, then changes all
+    three; returns the joined table.
+    """
+    wh = open_warehouse(spark, data_dir)
+    folder = folder or new_table_path(spark, "typed_changes")
+    sales = StoredTable.create(spark, f"{folder}/current_sales", current_sales(wh), "current_sales")
+    forecasts = StoredTable.create(spark, f"{folder}/current_forecasts", current_forecasts(wh), "current_forecasts")
+    joined = join_facts(sales.read().drop("fiscal_year", "loaded_at"), forecasts.read().drop("fiscal_year", "loaded_at"), list(FEED_KEY), "full")
+    act_est = StoredTable.create(spark, f"{folder}/act_est", joined.withColumn("fiscal_year", fiscal_year("date")).select(*ACT_EST_COLUMNS), "act_est")
+    fill_missing_quantities(act_est)
+    columns = "date string, product_code string, customer_code bigint"
+    insert_typed_rows(act_est, [
+        (sales, spark.createDataFrame([sale], f"{columns}, sold_quantity bigint"), "sold_quantity"),
+        (forecasts, spark.createDataFrame([forecast], f"{columns}, forecast_quantity bigint"), "forecast_quantity"),
+    ])
+    return act_est.read()
+
+
 # -- SQL statements of the same results, over the raw tables --------------
 
 _CUTOFF_SQL = "TIMESTAMPTZ '2023-01-01 00:00:00+00'"
@@ -134,3 +203,8 @@ DELETE_ACT_EST_KEYS_SQL = with_blocks(["act_est"], """
 SELECT date, fiscal_year, product_code, customer_code, sold_quantity, forecast_quantity
 FROM act_est WHERE NOT (customer_code = 8000000000 AND fiscal_year = 2024)
 """)
+
+MANUAL_ACT_EST_CHANGES_SQL = with_blocks(["act_est"], """
+SELECT date, fiscal_year, product_code, customer_code, sold_quantity, forecast_quantity FROM act_est
+UNION ALL SELECT DATE '2030-09-01', 2031, 'haha', 99, 89, 104
+""")

@@ -286,6 +286,31 @@ def forecast_accuracy_by_product(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast accuracy per fiscal year and by how many whole months before
+    its month the current forecast was loaded: 3 or more, 2, 1, or 0, which
+    includes loads during the month and after it.
+
+    Every current forecast counts once, also without a sale; sales without a
+    forecast are left out.
+    """
+    wh = open_warehouse(spark, data_dir)
+    sales = current_sales(wh).select(*FEED_KEY, "sold_quantity")
+    rows = join_facts(current_forecasts(wh), sales, list(FEED_KEY), "left")
+    month, loaded = F.trunc("date", "month"), F.unix_micros("loaded_at")
+
+    def ahead(months: int) -> F.Column:
+        return loaded <= F.unix_date(F.add_months(month, -months)).cast("long") * 86_400_000_000
+
+    horizon = F.when(ahead(3), 3).when(ahead(2), 2).when(ahead(1), 1).otherwise(0).cast("int")
+    rows = rows.select(
+        "fiscal_year", horizon.alias("horizon_months"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("sold_quantity", "forecast_quantity")]
+    )
+    sums = rows.groupBy("fiscal_year", "horizon_months").agg(F.count(F.lit(1)).alias("n_forecasts"), *error_sums())
+    acc = clamped_accuracy(pct_of_forecast(F.col("abs_error"), F.col("forecast_quantity")))
+    return sums.withColumn("forecast_accuracy_pct", acc)
+
+
 def _rolled_up_accuracy(rows: DataFrame, code: str, dimension: DataFrame, group: str) -> DataFrame:
     """Accuracy per dimension attribute: errors are summed per code first
     (map-side), the dimension is joined to one row per code, and the code
@@ -466,3 +491,21 @@ FROM (
   FROM act_est GROUP BY product_code, fiscal_year
 ) s
 """)
+
+FORECAST_ACCURACY_BY_HORIZON_SQL = with_blocks(
+    ["current_sales", "current_forecasts"],
+    f"""
+SELECT fiscal_year, horizon_months, COUNT(*) AS n_forecasts, CAST(SUM(sold) AS BIGINT) AS sold_quantity,
+       CAST(SUM(forecast) AS BIGINT) AS forecast_quantity, CAST(SUM(forecast - sold) AS BIGINT) AS net_error,
+       CAST(SUM(abs(forecast - sold)) AS BIGINT) AS abs_error,
+       {clamp_sql(pct_of_forecast_sql('SUM(abs(forecast - sold))', 'SUM(forecast)'), pct_of_forecast_sql('SUM(abs(forecast - sold))', 'SUM(forecast)'))} AS forecast_accuracy_pct
+FROM graded GROUP BY fiscal_year, horizon_months
+""",
+    extra=[("graded", """
+SELECT f.fiscal_year, COALESCE(s.sold_quantity, 0) AS sold, COALESCE(f.forecast_quantity, 0) AS forecast,
+       CASE WHEN f.loaded_at <= f.date - INTERVAL 3 MONTH THEN 3 WHEN f.loaded_at <= f.date - INTERVAL 2 MONTH THEN 2
+            WHEN f.loaded_at <= f.date - INTERVAL 1 MONTH THEN 1 ELSE 0 END AS horizon_months
+FROM current_forecasts f
+LEFT JOIN current_sales s ON s.date = f.date AND s.product_code = f.product_code AND s.customer_code = f.customer_code
+""")],
+)

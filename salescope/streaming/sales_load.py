@@ -13,12 +13,11 @@ query's checkpoint, so a rerun with no new file changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from salescope.functions.fiscal import fiscal_year
-from salescope.sources.feeds import FEED_KEY, latest_per_key, split_quarantine
+from salescope.sources.current_tables import merge_versions
+from salescope.sources.feeds import split_quarantine
 from salescope.sources.tables import StoredTable
 from salescope.sources.warehouse import SCHEMAS
 
@@ -38,29 +37,7 @@ def merge_sales_batch(table: StoredTable, batch: DataFrame, quarantine_path: str
     """Merge one micro-batch of raw sales rows into the current sales table; returns the months rewritten."""
     valid, rejected = split_quarantine(batch)
     rejected.write.mode("append").parquet(quarantine_path)
-    wins = latest_per_key(valid, "sold_quantity")
-    touched = table.partitions_of(valid.select("date", fiscal_year("date").alias("fiscal_year")))
-    if not touched:
-        return []
-    old = table.read_partitions(touched).select(
-        *FEED_KEY, F.struct(F.col("loaded_at"), F.col("sold_quantity")).alias("_old")
-    )
-    new = wins.select(*FEED_KEY, F.struct(F.col("loaded_at"), F.col("sold_quantity")).alias("_new"))
-    merged = old.join(new, list(FEED_KEY), "full").select(
-        *FEED_KEY, F.greatest(F.col("_old"), F.col("_new")).alias("_won")
-    )
-    table.replace_partitions(
-        touched,
-        merged.select(
-            "date",
-            fiscal_year("date").alias("fiscal_year"),
-            "product_code",
-            "customer_code",
-            F.col("_won.sold_quantity").alias("sold_quantity"),
-            F.col("_won.loaded_at").alias("loaded_at"),
-        ),
-    )
-    return touched
+    return merge_versions(table, valid, "sold_quantity")
 
 
 def start_sales_load(

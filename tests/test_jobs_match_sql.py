@@ -18,6 +18,7 @@ from salescope.plans import feed_quality as fq
 from salescope.plans import forecast as fc
 from salescope.plans import gross_sales as gs
 from salescope.plans import rankings as rk
+from salescope.plans import trends as tr
 from salescope.plans import waterfall as wf
 from tests.compare import duckdb_over, same_rows, spark_rows, sql_rows
 
@@ -85,6 +86,12 @@ CASES = {
     "forecast_accuracy_by_product": (fc.forecast_accuracy_by_product, fc.FORECAST_ACCURACY_BY_PRODUCT_SQL, False),
     "net_sales_by_platform": (rk.net_sales_by_platform, rk.NET_SALES_BY_PLATFORM_SQL, False),
     "division_profitability": (wf.division_profitability, wf.DIVISION_PROFITABILITY_SQL, False),
+    "forecast_accuracy_by_horizon": (fc.forecast_accuracy_by_horizon, fc.FORECAST_ACCURACY_BY_HORIZON_SQL, False),
+    "manual_act_est_changes": (ch.manual_act_est_changes, ch.MANUAL_ACT_EST_CHANGES_SQL, False),
+    "product_abc_classes": (tr.product_abc_classes, tr.PRODUCT_ABC_CLASSES_SQL, False),
+    "net_sales_bridge": (tr.net_sales_bridge, tr.NET_SALES_BRIDGE_SQL, False),
+    "customer_discount_trend": (tr.customer_discount_trend, tr.CUSTOMER_DISCOUNT_TREND_SQL, False),
+    "sales_restatement": (tr.sales_restatement, tr.SALES_RESTATEMENT_SQL, False),
     "customer_region_fill": (dm.customer_region_fill, dm.CUSTOMER_REGION_FILL_SQL, False),
     "market_region_mismatch": (dm.market_region_mismatch, dm.MARKET_REGION_MISMATCH_SQL, False),
     "distinct_dimension_values": (dm.distinct_dimension_values, dm.DISTINCT_DIMENSION_VALUES_SQL, False),
