@@ -44,6 +44,12 @@ def template(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), rf"(?<=#[\x20\x09-\x0D]?)(?:{UNITS.replace(' ', '|')})(?![\p{{L}}\p{{N}}])", "~")
 
 
+def bare(word: Column) -> Column:
+    """The word in lower case without punctuation at its ends, unless it has nothing else."""
+    inner = F.regexp_replace(F.lower(word), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+    return F.when(inner != "", inner).otherwise(word)
+
+
 def _windows(words: Column, width: int) -> Column:
     """Hash of each ``width`` words in a row."""
     starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1)).otherwise(F.array().cast("array<int>"))
@@ -77,12 +83,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_shar
     One row for each document and item: ``doc_id``, ``item_id``, ``share`` (of the item's windows found in one place), ``n_slots``
     (distinct values in its slots) and ``n_changed`` (those that the document replaced). An item is found if its share is at least
     ``least_share``, or if ``least_run`` of its words stand there in an unbroken row, however long the item is. Windows are
-    ``width`` words long. A shorter item is one window and is found by its very words only, in upper or lower case.
+    ``width`` words long. A shorter item is one window and is found by its very words only, whatever their case and the punctuation around them.
 
     Null or empty texts match nothing. Rows that repeat a doc_id are judged each on its own and reported once for each item,
     with the largest share. Other columns are ignored; empty tables give an empty result.
     """
-    items = benchmark.select(F.col("item_id"), F.trim(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")).where("text != ''").distinct()
+    items = benchmark.select(F.col("item_id"), F.btrim(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(" \t\n\v\f\r")).alias("text")).where("text != ''").distinct()
     items = items.withColumn("text", spaced(F.col("text")))
     items = items.select("item_id", F.split(template(F.col("text")), SPLIT).alias("shape"), F.split("text", SPLIT).alias("filled"))
     items = items.withColumn("width", F.least(F.size("shape"), F.lit(width)))
@@ -91,7 +97,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_shar
         lengths = [width]
 
     def compared(length: int, shape: str, words: str) -> Column:
-        return F.col(shape) if length == width else F.transform(words, F.lower)
+        return F.col(shape) if length == width else F.transform(words, bare)
 
     def item_windows(length: int) -> DataFrame:
         own = items.where(F.col("width") == length)
@@ -109,7 +115,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_shar
     def matches(length: int) -> DataFrame:
         own = texts.select("doc_id", "row", "words", F.posexplode(_windows(compared(length, "shape", "words"), length)).alias("at", "window"))
         found = own.join(known.where(F.col("length") == length), "window")
-        pairs = F.arrays_zip("asked", F.slice("words", F.col("at") + 1, length).alias("given"))
+        # The words of a shorter item are known to be the same but for case and punctuation.
+        given = F.slice("words", F.col("at") + 1, length) if length == width else F.col("asked")
+        pairs = F.arrays_zip("asked", given.alias("given"))
         slots = F.transform(pairs, lambda s, k: F.struct((F.col("item_at") + k).alias("place"), s["asked"].alias("asked"), s["given"].alias("given")))
         slots = F.filter(slots, lambda s: s["asked"].isNotNull())
         as_asked = F.forall(slots, lambda s: F.lower(s["asked"]) == F.lower(s["given"]))

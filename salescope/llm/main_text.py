@@ -34,7 +34,7 @@ BROADCAST_HOSTS = 500_000
 LONGEST_REPEAT = 12
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|head|title|iframe|select|button|textarea)\b.*?(?:</\1\s*>|$)"
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|title|iframe|select|button|textarea)\b(?:(?<=<svg)[^>]*/>|.*?(?:</\1\s*>|$))"
     r"|<[/!?]?[a-z](?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?:>|$)|<[/!?]?[a-z][^>]*(?:>|$)|[^<]+|<",
     re.S | re.I,
 )

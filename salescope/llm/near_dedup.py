@@ -12,15 +12,21 @@ sketches agree in a register about as often as the sets are similar.
 
 Within a bucket or group, members are compared with one pivot after another, and only members of different components are
 compared further: a group of thousands of copies costs a few passes over it, yet no link that would join two is missed.
+
+No task holds a large group. All members of a very large bucket count as linked at first. A group with more text than a task should
+hold is dealt over parts, and each part is confirmed on its own. Then, round by round, members that are not yet in their group's
+largest component are sent to all of its parts and compared with everything there: one of each component at first, then four
+times as many each round. For copies of one template a single round joins the parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.components import connected_components
@@ -33,8 +39,10 @@ REGISTERS = BANDS * BAND_ROWS
 BASE, RATE = 1.001, 20.0
 #: Sketches this much less similar than asked for (over four standard errors) are compared in full as well.
 MARGIN = 0.25
-#: Rows of a task that compares sketches or texts, on average.
+#: Rows of a task that compares sketches, on average; a bucket with more is not compared at this stage.
 BLOCK_ROWS = 50_000
+#: Shingles of a task that compares texts (some 30 bytes each with what is worked out from them).
+BLOCK_SHINGLES = 2_000_000
 
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -178,28 +186,35 @@ def _link_buckets(least: float):
     return link
 
 
+def _comparer(rows: pa.Table, width: int, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Tells which of some rows are linked with a given one, by their full sets of shingles."""
+    sets = [shingle_sets(part, width) for batch in rows.to_batches() for part in text_slices([batch])]
+    sizes = np.concatenate([np.diff(first) for _, first in sets])
+    _, shingles = np.unique(np.concatenate([own for own, _ in sets]), return_inverse=True)
+    first = np.concatenate(([0], np.cumsum(sizes)))
+    held = np.zeros(int(shingles.max()) + 1, np.int64)
+
+    def similar(k: int, others: np.ndarray) -> np.ndarray:
+        if not len(others):
+            return np.zeros(0, bool)
+        held[shingles[first[k] : first[k + 1]]] = 1
+        shared = np.add.reduceat(held[shingles], first[:-1])[others]
+        held[shingles[first[k] : first[k + 1]]] = 0
+        return 100 * shared >= percent * (sizes[others] + sizes[k] - shared)
+
+    return similar
+
+
 def _confirm(width: int, percent: int):
+    """All components of the parts in a task."""
+
     def confirm(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks().sort_by([("component", "ascending"), ("id", "ascending")])
-        group, ids = rows["component"].to_numpy(), rows["id"].to_numpy()
-        cuts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1], [True])))
+        rows = rows.combine_chunks().sort_by([("part", "ascending"), ("id", "ascending")])
+        part, ids = rows["part"].to_numpy(), rows["id"].to_numpy()
+        cuts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True])))
         a, b = [ids[:0]], [ids[:0]]
         for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-            sets = [shingle_sets(part, width) for batch in rows.slice(start, end - start).to_batches() for part in text_slices([batch])]
-            sizes = np.concatenate([np.diff(first) for _, first in sets])
-            _, shingles = np.unique(np.concatenate([own for own, _ in sets]), return_inverse=True)
-            first = np.concatenate(([0], np.cumsum(sizes)))
-            held = np.zeros(int(shingles.max()) + 1, np.int64)
-
-            def similar(k: int, others: np.ndarray, first=first, sizes=sizes, shingles=shingles, held=held) -> np.ndarray:
-                if not len(others):
-                    return np.zeros(0, bool)
-                held[shingles[first[k] : first[k + 1]]] = 1
-                shared = np.add.reduceat(held[shingles], first[:-1])[others]
-                held[shingles[first[k] : first[k + 1]]] = 0
-                return 100 * shared >= percent * (sizes[others] + sizes[k] - shared)
-
-            left, right = _links(ids[start:end], join_similar(end - start, similar))
+            left, right = _links(ids[start:end], join_similar(end - start, _comparer(rows.slice(start, end - start), width, percent)))
             a.append(left)
             b.append(right)
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
@@ -207,6 +222,49 @@ def _confirm(width: int, percent: int):
     return confirm
 
 
+def _ask(width: int, percent: int):
+    """The links between asking members and those of a part."""
+
+    def ask(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        ids, asking = rows["id"].to_numpy(), np.flatnonzero(rows["asks"].to_numpy())
+        similar, everyone = _comparer(rows, width, percent), np.arange(len(ids))
+        near = [everyone[similar(k, everyone)] for k in asking.tolist()]
+        return pa.table({"a": np.repeat(ids[asking], [len(found) for found in near]), "b": ids[np.concatenate([everyone[:0], *near])]})
+
+    return ask
+
+
+def _join_parts(members: DataFrame, docs: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
+    """``links`` with those between the parts of groups that lie in several ones.
+
+    Ends when nobody is left to ask: each member is in its group's largest component or has been compared with all others.
+    """
+    split = stored(members.where("parts > 1"), "split-groups")
+    if split.isEmpty():
+        return links
+    texts = stored(docs.select("row", "text").join(split.select("row", "id", "component", "part", F.lit(False).alias("asks")), "row").drop("row"), "split-texts")
+    asked = split.select("id").limit(0)
+    for turns in (4**k for k in count()):
+        now = split.join(connected_components(links).withColumnRenamed("component", "linked"), "id")
+        size = now.groupBy("component", "linked").count()
+        largest = size.groupBy("component").agg(F.max_by("linked", F.struct("count", "linked")).alias("linked"))
+        left = now.join(largest, ["component", "linked"], "left_anti").join(asked, "id", "left_anti")
+        turn = F.row_number().over(Window.partitionBy("component", "linked").orderBy("id"))
+        upto = F.sum("n_shingles").over(Window.partitionBy("component").orderBy("turn", "id"))
+        asking = left.withColumn("turn", turn).where(F.col("turn") <= turns).withColumn("upto", upto)
+        asking = asking.where(F.col("upto") - F.col("n_shingles") < BLOCK_SHINGLES)
+        asking = stored(asking.select("row", "id", "component", "parts"), "asking")
+        if asking.isEmpty():
+            return links
+        # The own part sees an asking member twice, which adds a link to itself.
+        guests = docs.select("row", "text").join(asking, "row")
+        guests = guests.select("text", "id", "component", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("asks"))
+        met = texts.join(asking.select("component").distinct(), "component", "left_semi").select(guests.columns).union(guests)
+        links = stored(links.union(met.groupBy("component", "part").applyInArrow(_ask(width, percent), "a long, b long").distinct()), "near-links")
+        asked = asked.union(asking.select("id"))
+
+
 def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
@@ -224,17 +282,26 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
     classes = linkable.groupBy("set1", "set2", "n_shingles").agg(F.min(F.struct("doc_id", "row", "sketch")).alias("first"))
     classes = stored(classes.select("set1", "set2", "n_shingles", F.col("first.doc_id").alias("id"), "first.row", "first.sketch"), "classes")
     buckets = classes.select("id", "sketch").mapInArrow(_buckets, "bucket long, id long")
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    met = stored(buckets.join(shared.select("bucket"), "bucket"), "buckets")
+    shared = buckets.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("id").alias("n")).where("least < most")
+    met = stored(buckets.join(shared.select("bucket", "least", "n"), "bucket"), "buckets")
     blocks = F.lit(met.count() // BLOCK_ROWS + 1)
     maybe = (
-        met.join(classes.select("id", "n_shingles", "sketch"), "id")
+        met.where(F.col("n") <= BLOCK_ROWS)
+        .select("bucket", "id")
+        .join(classes.select("id", "n_shingles", "sketch"), "id")
         .groupBy(F.pmod("bucket", blocks).alias("block"))
         .applyInArrow(_link_buckets(percent / 100 - MARGIN), "a long, b long")
+        .union(met.where(F.col("n") > BLOCK_ROWS).select("id", "least"))
     )
-    groups = connected_components(maybe).join(classes.select("id", "row"), "id")
-    members = docs.select("row", "text").join(groups, "row")
-    links = members.groupBy(F.pmod(F.xxhash64("component"), blocks).alias("block")).applyInArrow(_confirm(width, percent), "a long, b long")
+    groups = connected_components(maybe).join(classes.select("id", "row", "n_shingles"), "id")
+    parts = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
+    members = groups.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    members = stored(members, "groups")
+    blocks = F.lit((members.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES + 1)
+    part = F.xxhash64("component", "part")
+    links = docs.select("row", "text").join(members.select("row", "id", part.alias("part")), "row")
+    links = stored(links.groupBy(F.pmod("part", blocks).alias("block")).applyInArrow(_confirm(width, percent), "a long, b long"), "near-links")
+    links = _join_parts(members, docs, links, width, percent)
     found = connected_components(links).select("id", F.col("component").alias("linked"))
     found = classes.join(found, "id", "left").select("set1", "set2", "n_shingles", F.coalesce("linked", "id").alias("component_id"))
     found = stored(found, "components")

@@ -13,7 +13,7 @@ import pytest
 import sentencepiece
 
 from corpus_pipeline import drop_benchmark_leaks
-from salescope.llm import jobs
+from salescope.llm import jobs, near_dedup
 from salescope.llm.decontaminate import find_leaks
 from salescope.llm.exact_dedup import golomb_decode, golomb_encode, group_exact_copies
 from salescope.llm.line_dedup import drop_common_lines
@@ -113,7 +113,11 @@ def test_common_lines(corpus):
     assert rows(drop_common_lines(docs, batches=6)) == sorted(want)
 
 
-def test_near_copies(corpus):
+@pytest.mark.parametrize("block", [(50_000, 2_000_000), (20, 1500)])
+def test_near_copies(corpus, monkeypatch, block):
+    """Also when buckets and groups are larger than what a task compares at a time."""
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", block[0])
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block[1])
     docs, texts = corpus
     sets = []
     for _, t in texts:
@@ -225,6 +229,14 @@ def test_short_questions_leave_clean_documents(spark, scratch):
     assert [i for i, _ in rows(drop_benchmark_leaks(spark, docs, f"{scratch}/short-items"))] == [1, 2, 3, 5]
 
 
+def test_short_questions_are_found_in_quotation_marks(spark):
+    """Made-up items that end in white space, and quotes of them."""
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?\n"), (2, "\t... ?")], "item_id long, text string")
+    texts = [(1, 'She asked: "Who wrote Hamlet?"'), (2, "(who wrote Hamlet)"), (3, "Who wrote\nFaust? Hamlet?"), (4, "\nWho wrote Hamlet?")]
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), items)
+    assert rows(found.select("doc_id", "item_id", "n_changed")) == [(1, 1, 0), (2, 1, 0), (4, 1, 0)]
+
+
 def test_benchmark_leaks_match_search(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
@@ -265,6 +277,8 @@ def test_left_out_elements_end_without_end_tags():
         '<article><div><p class="promo">Buy</div>text</article><p>foot': "text",
         '<article><table><tr><td class="ad">Buy<table><tr><td>it</table>now<td>cell</table></article>': "cell",
         '<article><div class="ad"><div>Buy</div><p>it</div><h2 id="related-work">Related work</h2><section id="social-impact"><p>Impact</section></article>': "Related work\nImpact",
+        '<head><title>Title</title><meta name="x"><body><article><p>no end of the head</article>': "no end of the head",
+        '<article><p>before <svg class="share" viewBox="0 0 1 1"/> after<svg><text>icon</text></svg> it</article>': "before after it",
         '<article><p>text<section id="comments"><p>silly</section><div id="site-footer">foot</div></article>': "text",
     }
     assert {page: cut_text(page, "article") for page in pages} == pages
