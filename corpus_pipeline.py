@@ -2,6 +2,9 @@
 
 ``run(spark, folder)`` reads ``documents``, ``labels`` and ``benchmark`` from a folder of Parquet tables and returns the tokens
 of the documents that stay. Each stage takes ``(spark, docs, folder)``, and all but the last return the columns of ``docs``.
+
+Null and empty texts are harmless, equal to each other and without tokens, so one of them stays. Rows that repeat a doc_id with another
+text are judged together: they stay if one of them does. Further columns are kept. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,10 +21,9 @@ from salescope.llm.toxicity import drop_toxic
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id ``kept`` holds; a row that repeats another's doc_id and text goes."""
+    """The rows of ``docs`` whose doc_id ``kept`` holds."""
     kept = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-    return found.dropDuplicates(["doc_id", "text"])
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,8 +32,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of texts that differ in white space only."""
-    return _only(docs, group_exact_copies(docs).where("kept"))
+    """One document of each group of texts that differ in white space only; a row that repeats another's doc_id and text goes."""
+    return _only(docs, group_exact_copies(docs).where("kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
