@@ -219,14 +219,14 @@ def test_marker_row_round_trip(spark, warehouse, scratch):
     key = F.col("customer_code") == 99
     sale = spark.createDataFrame([(D(2030, 9, 1), None, "ZZ", 99, 89, T0)], SCHEMAS["fact_sales_monthly"])
     fcast = spark.createDataFrame([(D(2030, 9, 1), None, "ZZ", 99, 104, T0)], SCHEMAS["fact_forecast_monthly"])
-    assert ch.apply_batch(table, sale, "sold_quantity") == [2031]
+    assert ch.apply_batch(table, sale, "sold_quantity") == [(2031, D(2030, 9, 1))]
     assert rows(table.read().where(key).select("sold_quantity", "forecast_quantity")) == [(89, 0)]
     ch.apply_batch(table, fcast, "forecast_quantity")
     ch.apply_batch(table, sale, "sold_quantity")
     ch.apply_batch(table, fcast, "forecast_quantity")
     assert rows(table.read().where(key).select("fiscal_year", "sold_quantity", "forecast_quantity")) == [(2031, 89, 104)]
     assert 2031 in table.years()
-    assert table.delete_where(key) == [2031]
+    assert table.delete_where(key) == [(2031, D(2030, 9, 1))]
     assert table.read().where(key).count() == 0
     assert 2031 not in table.years()
     assert not os.path.exists(os.path.join(table.path, "fiscal_year=2031"))
