@@ -188,10 +188,18 @@ class StoredTable:
         data_cols = ", ".join(
             f"CAST(NULL AS {_sql_type(f.dataType)}) AS `{f.name}`" for f in self.schema.fields if f.name not in self.partitions
         )
-        for values in {tuple(values) for values in named} - present:
+        emptied = {tuple(values) for values in named} - present
+        for values in emptied:
             spec = ", ".join(f"`{name}` = '{value}'" for name, value in zip(self.partitions, values, strict=True))
             self.spark.sql(f"INSERT OVERWRITE TABLE `{self.name}` PARTITION ({spec}) SELECT {data_cols} FROM range(0)")
             self.spark.sql(f"ALTER TABLE `{self.name}` DROP IF EXISTS PARTITION ({spec})")
+        if len(self.partitions) > 1:
+            # A year that has lost its last month goes as well.
+            for year in {int(values[0]) for values in emptied} - set(self.years()):
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE `{self.name}` PARTITION (`fiscal_year` = {year}, `date`) "
+                    f"SELECT {data_cols}, CAST(NULL AS DATE) AS `date` FROM range(0)"
+                )
         self.spark.catalog.refreshTable(self.name)
 
     def delete_where(self, condition: Column) -> list[tuple]:
