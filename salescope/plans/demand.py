@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from salescope.operators.lookup import join_facts
 from salescope.plans.forecast import combine_actuals_forecasts
 from salescope.sources.feeds import FEED_KEY, current_forecasts, current_sales, latest_per_key, split_quarantine
+from salescope.sources.tables import snapshot
 from salescope.sources.warehouse import open_warehouse
 
 PAIR = ("product_code", "customer_code")
-#: Months that a forecast covers, and years of sales that the seasonal index is taken from.
+#: Months that a forecast covers, and years of sales that it is made from.
 HORIZON, SEASON_YEARS = 4, 3
 
 
@@ -62,9 +63,8 @@ def pair_levels(sales: DataFrame, cutoff: int, season: tuple[float, ...]) -> Dat
 
 
 def fit_demand(sales: DataFrame, cutoff: int) -> DemandModel:
-    """Fit a model on sales rows (the pair, ``month`` and ``units``) before month ``cutoff``."""
-    window = sales.where((F.col("month") < cutoff) & (F.col("month") >= cutoff - 12 * SEASON_YEARS))
-    totals = dict(window.groupBy((F.col("month") % 12).alias("m")).agg(F.sum("units").cast("double")).collect())
+    """Fit a model on the sales rows (the pair, ``month`` and ``units``) of some whole years before month ``cutoff``."""
+    totals = dict(sales.groupBy((F.col("month") % 12).alias("m")).agg(F.sum("units").cast("double")).collect())
     mean = sum(totals.values()) / 12
     # A month that never sold anything has no index to divide by; a small one stands for it.
     season = tuple(max(totals.get(m, 0.0) / mean, 0.05) if mean > 0 else 1.0 for m in range(12))
@@ -85,8 +85,11 @@ def demand_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.dat
     prediction. ``cutoff`` is the first day of a month.
     """
     wh = open_warehouse(spark, data_dir)
-    raw, _ = split_quarantine(wh.table("fact_sales_monthly").where(F.col("date") < F.lit(cutoff)))
+    seasons = F.col("date").between(F.lit(cutoff.replace(year=cutoff.year - SEASON_YEARS)), F.lit(cutoff - dt.timedelta(days=1)))
+    raw, _ = split_quarantine(wh.table("fact_sales_monthly").where(seasons))
     past = latest_per_key(raw, "sold_quantity").select(*PAIR, _month("date").alias("month"), F.coalesce("sold_quantity", F.lit(0)).alias("units"))
+    # The fit and the forecast read these rows several times, so the current ones are picked once.
+    past = snapshot(past)
     first = _months(cutoff)
     model = fit_demand(past, first)
     months = [dt.date((first + k) // 12, (first + k) % 12 + 1, 1) for k in range(HORIZON)]
