@@ -269,6 +269,24 @@ def test_articles_keep_what_is_around_their_inner_container():
     assert [text[0], text[1], text[-1], len(text)] == ["a title", "a lead", "a end", 4]
 
 
+def test_a_rare_template_of_a_large_host_has_its_own_article(spark):
+    """Made-up pages: one in twenty comes from another template, and one page is the only one of its kind."""
+    usual = '<body class="id-{0}"><div class="links">Home</div><div class="post" id="post-{0}"><p>{1}</p></div><div class="tail">end</div></body>'
+    rare = '<body><div class="tail">Rare</div><div class="recipe"><h1>{0}</h1><div class="steps"><p>{1}</p><p>{1} again</p></div></div><div class="links">Home</div></body>'
+    alone = '<body><div class="links">Home</div><div class="box">Box</div><div class="post" id="post-{0}"><p>{1}</p></div></body>'
+    pages = [(k, "https://big.example/", (rare if k % 20 == 7 else usual).format(k, f"text {k}")) for k in range(400)] + [(400, "https://big.example/", alone.format(1, "text 400"))]
+    want = [(k, f"{k}\ntext {k}\ntext {k} again" if k % 20 == 7 and k < 400 else f"text {k}") for k in range(401)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert rows(extract_main_text(table.repartition(7)).select("page_id", "text")) == want
+
+
+def test_long_pages_of_many_containers_keep_their_text(spark):
+    """Made-up pages with thousands of sections, each with a comment below."""
+    page = "<body><main>" + "".join(f'<section><p>{{0}} {k}</p></section><p class="comment">no' for k in range(3000)) + "</main></body>"
+    table = spark.createDataFrame([(k, "https://long.example", page.format(name)) for k, name in enumerate("ab")], "page_id long, url string, html string")
+    assert rows(extract_main_text(table).select("page_id", "text")) == [(i, "\n".join(f"{name} {k}" for k in range(3000))) for i, name in enumerate("ab")]
+
+
 def test_left_out_elements_end_without_end_tags():
     """Made-up pages with unclosed adverts, and with ids that are made from titles."""
     pages = {
