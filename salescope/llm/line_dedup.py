@@ -119,7 +119,7 @@ def _keep_lines(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def drop_common_lines(docs: DataFrame, min_points: int = 20, min_documents: int = 3, batches: int = 3) -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_points: int = 20, min_documents: int = 3, batches: int = FAN_OUT + 1) -> DataFrame:
     """``doc_id``, the ``text`` that is left, ``n_lines`` (before) and ``n_dropped`` for each row of ``docs``.
 
     A line's key is the line without white space at its ends and with A-Z in lower case. Keys of at least ``min_points`` code
@@ -127,7 +127,8 @@ def drop_common_lines(docs: DataFrame, min_points: int = 20, min_documents: int
 
     A null or empty text is one empty line. Each row counts as a document, also where rows repeat a doc_id; a null doc_id
     counts as smaller than any other. Other columns are ignored, and an empty table gives an empty result. ``batches`` is
-    how many parts of the corpus go through the store one after another; it changes no result.
+    how many parts of the corpus go through the store one after another, by default enough for runs to be merged; it changes
+    no result.
     """
     spark, docs = docs.sparkSession, keyed(docs)
     folder = f"{checkpoint_dir(spark)}/lines-{uuid.uuid4().hex[:12]}"
