@@ -23,8 +23,8 @@ from salescope.operators.lookup import join_facts
 from salescope.session import new_table_path
 from salescope.sources.current_tables import merge_versions, touched_months
 from salescope.sources.feeds import FEED_KEY, FEED_MEASURE, current_forecasts, current_sales, latest_per_key, split_quarantine
-from salescope.sources.tables import StoredTable
-from salescope.sources.warehouse import open_warehouse
+from salescope.sources.tables import StoredTable, snapshot
+from salescope.sources.warehouse import Warehouse, open_warehouse
 
 UTC = dt.timezone.utc
 #: Default split between the starting table and the applied batch.
@@ -152,6 +152,35 @@ def fill_missing_quantities(act_est: StoredTable) -> None:
     act_est.update_where(missing, {side: F.coalesce(side, F.lit(0)) for side in sides})
 
 
+def repair_act_est(table: StoredTable, wh: Warehouse) -> DataFrame:
+    """Make a stored actuals-versus-forecast table equal to its feeds again.
+
+    Missed loads and rows deleted at the source let the table drift. Returns
+    one row per key that differed, with the action taken ('insert', 'update'
+    or 'delete') and the quantities before and after it. Only months with a
+    difference are rewritten, and one that the repair leaves empty is
+    removed. A repaired table has no differences, so a second run changes nothing.
+    """
+    sides = list(SIDE_OF_MEASURE)
+    stored = table.read().select(*FEED_KEY, *[F.col(side).alias(f"stored_{side}") for side in sides], F.lit(True).alias("_stored"))
+    found = combine_actuals_forecasts(current_sales(wh), current_forecasts(wh)).drop("fiscal_year").withColumn("_found", F.lit(True))
+    both = join_facts(found, stored, list(FEED_KEY), "full")
+    action = F.when(F.col("_stored").isNull(), "insert").when(F.col("_found").isNull(), "delete").otherwise("update")
+    same = F.lit(True)
+    for side in sides:
+        same &= F.col(side).eqNullSafe(F.col(f"stored_{side}"))
+    # A key that only one side has differs even if its quantities are missing.
+    same &= F.col("_stored").isNotNull() & F.col("_found").isNotNull()
+    drift = both.where(~same).withColumn("action", action).withColumn("fiscal_year", fiscal_year("date"))
+    drift = snapshot(drift.select("date", "fiscal_year", "product_code", "customer_code", "action", *[f"stored_{side}" for side in sides], *sides))
+    touched = table.partitions_of(drift)
+    if touched:
+        months = F.col("date").isin([month for _, month in touched])
+        right = combine_actuals_forecasts(current_sales(wh).where(months), current_forecasts(wh).where(months))
+        table.replace_partitions(touched, right.select(*ACT_EST_COLUMNS))
+    return drift
+
+
 #: A sales row and a forecast row as a planner types them: date text, product, customer, quantity.
 TYPED_SALE = ("2030-09-01", "haha", 99, 89)
 TYPED_FORECAST = ("2030-09-01", "haha", 99, 104)

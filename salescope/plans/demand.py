@@ -1,4 +1,4 @@
-"""A demand forecast fitted on past sales.
+"""A demand forecast fitted on past sales, and ranges for the planners' forecasts.
 
 Each product and customer has a *level*: the units of the last twelve
 months, divided by what a seasonal index says of the months since its first
@@ -10,6 +10,10 @@ whose outcome is known by now.
 
 Everything is one aggregation per product and customer; only the two dozen
 numbers of the model reach the driver.
+
+``forecast_ranges`` learns from a year of forecasts how far sales miss them.
+Small forecasts miss by a larger part than big ones, so misses are learned
+for each order of magnitude.
 """
 
 from __future__ import annotations
@@ -104,3 +108,53 @@ def demand_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.dat
     known = combine_actuals_forecasts(ahead(current_sales(wh)), ahead(current_forecasts(wh))).drop("fiscal_year")
     found = join_facts(predicted, known, list(FEED_KEY), "left")
     return found.select(*FEED_KEY, "predicted_quantity", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("sold_quantity", "forecast_quantity")])
+
+
+def _magnitude(forecast: Column) -> Column:
+    """The power of two below a forecast; -1 for one of nothing."""
+    return F.when(forecast < 1, -1).otherwise(F.floor(F.log2(forecast.cast("double")))).cast("int")
+
+
+def fit_ranges(past: DataFrame, low: float, high: float) -> dict[int | None, tuple[float, float]]:
+    """Between which multiples of a forecast sales lay, for each magnitude with at least 30 forecasts; ``None`` holds those of all.
+
+    A forecast of nothing counts as one unit, so its multiples are units.
+    """
+    multiple = F.col("sold_quantity") / F.greatest("forecast_quantity", F.lit(1))
+    misses = past.select(_magnitude(F.col("forecast_quantity")).alias("magnitude"), multiple.alias("multiple"))
+    quantiles = F.percentile_approx("multiple", F.array(F.lit(low), F.lit(high)), 10_000)
+    learned = misses.rollup("magnitude").agg(F.count(F.lit(1)).alias("n"), quantiles.alias("q")).collect()
+    # Without any past forecast, a range reaches from nothing to twice the forecast.
+    return {None: (0.0, 2.0)} | {r.magnitude: (max(r.q[0], 0.0), max(r.q[1], 0.0)) for r in learned if r.q and (r.n >= 30 or r.magnitude is None)}
+
+
+def forecast_ranges(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2023, 9, 1), low: float = 0.03, high: float = 0.96
+) -> DataFrame:
+    """Each planners' forecast of the four months from ``cutoff`` on, with a range that sales should hit nine times in ten.
+
+    The range is cut from the twelve months before ``cutoff``: below it lay
+    the part ``low`` of sales, above it all but ``high``. Later sales stand
+    beside the range and never influence it.
+    """
+    wh, first = open_warehouse(spark, data_dir), _months(cutoff)
+    end = dt.date((first + HORIZON) // 12, (first + HORIZON) % 12 + 1, 1)
+
+    def forecasts_with_sales(start: dt.date, until: dt.date) -> DataFrame:
+        dated = (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(until))
+        sales = current_sales(wh).where(dated).select(*FEED_KEY, "sold_quantity")
+        rows = join_facts(current_forecasts(wh).where(dated).select(*FEED_KEY, "forecast_quantity"), sales, list(FEED_KEY), "left")
+        return rows.select(*FEED_KEY, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("forecast_quantity", "sold_quantity")])
+
+    bounds = fit_ranges(forecasts_with_sales(cutoff.replace(year=cutoff.year - 1), cutoff), low, high)
+    usual = bounds.pop(None)
+    rows = forecasts_with_sales(cutoff, end)
+    magnitude, units = _magnitude(F.col("forecast_quantity")), F.greatest("forecast_quantity", F.lit(1))
+
+    def bound(side: int) -> Column:
+        multiple = F.lit(usual[side])
+        for known, sides in bounds.items():
+            multiple = F.when(magnitude == known, sides[side]).otherwise(multiple)
+        return units * multiple
+
+    return rows.select(*FEED_KEY, "forecast_quantity", bound(0).alias("low_quantity"), bound(1).alias("high_quantity"), "sold_quantity")

@@ -85,6 +85,30 @@ def customer_name_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: Unicode white space, no-break spaces included, as a character class.
+SPACE = r"[\x{9}-\x{d}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One customer for all codes whose names differ only in letter case or white space.
+
+    ``master_code`` is the customer's lowest code and ``master_name`` the
+    spelling that most of its codes have, without surplus white space. A
+    name that is empty or missing says nothing, so such a code stands alone.
+    Codes are counted per spelling before they are put together.
+    """
+    clean = F.btrim(F.regexp_replace(F.coalesce("customer", F.lit("")), f"{SPACE}+", " "))
+    customers = open_warehouse(spark, data_dir).customers().select("customer_code", "customer", clean.alias("_clean"))
+    # No clean name starts with a space, so these keys never meet a name.
+    alone = F.concat(F.lit(" "), F.col("customer_code").cast("string"))
+    customers = customers.withColumn("_key", F.when(F.col("_clean") == "", alone).otherwise(F.lower("_clean")))
+    spellings = customers.groupBy("_key", "_clean").agg(F.count(F.lit(1)).alias("n"), F.min("customer_code").alias("code"))
+    masters = spellings.groupBy("_key").agg(
+        F.min("code").alias("master_code"), F.min(F.struct(-F.col("n"), F.col("_clean")))["_clean"].alias("master_name"), F.sum("n").alias("n_codes")
+    )
+    return customers.join(masters, "_key").select("customer_code", "customer", "master_code", "master_name", "n_codes")
+
+
 def _valid_dates(wh: Warehouse, table: str) -> DataFrame:
     df = wh.table(table)
     for c in REQUIRED:
@@ -144,6 +168,15 @@ FROM (
 ) v WHERE value IS NOT NULL GROUP BY attribute, value
 """
 
+CUSTOMER_MASTER_SQL = rf"""
+WITH named AS (SELECT *, trim(regexp_replace(COALESCE(customer, ''), '{SPACE}+', ' ', 'g')) AS clean FROM dim_customer),
+keyed AS (SELECT *, CASE WHEN clean = '' THEN ' ' || customer_code ELSE lower(clean) END AS key FROM named)
+SELECT customer_code, customer, (SELECT MIN(o.customer_code) FROM keyed o WHERE o.key = k.key) AS master_code,
+       (SELECT o.clean FROM keyed o WHERE o.key = k.key GROUP BY o.clean ORDER BY COUNT(*) DESC, o.clean LIMIT 1) AS master_name,
+       (SELECT COUNT(*) FROM keyed o WHERE o.key = k.key) AS n_codes
+FROM keyed k
+"""
+
 CUSTOMER_NAME_CODES_SQL = """
 SELECT customer, CAST(COUNT(customer_code) AS BIGINT) AS n_codes, CAST(COUNT(DISTINCT market) AS BIGINT) AS n_markets
 FROM dim_customer GROUP BY customer HAVING COUNT(customer_code) >= 2

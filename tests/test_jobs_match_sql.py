@@ -17,6 +17,7 @@ from salescope.plans import dimensions as dm
 from salescope.plans import feed_quality as fq
 from salescope.plans import forecast as fc
 from salescope.plans import gross_sales as gs
+from salescope.plans import purchases as pu
 from salescope.plans import rankings as rk
 from salescope.plans import trends as tr
 from salescope.plans import waterfall as wf
@@ -92,6 +93,11 @@ CASES = {
     "net_sales_bridge": (tr.net_sales_bridge, tr.NET_SALES_BRIDGE_SQL, False),
     "customer_discount_trend": (tr.customer_discount_trend, tr.CUSTOMER_DISCOUNT_TREND_SQL, False),
     "sales_restatement": (tr.sales_restatement, tr.SALES_RESTATEMENT_SQL, False),
+    "fiscal_year_outlook": (pu.fiscal_year_outlook, pu.FISCAL_YEAR_OUTLOOK_SQL, False),
+    "lapsed_purchases": (pu.lapsed_purchases, pu.LAPSED_PURCHASES_SQL, False),
+    "products_bought_together": (pu.products_bought_together, pu.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    "implausible_sales": (pu.implausible_sales, pu.IMPLAUSIBLE_SALES_SQL, False),
+    "customer_master": (dm.customer_master, dm.CUSTOMER_MASTER_SQL, False),
     "customer_region_fill": (dm.customer_region_fill, dm.CUSTOMER_REGION_FILL_SQL, False),
     "market_region_mismatch": (dm.market_region_mismatch, dm.MARKET_REGION_MISMATCH_SQL, False),
     "distinct_dimension_values": (dm.distinct_dimension_values, dm.DISTINCT_DIMENSION_VALUES_SQL, False),
