@@ -17,6 +17,8 @@ from salescope.llm.merges import SPACE, MergeModel
 
 #: Distinct parts whose counts a worker remembers; a full memory starts anew, which changes no result.
 REMEMBERED = 400_000
+#: Longest part that is remembered. Long ones, as in text without spaces, seldom come again and could fill the memory.
+LONGEST_REMEMBERED = 64
 
 
 class Counts(dict):
@@ -30,7 +32,9 @@ class Counts(dict):
             self.clear()
         size, known = self.model.symbols(part), self.model.ids
         more = sum(len(c.encode()) - 1 for c, n in zip(part, size, strict=True) if n == 1 and c not in known)
-        count = self[part] = len(size) - size.count(0) + more
+        count = len(size) - size.count(0) + more
+        if len(part) <= LONGEST_REMEMBERED:
+            self[part] = count
         return count
 
     def of(self, text: str) -> int:

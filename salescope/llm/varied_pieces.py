@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.llm.merges import LITERAL, SPACE, MergeModel
+from salescope.llm.token_counts import LONGEST_REMEMBERED
 
 #: Codes that a worker remembers. The half that was asked for last stays when the memory is full, so common words are coded
 #: once; no result depends on it.
@@ -66,9 +67,10 @@ class Codes(dict):
         if code is None:
             left = iter(draws) if draws is not None else None
             code = self.code(part, left)
-            if code is not None and draws:
+            if code is not None and draws and len(part) <= LONGEST_REMEMBERED:
                 self[part, draws[: len(draws) - length_hint(left)]] = code
-        self[asked] = code
+        if len(part) <= LONGEST_REMEMBERED:
+            self[asked] = code
         return code
 
     def code(self, part: str, draws: Iterator[int] | None) -> bytes | None:
