@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.money import pct
@@ -98,24 +98,51 @@ def products_bought_together(spark: SparkSession, data_dir: str, fiscal_year: in
     ``lift`` is how many times more customers buy both than if the two were
     bought independently. Names with fewer than ``least_common`` customers
     can't be in any pair that counts, so they are left out before names are
-    paired. A customer has at most one row for each name then, and pairs are
-    counted within tasks before they are shuffled.
+    paired. A pair that counts has more common customers than the
+    ``least_common - 1`` largest ones, so some other customer buys both as well.
+    What the largest customers buy is therefore not paired but looked up for
+    the pairs that others make: each name says in its bits who of them buys it.
     """
     wh = open_warehouse(spark, data_dir)
     codes = current_sales(wh, [fiscal_year]).groupBy(*PAIR).agg(F.sum("sold_quantity").alias("units"))
     bought = codes.join(wh.products().select("product_code", "product"), "product_code").groupBy("customer_code", "product").agg(F.sum("units").alias("units"))
     bought = snapshot(bought.where(F.col("units") > 0).select("customer_code", "product"))
-    buyers = bought.groupBy("product").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_common)
     n_all = bought.select("customer_code").distinct().count()
-    known = bought.join(buyers, "product")
-    one, other = [known.select("customer_code", F.col("product").alias(f"product_{k}"), F.col("n").alias(f"n_customers_{k}")) for k in "ab"]
-    pairs = one.join(other, "customer_code").where(F.col("product_a") < F.col("product_b"))
-    pairs = pairs.groupBy("product_a", "product_b", "n_customers_a", "n_customers_b").agg(F.count(F.lit(1)).alias("n_both"))
+    largest = bought.groupBy("customer_code").count().orderBy(F.desc("count"), "customer_code").limit(min(least_common - 1, 63))
+    largest = [row.customer_code for row in largest.collect()]
+    bits = [F.when(F.col("customer_code") == code, F.lit(1 << at)) for at, code in enumerate(largest)]
+    names = bought.groupBy("product").agg(F.count(F.lit(1)).alias("n_customers"), F.sum(F.coalesce(*bits, F.lit(0)).cast("bigint")).alias("largest"))
+    # Numbers in the order of the names stand for them while they are paired.
+    names = snapshot(names.where(F.col("n_customers") >= least_common).orderBy("product").withColumn("name", F.monotonically_increasing_id()))
+    others = bought.where(~F.col("customer_code").isin(largest)).join(names, "product").select("customer_code", "name", "largest")
+    pairs = _pairs_within_customers(others).groupBy("name_a", "name_b", "n_largest").agg(F.count(F.lit(1)).alias("n_others"))
+    pairs = pairs.withColumn("n_both", F.col("n_others") + F.col("n_largest")).where(F.col("n_both") >= least_common)
+    for k in "ab":
+        named = names.select(F.col("name").alias(f"name_{k}"), F.col("product").alias(f"product_{k}"), F.col("n_customers").alias(f"n_customers_{k}"))
+        pairs = pairs.join(named, f"name_{k}")
     together, by_chance = F.col("n_both") * F.lit(n_all), F.col("n_customers_a") * F.col("n_customers_b")
-    pairs = pairs.where((F.col("n_both") >= least_common) & (together > by_chance)).withColumn("lift", together.cast("double") / by_chance)
+    pairs = pairs.where(together > by_chance).withColumn("lift", together.cast("double") / by_chance)
     return pairs.select("product_a", "product_b", "n_customers_a", "n_customers_b", "n_both", "lift")
 
 
+def _pairs_within_customers(rows: DataFrame, part: int = 1000) -> DataFrame:
+    """Each pair of names that a customer buys, once per customer, and how many of the largest customers buy both.
+
+    A customer's names are cut into parts of ``part`` names, and every two
+    parts meet under a key of their own, so a long list is paired by many tasks.
+    The number of tasks is set, as few bytes of names make very many pairs.
+    """
+    tasks, cell = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["customer_code", "part_a", "part_b"]
+    listed = Window.partitionBy("customer_code")
+    at = F.floor((F.row_number().over(listed.orderBy("name")) - 1) / part).cast("int")
+    last = F.floor((F.count(F.lit(1)).over(listed) - 1) / part).cast("int")
+    rows = rows.select("*", at.alias("at"), last.alias("last"))
+    one = rows.select("customer_code", F.col("at").alias("part_a"), F.explode(F.sequence("at", "last")).alias("part_b"), F.col("name").alias("name_a"), F.col("largest").alias("_a"))
+    other = rows.select("customer_code", F.explode(F.sequence(F.lit(0), "at")).alias("part_a"), F.col("at").alias("part_b"), F.col("name").alias("name_b"), F.col("largest").alias("_b"))
+    pairs = one.repartition(tasks, *cell).join(other.repartition(tasks, *cell), cell).where(F.col("name_a") < F.col("name_b"))
+    return pairs.select("name_a", "name_b", F.bit_count(F.col("_a").bitwiseAND(F.col("_b"))).alias("n_largest"))
+
+
 def _median(ordered: Column) -> Column:
     """The median of a sorted array: the mean of the middle two if their number is even."""
     size = F.size(ordered)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from salescope.plans import purchases
 from salescope.plans.act_est_changes import repair_act_est
 from salescope.plans.demand import forecast_ranges
 from salescope.plans.dimensions import customer_master
@@ -77,6 +78,29 @@ def test_a_repaired_table_equals_its_feeds(spark, data_root, scratch):
     assert repair_act_est(table, wh).count() == 0 and files() == after
 
 
+def test_what_the_largest_customers_buy_is_not_paired(spark, scratch, monkeypatch):
+    """Made-up purchases: customer 0 buys all 60 names, others fewer; pairs are counted by hand."""
+    baskets = {c: {n for n in range(60) if c == 0 or (n * 7 + c) % (c + 1) < 2} for c in range(14)}
+    n_all = sum(map(bool, baskets.values()))
+    month, loaded = dt.date(2023, 3, 1), dt.datetime(2023, 4, 1, tzinfo=dt.timezone.utc)
+    sales = [(month, 2023, f"P{n}", c, 1, loaded) for c, names in baskets.items() for n in names]
+    spark.createDataFrame(sales, SCHEMAS["fact_sales_monthly"]).write.parquet(f"{scratch}/baskets/fact_sales_monthly.parquet")
+    products = [(f"P{n}", "d", "s", "c", f"name {n}", "v") for n in range(60)]
+    spark.createDataFrame(products, SCHEMAS["dim_product"]).write.parquet(f"{scratch}/baskets/dim_product.parquet")
+    paired, pairs_within = [], purchases._pairs_within_customers
+
+    def in_small_parts(rows):
+        paired.extend(r.customer_code for r in rows.select("customer_code").distinct().collect())
+        return pairs_within(rows, part=4)
+
+    monkeypatch.setattr(purchases, "_pairs_within_customers", in_small_parts)
+    found = {tuple(r)[:5] for r in products_bought_together(spark, f"{scratch}/baskets").collect()}
+    buyers = {f"name {n}": {c for c, names in baskets.items() if n in names} for n in range(60)}
+    want = {(a, b, len(x), len(y), len(x & y)) for a, x in buyers.items() for b, y in buyers.items() if a < b}
+    assert found == {row for row in want if row[4] >= 5 and row[4] * n_all > row[2] * row[3]} and found
+    assert len(paired) == n_all - 4 and 0 not in paired
+
+
 def test_no_plan_pairs_all_rows(spark, data_root):
     for job in (products_bought_together, implausible_sales):
         plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
