@@ -18,7 +18,7 @@ whole table:
   ``INSERT OVERWRITE ... PARTITION`` from an empty query, which removes the
   folder, and is dropped from the catalog.
 
-Rows are rebalanced by partition before they are written: adaptive execution
+Rows are rebalanced by partition before they are staged: adaptive execution
 sends small months to one task each and splits large ones, so neither many
 small files nor one long task come of it.
 
@@ -126,18 +126,22 @@ class StoredTable:
         return sorted(tuple(r) for r in rows.select(*self.partitions).distinct().collect())
 
     # -- changing -----------------------------------------------------
-    def replace_partitions(self, touched: list[tuple], new_rows: DataFrame) -> None:
+    def replace_partitions(self, touched: list[tuple], new_rows: DataFrame, derived: dict[str, Column] | None = None) -> None:
         """Replace the partitions of ``touched`` with ``new_rows``.
 
         ``touched`` names partitions by their values, outermost first.
         ``new_rows`` must hold the complete new content of those partitions
-        and nothing else; those without rows end up removed.
+        and nothing else; those without rows end up removed. Columns that
+        follow from others can be given as ``derived``: they are computed
+        after the rows are shuffled.
         """
         if not touched:
             return
         self.finish_changes()
         change = uuid.uuid4().hex[:12]
-        self._rebalanced(new_rows.select(*self.columns)).write.parquet(f"{self.path}/{CHANGES}/{change}/rows")
+        derived = derived or {}
+        rows = self._rebalanced(new_rows.select(*[c for c in self.columns if c not in derived])).withColumns(derived)
+        rows.select(*self.columns).write.parquet(f"{self.path}/{CHANGES}/{change}/rows")
         self._mark(change, "ready", json.dumps([[str(value) for value in values] for values in touched]))
         self._apply(change)
         # Without its marker a change counts as done, so a copy of which only a part is deleted is never put in place.
@@ -182,7 +186,8 @@ class StoredTable:
         present = {tuple(map(str, values)) for values in self.partitions_of(staged)}
         if present:
             # The mode is set on the write itself, so another writer in the session can't turn this into a full overwrite.
-            writer = self._rebalanced(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Staged files hold one month or a few each already, so they are copied without another shuffle.
+            writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*self.partitions).parquet(self.path)
             self.spark.sql(f"MSCK REPAIR TABLE `{self.name}`")
         data_cols = ", ".join(

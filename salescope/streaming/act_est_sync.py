@@ -88,12 +88,11 @@ def fold_batch(table: StoredTable, batch: DataFrame) -> list[tuple]:
         fiscal_year("date").alias("fiscal_year"),
         "product_code",
         "customer_code",
-        F.coalesce(F.col("sold_version.quantity"), F.lit(0)).alias("sold_quantity"),
-        F.coalesce(F.col("forecast_version.quantity"), F.lit(0)).alias("forecast_quantity"),
         F.col("sold_version").cast(_VERSION),
         F.col("forecast_version").cast(_VERSION),
     )
-    table.replace_partitions(touched, merged)
+    quantities = {f"{side}_quantity": F.coalesce(F.col(f"{side}_version.quantity"), F.lit(0)) for side in ("sold", "forecast")}
+    table.replace_partitions(touched, merged, quantities)
     return touched
 
 

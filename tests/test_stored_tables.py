@@ -88,3 +88,14 @@ def test_only_months_with_changes_are_rewritten(spark, scratch):
     assert sorted(r.units for r in StoredTable.open(spark, path, rows.schema).read().collect()) == [0, 1, 3]
     with pytest.raises(ValueError):
         table.update_where(F.lit(True), {"date": F.lit(None)})
+
+
+def test_a_change_shuffles_its_rows_once_and_without_derived_columns(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([(dt.date(2022, 9, 1), 2023, 1, 2)], "date date, fiscal_year int, units long, twice long")
+    table = StoredTable.create(spark, f"{scratch}/shuffled-once", rows)
+    shuffled, rebalanced = [], StoredTable._rebalanced
+    monkeypatch.setattr(StoredTable, "_rebalanced", lambda self, moved: shuffled.append(moved.columns) or rebalanced(self, moved))
+    new = rows.drop("twice").withColumn("units", F.lit(7).cast("long"))
+    table.replace_partitions([(2023, dt.date(2022, 9, 1))], new, {"twice": F.col("units") * 2})
+    assert shuffled == [["date", "fiscal_year", "units"]]
+    assert [(r.units, r.twice) for r in table.read().collect()] == [(7, 14)]
