@@ -5,12 +5,16 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import defaultdict
 from functools import reduce
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_leaks
 from salescope.llm import jobs, near_dedup
@@ -142,6 +146,25 @@ def test_near_copies(corpus, monkeypatch, block):
     assert rows(link_near_copies(docs)) == sorted((i, len(own), find(i), find(i) == i) for (i, _), own in zip(texts, sets, strict=True))
 
 
+def test_only_texts_that_may_have_near_copies_are_shuffled(spark):
+    docs = spark.range(20_000).select(F.xxhash64("id").alias("row"), "id")
+    wanted = docs.where("id % 100 = 7")
+    left = {r.id for r in near_dedup.sift(docs, wanted).collect()}
+    assert {k for k in range(20_000) if k % 100 == 7} <= left and len(left) < 400
+
+
+def test_sketches_of_a_large_bucket_are_compared_in_little_memory():
+    n = 20_000
+    sketch = np.arange(near_dedup.REGISTERS, dtype=np.uint16).tobytes()
+    rows = pa.table({"bucket": np.zeros(n, np.int64), "id": np.arange(n), "n_shingles": np.full(n, 50), "sketch": [sketch] * n})
+    tracemalloc.start()
+    links = near_dedup._link_buckets(0.5)(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links.num_rows == n - 1 and set(links["b"].to_pylist()) == {0}
+    assert peak < 40e6
+
+
 def test_repeated_phrases(corpus):
     docs, texts = corpus
     seen, left = set(), {}
