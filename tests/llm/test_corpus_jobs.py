@@ -17,13 +17,14 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_leaks
-from salescope.llm import jobs, near_dedup
+from salescope.llm import jobs, near_dedup, suffix_dedup
 from salescope.llm.decontaminate import find_leaks
 from salescope.llm.exact_dedup import golomb_decode, golomb_encode, group_exact_copies
 from salescope.llm.line_dedup import drop_common_lines
 from salescope.llm.main_text import cut_text, extract_main_text, infer_article
 from salescope.llm.near_dedup import link_near_copies
 from salescope.llm.phrase_dedup import drop_repeated_phrases
+from salescope.llm.rows import stored
 from salescope.llm.suffix_dedup import drop_repeated_bytes
 from salescope.llm.token_counts import count_tokens
 from salescope.llm.toxicity import score_documents, train_classifier
@@ -201,6 +202,31 @@ def test_repeated_bytes(corpus):
     assert sorted((r[0], bytes(r[1]), *r[2:]) for r in drop_repeated_bytes(docs).collect()) == sorted(want)
 
 
+def test_passages_around_a_frequent_anchor_are_compared_in_little_memory():
+    """All runs have one anchor in random surroundings; two of them share their first 700 bytes."""
+    n, make = 6_000, np.random.default_rng(1).bytes
+    anchor = make(64)
+    content = [make(336) + anchor + make(336) for _ in range(n)]
+    content[-1] = content[0][:700] + make(36)
+    runs = {"row": np.arange(n), "start": np.full(n, 5), "n": np.full(n, 337), "lead": np.full(n, 336), "anchor": np.full(n, 9), "content": pa.array(content, pa.binary())}
+    tracemalloc.start()
+    found = suffix_dedup._sort_suffixes(400)(pa.table(runs))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(map(tuple, zip(*found.to_pydict().values(), strict=True))) == [(0, 5, 301), (n - 1, 5, 301)]
+    assert peak < 100e6
+
+
+def test_workers_get_large_rows_in_small_batches(spark):
+    def weigh(batches):
+        for batch in batches:
+            yield pa.record_batch({"bytes": pa.array([batch.nbytes]), "rows": pa.array([batch.num_rows])})
+
+    large = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("x"), 50_000).alias("text"))
+    sizes = stored(large.mapInArrow(weigh, "bytes long, rows long"), "sizes").collect()
+    assert sum(r.rows for r in sizes) == 400 and max(r.bytes for r in sizes) < 5e6
+
+
 def test_toxic_documents_are_found(spark):
     """Held-out accuracy on made-up texts in which one word marks the toxic ones."""
     texts = [(i, " ".join(f"word{i * k % 97}" for k in range(1, 60)) + (f" vile{'ness' * (i % 3)}" if i % 7 == 0 else "")) for i in range(1400)]
