@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -116,6 +117,13 @@ def test_alignment(corpus, monkeypatch, frequent):
     assert rows(found) == plain_alignment(texts)
 
 
+def test_texts_are_aligned_in_small_slices():
+    batch = pa.record_batch({"doc_id": range(1000), "text": ["x" * 1000] * 999 + [None]})
+    slices = list(token_alignment._text_batches(iter([batch])))
+    assert [i for ids, _ in slices for i in ids.to_pylist()] == list(range(1000))
+    assert max(sum(map(len, texts)) for _, texts in slices) <= 1 << 17
+
+
 def test_token_files(corpus, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_TOKENS", 5000)
     docs, texts, _ = corpus
