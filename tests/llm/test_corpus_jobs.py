@@ -22,13 +22,14 @@ from salescope.llm.decontaminate import find_leaks
 from salescope.llm.exact_dedup import golomb_decode, golomb_encode, group_exact_copies
 from salescope.llm.line_dedup import drop_common_lines
 from salescope.llm.main_text import cut_text, extract_main_text, infer_article
+from salescope.llm.merges import LITERAL, MergeModel
 from salescope.llm.near_dedup import link_near_copies
 from salescope.llm.phrase_dedup import drop_repeated_phrases
 from salescope.llm.rows import stored
 from salescope.llm.suffix_dedup import drop_repeated_bytes
 from salescope.llm.token_counts import count_tokens
 from salescope.llm.toxicity import score_documents, train_classifier
-from salescope.llm.varied_pieces import decode_documents, encode_documents
+from salescope.llm.varied_pieces import Draws, VariedCodes, decode_documents, encode_documents, numbered
 
 SPACES = " \t\n\v\f\r"
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -100,6 +101,34 @@ def test_words_are_cut_anew_wherever_they_stand(spark):
     assert len({tuple(ids) for _, ids in coded}) == 8 and coded == rows(encode_documents(docs.repartition(5), model))
 
 
+def test_parts_merge_side_by_side_as_they_do_alone():
+    """Made-up words and odd characters, cut under many draws; the longest one merges alone in any case."""
+    model = MergeModel(jobs.piece_model())
+    random = np.random.default_rng(5)
+    words = ["".join(random.choice(list("aeinorst"), size)) for size in random.integers(1, 12, 3000)]
+    text = " ".join([*words, "né▁ 日本  \0", "tion" * 40])
+    parts = model.parts("▁" + text.replace("▁", LITERAL).replace(" ", "▁"))
+    for dropout in (0, 0.1, 0.6):
+        codes = VariedCodes(model, 3, dropout)
+        keys = numbered(numbered(codes.seed ^ np.uint64(8), np.array([1])), np.arange(1, len(parts) + 1))
+        draws, want = Draws(keys, dropout), []
+        for k, part in enumerate(parts):
+            at = 0
+            for size in filter(None, model.symbols(part, draws.of(k, 3 * len(part)))):
+                piece, at = part[at : at + size], at + size
+                want += [model.ids[piece]] if piece in model.ids else [model.byte_ids[b] for b in piece.replace(LITERAL, "▁").encode()]
+        ids, bounds = codes.of([None, text, ""], np.array([7, 8, 9]))
+        assert ids.tolist() == want and bounds.tolist() == [0, 0, len(want), len(want)]
+
+
+def test_new_words_do_not_merge_one_by_one(monkeypatch):
+    """Words that never come again cost no heap each."""
+    codes = VariedCodes(MergeModel(jobs.piece_model()), 0, 0.1)
+    monkeypatch.setattr(MergeModel, "symbols", lambda *_: pytest.fail("merged alone"))
+    ids, _ = codes.of([" ".join(f"word{k:x}" for k in range(5000))], np.array([1]))
+    assert len(ids) > 5000
+
+
 def test_common_lines(corpus):
     docs, texts = corpus
     held = defaultdict(list)
