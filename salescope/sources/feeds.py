@@ -10,8 +10,8 @@ trusted (it is missing on some rows) and is always derived from the date.
 The winner is picked with one aggregation: each version is packed into one
 exact ``decimal(38,0)`` whose numeric order is the rule above (``loaded_at``
 in microseconds in the high digits, then the quantity shifted to be
-positive, with 0 for NULL) and ``max`` of it is taken per key. A decimal
-buffer is updated in place, so Spark runs this as a hash aggregation on
+positive, with 0 for NULL) and the quantity with the largest one is taken
+per key. A decimal buffer is updated in place, so Spark runs this as a hash aggregation on
 both sides of the shuffle; ``max(struct(...))`` would give the same winner
 but forces a sort of every map task's rows. Being an aggregate, it
 combines duplicates map-side before the shuffle, so even a key replayed
@@ -80,16 +80,10 @@ def latest_per_key(rows: DataFrame, measure: str) -> DataFrame:
 
     Output columns: date, fiscal_year, product_code, customer_code, <measure>, loaded_at.
     """
-    won = rows.groupBy(*FEED_KEY).agg(F.max(pack_version(F.col("loaded_at"), F.col(measure))).alias("_won"))
-    loaded_at, quantity = unpack_version(F.col("_won"))
-    return won.select(
-        "date",
-        fiscal_year("date").alias("fiscal_year"),
-        "product_code",
-        "customer_code",
-        quantity.alias(measure),
-        loaded_at.alias("loaded_at"),
-    )
+    # The winner's load time is the latest one, so only the order of versions needs packed numbers; none is unpacked.
+    version = pack_version(F.col("loaded_at"), F.col(measure))
+    won = rows.groupBy(*FEED_KEY).agg(F.max_by(measure, version).alias(measure), F.max("loaded_at").alias("loaded_at"))
+    return won.select("date", fiscal_year("date").alias("fiscal_year"), "product_code", "customer_code", F.col(measure).cast("bigint").alias(measure), "loaded_at")
 
 
 def raw_feed(wh: Warehouse, table: str, years: list[int] | None = None) -> DataFrame:

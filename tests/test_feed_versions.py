@@ -68,3 +68,10 @@ def test_latest_per_key_equals_struct_max(spark):
     assert {r.product_code: r.sold_quantity for r in got.collect()} == {
         "A": None, "B": 3, "C": -4, "D": None, "E": -(2**63),
     }
+
+
+def test_winners_are_read_without_unpacking_them(spark):
+    """Arithmetic on 38 digits is slow, so it orders versions and does nothing else; rows are aggregated by hashing all the same."""
+    rows = spark.range(9).selectExpr("current_date() date", "'a' product_code", "id customer_code", "id sold_quantity", "now() loaded_at")
+    plan = latest_per_key(rows, "sold_quantity")._jdf.queryExecution().executedPlan().toString()
+    assert "pmod" not in plan and "HashAggregate" in plan and "SortAggregate" not in plan
